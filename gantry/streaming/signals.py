@@ -80,8 +80,9 @@ def multi_area_alerts(
     """``car, window_start, window_end, areas``: plates seen in at least
     ``min_areas`` distinct areas within one tumbling ``width``-second window.
     Records without a plate or an area are ignored."""
-    rows = stream.where(F.col(time_col).isNotNull() & F.col("car").isNotNull() & F.col("area_id").isNotNull())
-    rows = rows.withWatermark(time_col, _seconds(watermark))
+    # Every record advances the watermark, including those without plate or area.
+    rows = stream.withWatermark(time_col, _seconds(watermark))
+    rows = rows.where(F.col(time_col).isNotNull() & F.col("car").isNotNull() & F.col("area_id").isNotNull())
     agg = rows.groupBy(F.window(time_col, _seconds(width)).alias("w"), "car").agg(
         F.sort_array(F.collect_set("area_id")).alias("areas")
     )
