@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gantry.functions.rounding import round_half_up_ratio
 from gantry.operators.ordering import adjacent_pairs, dense_positions, time_bucket
@@ -84,7 +83,9 @@ def _match_lengths(steps: DataFrame, route: list[str]) -> DataFrame:
 
     Each path element that is a route id votes for the start positions it would
     complete; votes are grouped by (car, start), a key with at most len(route)
-    rows, so no group is large.
+    rows, so no group is large. A position votes at most once per offset, so
+    the votes of a start sum to a bit mask whose run of low one-bits is the
+    match length.
     """
     size = len(route)
     route_arr = F.array(*[F.lit(x) for x in route])
@@ -93,10 +94,15 @@ def _match_lengths(steps: DataFrame, route: list[str]) -> DataFrame:
         "car", "position", F.explode(offsets).alias("j")
     )
     votes = votes.select("car", (F.col("position") - F.col("j")).alias("start"), "j")
-    grouped = votes.groupBy("car", "start").agg(F.collect_set("j").alias("js"))
-    present = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.array_contains(F.col("js"), k))
-    first_gap = F.array_position(present, False)
-    length = F.when(first_gap == 0, F.lit(size)).otherwise(first_gap - 1)
+    if size <= 62:
+        grouped = votes.groupBy("car", "start").agg(F.sum(F.expr("shiftleft(CAST(1 AS BIGINT), j)")).alias("mask"))
+        # mask & ~(mask + 1) keeps exactly the low run of one-bits.
+        length = F.expr("bit_count(mask & ~(mask + 1))")
+    else:
+        grouped = votes.groupBy("car", "start").agg(F.collect_set("j").alias("js"))
+        present = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.array_contains(F.col("js"), k))
+        first_gap = F.array_position(present, False)
+        length = F.when(first_gap == 0, F.lit(size)).otherwise(first_gap - 1)
     return grouped.select("car", "start", length.cast("int").alias("length")).where(F.col("length") > 0)
 
 
@@ -150,22 +156,54 @@ def route_step_matches(p: DataFrame, route: list[str] | None = None, bucket_seco
     resuming after each match. When the route's ids are all different,
     occurrences can never overlap, so every candidate start counts.
     """
-    route = list(route or DEFAULT_ROUTE)
+    return _step_counts(p, list(route or DEFAULT_ROUTE), bucket_seconds).select(
+        "car", F.posexplode("counts").alias("_i", "matches")
+    ).select("car", (F.col("_i") + 1).cast("int").alias("step"), "matches")
+
+
+def _step_counts(p: DataFrame, route: list[str], bucket_seconds: int) -> DataFrame:
+    """``car, counts``: one array of per-step match counts per vehicle with a match."""
     size = len(route)
     lengths = _match_lengths(trajectory_steps(p, bucket_seconds), route)
     if len(set(route)) == size:
-        return (
-            lengths.select("car", F.explode(F.sequence(F.lit(1), F.col("length"))).alias("step"))
-            .groupBy("car", "step")
-            .agg(F.count(F.lit(1)).alias("matches"))
+        return lengths.groupBy("car").agg(
+            F.array(*[F.count_if(F.col("length") >= s) for s in range(1, size + 1)]).alias("counts")
         )
-    return _greedy_matches(lengths, size)
+    per_step = _greedy_matches(lengths, size)
+    by_car = per_step.groupBy("car").agg(F.map_from_entries(F.collect_list(F.struct("step", "matches"))).alias("_m"))
+    counts = F.transform(
+        F.sequence(F.lit(1), F.lit(size)), lambda s: F.coalesce(F.element_at(F.col("_m"), s), F.lit(0).cast("long"))
+    )
+    return by_car.select("car", counts.alias("counts"))
 
 
 def _prefix(route: list[str], step: Column) -> Column:
     return F.array_join(F.slice(F.array(*[F.lit(x) for x in route]), F.lit(1), step), ",")
 
 
+def _funnels(p: DataFrame, route: list[str], bucket_seconds: int) -> DataFrame:
+    """``car, counts`` for every vehicle with a path, zeros where nothing matched.
+
+    One array of step counts per matched vehicle (a partial aggregate on
+    ``car``) is joined once to the vehicle list on ``car``; steps and rates are
+    then read from adjacent array slots, with no per-step join or window.
+    """
+    size = len(route)
+    counts = _step_counts(p, route, bucket_seconds)
+    vehicles = _timed(p).select("car").distinct()
+    zeros = F.array_repeat(F.lit(0).cast("long"), size)
+    return vehicles.join(counts, "car", "left").select("car", F.coalesce("counts", zeros).alias("counts"))
+
+
+def _rate(counts: Column, i: Column) -> Column:
+    """Rate of 0-based step ``i``: null at the first step, 0 when either count is 0."""
+    cur = F.element_at(counts, i + 1)
+    prev = F.element_at(counts, F.greatest(i, F.lit(1)))
+    return F.when(i == 0, F.lit(None).cast("double")).when((cur == 0) | (prev == 0), F.lit(0.0)).otherwise(
+        round_half_up_ratio(cur, prev, 2)
+    )
+
+
 def route_conversion(p: DataFrame, route: list[str] | None = None, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """``car, step, prefix, matches, rate``: the funnel along ``route`` per vehicle.
 
@@ -174,21 +212,15 @@ def route_conversion(p: DataFrame, route: list[str] | None = None, bucket_second
     when either is 0. Matches never rise from one step to the next.
     """
     route = list(route or DEFAULT_ROUTE)
-    size = len(route)
-    matched = route_step_matches(p, route, bucket_seconds)
-    vehicles = _timed(p).select("car").distinct()
-    grid = vehicles.select("car", F.explode(F.sequence(F.lit(1), F.lit(size))).alias("step"))
-    funnel = grid.join(matched, ["car", "step"], "left").withColumn("matches", F.coalesce("matches", F.lit(0)).cast("long"))
-    prev = F.lag("matches").over(Window.partitionBy("car").orderBy("step"))
-    rate = F.when(F.col("step") == 1, F.lit(None).cast("double")).when(
-        (F.col("matches") == 0) | (prev == 0), F.lit(0.0)
-    ).otherwise(round_half_up_ratio(F.col("matches"), prev, 2))
+    funnel = _funnels(p, route, bucket_seconds)
+    funnel = funnel.select("car", "counts", F.posexplode("counts").alias("_i", "matches"))
+    step = (F.col("_i") + 1).cast("int")
     return funnel.select(
         "car",
-        F.col("step").cast("int").alias("step"),
-        _prefix(route, F.col("step")).alias("prefix"),
+        step.alias("step"),
+        _prefix(route, step).alias("prefix"),
         "matches",
-        rate.alias("rate"),
+        _rate(F.col("counts"), F.col("_i")).alias("rate"),
     )
 
 
@@ -199,13 +231,17 @@ def route_conversion_lines(p: DataFrame, route: list[str] | None = None, bucket_
     step-1 count or a later rate with two decimals (``3.00``, ``0.67``), or a
     bare ``0`` when zero.
     """
-    funnel = route_conversion(p, route, bucket_seconds)
-    value = F.when(F.col("step") == 1, F.col("matches").cast("double")).otherwise(F.col("rate"))
-    text = F.when(value == 0, F.lit("0")).otherwise(F.format_string("%.2f", value))
-    entry = F.struct(F.col("step"), F.concat_ws("=", F.col("prefix"), text).alias("entry"))
-    return funnel.groupBy("car").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(entry)), lambda x: x["entry"]), ",").alias("report")
-    )
+    route = list(route or DEFAULT_ROUTE)
+    size = len(route)
+    funnel = _funnels(p, route, bucket_seconds)
+
+    def entry(i):
+        value = F.when(i == 0, F.element_at(F.col("counts"), 1).cast("double")).otherwise(_rate(F.col("counts"), i))
+        text = F.when(value == 0, F.lit("0")).otherwise(F.format_string("%.2f", value))
+        return F.concat_ws("=", _prefix(route, i + 1), text)
+
+    entries = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), entry)
+    return funnel.select("car", F.array_join(entries, ",").alias("report"))
 
 
 def route_funnel_totals(p: DataFrame, route: list[str] | None = None, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:

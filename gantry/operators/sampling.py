@@ -32,9 +32,10 @@ def hourly_volume(p: DataFrame, start, end, target: int = 100) -> DataFrame:
     ``total`` is a scalar subquery, so no row is joined to every hour.
     """
     hourly = _pairs(p, start, end).groupBy("hour").agg(F.count(F.lit(1)).alias("vehicles"))
-    total = hourly.select(F.sum("vehicles")).scalar()
+    with_total = hourly.select("hour", "vehicles", hourly.select(F.sum("vehicles")).scalar().cast("long").alias("total"))
+    total = F.col("total")
     fraction = F.when(F.lit(target) >= total, F.lit(1.0)).otherwise(round_half_up_ratio(F.lit(target), total, 5))
-    return hourly.select("hour", "vehicles", total.cast("long").alias("total"), fraction.alias("fraction"))
+    return with_total.select("hour", "vehicles", "total", fraction.alias("fraction"))
 
 
 def sample_vehicles(p: DataFrame, start, end, target: int = 100, seed: int = 1) -> DataFrame:
@@ -42,8 +43,9 @@ def sample_vehicles(p: DataFrame, start, end, target: int = 100, seed: int = 1)
     pairs = _pairs(p, start, end)
     total = pairs.select(F.count(F.lit(1))).scalar()
     h = draw_hash(seed, F.col("hour"), F.col("car")).cast("decimal(38,0)")
-    # h / 2^32 < target / total  <=>  h * total < target * 2^32  (exact)
-    drawn = (F.lit(target) >= total) | (h * total.cast("decimal(38,0)") < F.lit(target * (1 << 32)).cast("decimal(38,0)"))
+    # h / 2^32 < min(1, target / total)  <=>  h * total < target * 2^32, exactly:
+    # when total <= target every h < 2^32 passes, as the fraction 1 demands.
+    drawn = h * total.cast("decimal(38,0)") < F.lit(target * (1 << 32)).cast("decimal(38,0)")
     return pairs.where(drawn)
 
 

@@ -26,12 +26,31 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "gantry", **conf: str) -> SparkSession:
-    """Return a session configured for the gantry jobs."""
+# Settings for a large cluster: many shuffle partitions that adaptive execution
+# coalesces to about 256 MB each, 256 MB scan splits, and skewed join partitions
+# split when five times the median. Streaming state lives in RocksDB, off the
+# JVM heap, so window state can grow beyond executor memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def build_session(
+    master: str | None = None, app_name: str = "gantry", cluster: bool = False, **conf: str
+) -> SparkSession:
+    """Return a session configured for the gantry jobs (``cluster=True`` adds
+    ``CLUSTER_CONF``; keyword settings override both)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_CONF, **conf}.items():
+    settings = {**SESSION_CONF, **(CLUSTER_CONF if cluster else {}), **conf}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
