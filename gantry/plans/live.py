@@ -20,7 +20,7 @@ from gantry.session import fresh_path
 from gantry.sources.feed import DECODED_COLUMNS, decode_feed
 from gantry.sources.tables import read_passage_feed, table_path
 from gantry.streaming import signals
-from gantry.streaming.sinks import run_to_table
+from gantry.streaming.sinks import run_to_table, write_stream
 from gantry.streaming.source import read_passage_stream
 
 WINDOW = 300      # seconds, sliding mean speed
@@ -126,3 +126,33 @@ def trailing_avg_speed_arrival(spark: SparkSession, root: str) -> DataFrame:
     trailing = batch_windows.trailing_avg_speed(arrived, TRAILING, SLIDE, time_col="arrival_time")
     closed_by = arrived.select(F.max("arrival_time") - F.make_dt_interval(secs=F.lit(WATERMARK))).scalar()
     return trailing.where(F.col("window_end") <= closed_by)
+
+
+# Live signals by name, for continuous runs.
+SIGNALS = {
+    "window_avg_speed": lambda s: signals.window_avg_speed(s, WINDOW, SLIDE, WATERMARK),
+    "window_avg_speed_event_time": lambda s: signals.window_avg_speed(s, WINDOW, SLIDE, WATERMARK, time_col="action_time"),
+    "trailing_avg_speed": lambda s: signals.trailing_avg_speed(s, TRAILING, SLIDE, WATERMARK),
+    "trailing_avg_speed_arrival": lambda s: signals.trailing_avg_speed_on_arrival(s, TRAILING, SLIDE, WATERMARK),
+    "stream_checkpoint_flow": lambda s: signals.checkpoint_flow_windows(s, FLOW_WINDOW, WATERMARK),
+    "stream_multi_area_alerts": lambda s: signals.multi_area_alerts(s, ALERT_WINDOW, 2, WATERMARK),
+}
+
+
+def start_signal(
+    spark: SparkSession,
+    name: str,
+    stream: DataFrame,
+    checkpoint: str,
+    format: str = "console",
+    path: str | None = None,
+    trigger_seconds: int = SLIDE,
+    num_rows: int | None = None,
+):
+    """Start a live signal on a decoded passage stream, firing every
+    ``trigger_seconds``; returns the running query. The checkpoint keeps source
+    offsets and window state across restarts."""
+    use_utc(spark)
+    return write_stream(
+        SIGNALS[name](stream), checkpoint, format=format, path=path, trigger_seconds=trigger_seconds, num_rows=num_rows
+    )

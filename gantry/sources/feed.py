@@ -71,3 +71,22 @@ def encode_passages(passages: DataFrame) -> DataFrame:
     }
     fields = [F.coalesce(rendered.get(c, F.col(c)), F.lit("")) for c in PASSAGE_COLUMNS]
     return passages.select(F.lit(None).cast("string").alias("key"), F.concat_ws(FIELD_SEP, *fields).alias("value"))
+
+
+def publish_passages(
+    passages: DataFrame, format: str = "kafka", path: str | None = None, topic: str | None = None, **options
+) -> None:
+    """Publish passages as keyless one-line messages.
+
+    ``format="kafka"`` sends to ``topic`` waiting for acknowledgement from all
+    in-sync replicas (pass ``kafka.bootstrap.servers``); ``format="text"``
+    writes the message values to a text folder at ``path``.
+    """
+    messages = encode_passages(passages)
+    if format == "kafka":
+        writer = messages.write.format("kafka").option("kafka.acks", "all").option("topic", topic)
+        writer.options(**options).save()
+    elif format == "text":
+        messages.select("value").write.options(**options).mode("append").text(path)
+    else:
+        raise ValueError("format must be 'kafka' or 'text'")

@@ -89,3 +89,13 @@ def multi_area_alerts(
     return agg.where(F.size("areas") >= min_areas).select(
         "car", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "areas"
     )
+
+
+def trailing_avg_speed_on_arrival(
+    stream: DataFrame, width: int = 3000, slide: int = 5, watermark: int = 1
+) -> DataFrame:
+    """``trailing_avg_speed`` over arrival at the consumer instead of record time:
+    each record takes the start time of the micro-batch that reads it. Read the
+    topic with ``startingOffsets="latest"`` to follow only new records."""
+    arrived = stream.withColumn("arrival_time", F.current_timestamp())
+    return trailing_avg_speed(arrived, width, slide, watermark, time_col="arrival_time")

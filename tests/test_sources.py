@@ -167,3 +167,29 @@ def test_normalize_ids_pads_without_truncating_and_is_idempotent(spark):
     r = once.collect()[0]
     assert (r.monitor_id, r.camera_id, r.road_id, r.area_id) == ("0007", "123456", "01", None)
     assert quality.normalize_ids(once).collect() == once.collect()
+
+
+def test_standard_reports(spark, data_dir, tmp_dir):
+    from gantry.plans.reports import REPORTS, write_standard_report
+
+    root = os.path.join(data_dir, "sf0.001")
+    for name in REPORTS:
+        for folder in write_standard_report(spark, name, root, tmp_dir):
+            assert os.path.isdir(folder)
+    lines = reports.read_report(spark, os.path.join(tmp_dir, "checkpoint_flow"))
+    flows = [int(line.split("\x01")[1]) for line in lines]
+    assert flows == sorted(flows)
+    route = reports.read_report(spark, os.path.join(tmp_dir, "route_conversion"))
+    assert all(line.split("\x01")[1].startswith("0001=") for line in route)
+    assert len(reports.read_report(spark, os.path.join(tmp_dir, "health_summary"))) == 1
+    tracks = reports.read_report(spark, os.path.join(tmp_dir, "sampled_tracks"))
+    assert all("\x01(" in line for line in tracks)
+
+
+def test_publish_to_text_folder(spark, tmp_dir):
+    from gantry.sources.feed import publish_passages
+
+    p = fixtures.passages(spark)
+    publish_passages(p, format="text", path=os.path.join(tmp_dir, "topic"))
+    lines = spark.read.text(os.path.join(tmp_dir, "topic"))
+    assert lines.count() == 13
