@@ -24,6 +24,9 @@ DEFAULT_ROUTE = ["0001", "0002", "0003", "0004", "0005"]
 # Width of the time slices that split one vehicle's history across tasks.
 BUCKET_SECONDS = 60
 
+# Columns identifying one vehicle's path.
+VEHICLE = ("car",)
+
 # Positions per block when counting non-overlapping matches of a route whose
 # ids repeat (see ``_greedy_matches``).
 BLOCK = 1 << 20
@@ -33,14 +36,18 @@ def _timed(p: DataFrame) -> DataFrame:
     return p.where(F.col("action_time").isNotNull())
 
 
-def trajectory_steps(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """``car, position, action_time, monitor_id``: paths as rows, 1-based positions."""
-    timed = _timed(p).select("car", "action_time", "monitor_id")
+def trajectory_steps(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS, keys=VEHICLE) -> DataFrame:
+    """``car, position, action_time, monitor_id``: paths as rows, 1-based positions.
+
+    ``keys`` names the columns that identify one path (the plate by default;
+    plate and day for daily paths)."""
+    keys = list(keys)
+    timed = _timed(p).select(*keys, "action_time", "monitor_id")
     return dense_positions(
         timed,
         order=[F.col("action_time").asc(), F.col("monitor_id").asc()],
         buckets=[(time_bucket(F.col("action_time"), bucket_seconds), True)],
-        partition_by=["car"],
+        partition_by=keys,
     )
 
 
@@ -77,7 +84,7 @@ def checkpoint_transitions(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
     ).agg(F.count(F.lit(1)).alias("moves"))
 
 
-def _match_lengths(steps: DataFrame, route: list[str]) -> DataFrame:
+def _match_lengths(steps: DataFrame, route: list[str], keys=VEHICLE) -> DataFrame:
     """``car, start, length``: at each path position where the route could start,
     how many leading route ids follow consecutively (0 < length <= len(route)).
 
@@ -90,23 +97,24 @@ def _match_lengths(steps: DataFrame, route: list[str]) -> DataFrame:
     size = len(route)
     route_arr = F.array(*[F.lit(x) for x in route])
     offsets = F.filter(F.sequence(F.lit(0), F.lit(size - 1)), lambda j: F.element_at(route_arr, j + 1) == F.col("monitor_id"))
+    keys = list(keys)
     votes = steps.where(F.col("monitor_id").isin(*set(route))).select(
-        "car", "position", F.explode(offsets).alias("j")
+        *keys, "position", F.explode(offsets).alias("j")
     )
-    votes = votes.select("car", (F.col("position") - F.col("j")).alias("start"), "j")
+    votes = votes.select(*keys, (F.col("position") - F.col("j")).alias("start"), "j")
     if size <= 62:
-        grouped = votes.groupBy("car", "start").agg(F.sum(F.expr("shiftleft(CAST(1 AS BIGINT), j)")).alias("mask"))
+        grouped = votes.groupBy(*keys, "start").agg(F.sum(F.expr("shiftleft(CAST(1 AS BIGINT), j)")).alias("mask"))
         # mask & ~(mask + 1) keeps exactly the low run of one-bits.
         length = F.expr("bit_count(mask & ~(mask + 1))")
     else:
-        grouped = votes.groupBy("car", "start").agg(F.collect_set("j").alias("js"))
+        grouped = votes.groupBy(*keys, "start").agg(F.collect_set("j").alias("js"))
         present = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.array_contains(F.col("js"), k))
         first_gap = F.array_position(present, False)
         length = F.when(first_gap == 0, F.lit(size)).otherwise(first_gap - 1)
-    return grouped.select("car", "start", length.cast("int").alias("length")).where(F.col("length") > 0)
+    return grouped.select(*keys, "start", length.cast("int").alias("length")).where(F.col("length") > 0)
 
 
-def _greedy_matches(lengths: DataFrame, size: int) -> DataFrame:
+def _greedy_matches(lengths: DataFrame, size: int, keys=VEHICLE) -> DataFrame:
     """``car, step, matches``: non-overlapping occurrences per prefix, taken
     greedily from the start of the path, for routes whose ids repeat.
 
@@ -116,9 +124,10 @@ def _greedy_matches(lengths: DataFrame, size: int) -> DataFrame:
     once per possible reach, in parallel; a fold over the small per-block
     results then chains the blocks of each vehicle in order.
     """
-    cands = lengths.select("car", "start", F.explode(F.sequence(F.lit(1), F.col("length"))).alias("step"))
+    keys = list(keys)
+    cands = lengths.select(*keys, "start", F.explode(F.sequence(F.lit(1), F.col("length"))).alias("step"))
     cands = cands.withColumn("block", F.floor((F.col("start") - 1) / F.lit(BLOCK)).cast("long"))
-    per_block = cands.groupBy("car", "step", "block").agg(F.array_sort(F.collect_list("start")).alias("starts"))
+    per_block = cands.groupBy(*keys, "step", "block").agg(F.array_sort(F.collect_list("start")).alias("starts"))
     base = F.col("block") * F.lit(BLOCK) + F.lit(1)
 
     def scan(reach):
@@ -132,9 +141,9 @@ def _greedy_matches(lengths: DataFrame, size: int) -> DataFrame:
         )
 
     per_block = per_block.select(
-        "car", "step", "block", F.transform(F.sequence(F.lit(0), F.col("step") - 1), scan).alias("outcomes")
+        *keys, "step", "block", F.transform(F.sequence(F.lit(0), F.col("step") - 1), scan).alias("outcomes")
     )
-    chained = per_block.groupBy("car", "step").agg(
+    chained = per_block.groupBy(*keys, "step").agg(
         F.array_sort(F.collect_list(F.struct("block", "outcomes"))).alias("blocks")
     )
 
@@ -145,7 +154,7 @@ def _greedy_matches(lengths: DataFrame, size: int) -> DataFrame:
 
     start = F.struct(F.lit(1).cast("long").alias("free"), F.lit(0).cast("long").alias("cnt"))
     total = F.aggregate(F.col("blocks"), start, fold)
-    return chained.select("car", "step", total["cnt"].alias("matches"))
+    return chained.select(*keys, "step", total["cnt"].alias("matches"))
 
 
 def route_step_matches(p: DataFrame, route: list[str] | None = None, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -161,38 +170,40 @@ def route_step_matches(p: DataFrame, route: list[str] | None = None, bucket_seco
     ).select("car", (F.col("_i") + 1).cast("int").alias("step"), "matches")
 
 
-def _step_counts(p: DataFrame, route: list[str], bucket_seconds: int) -> DataFrame:
-    """``car, counts``: one array of per-step match counts per vehicle with a match."""
+def _step_counts(p: DataFrame, route: list[str], bucket_seconds: int, keys=VEHICLE) -> DataFrame:
+    """``<keys>, counts``: one array of per-step match counts per path with a match."""
+    keys = list(keys)
     size = len(route)
-    lengths = _match_lengths(trajectory_steps(p, bucket_seconds), route)
+    lengths = _match_lengths(trajectory_steps(p, bucket_seconds, keys), route, keys)
     if len(set(route)) == size:
-        return lengths.groupBy("car").agg(
+        return lengths.groupBy(*keys).agg(
             F.array(*[F.count_if(F.col("length") >= s) for s in range(1, size + 1)]).alias("counts")
         )
-    per_step = _greedy_matches(lengths, size)
-    by_car = per_step.groupBy("car").agg(F.map_from_entries(F.collect_list(F.struct("step", "matches"))).alias("_m"))
+    per_step = _greedy_matches(lengths, size, keys)
+    by_car = per_step.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("step", "matches"))).alias("_m"))
     counts = F.transform(
         F.sequence(F.lit(1), F.lit(size)), lambda s: F.coalesce(F.element_at(F.col("_m"), s), F.lit(0).cast("long"))
     )
-    return by_car.select("car", counts.alias("counts"))
+    return by_car.select(*keys, counts.alias("counts"))
 
 
 def _prefix(route: list[str], step: Column) -> Column:
     return F.array_join(F.slice(F.array(*[F.lit(x) for x in route]), F.lit(1), step), ",")
 
 
-def _funnels(p: DataFrame, route: list[str], bucket_seconds: int) -> DataFrame:
+def _funnels(p: DataFrame, route: list[str], bucket_seconds: int, keys=VEHICLE) -> DataFrame:
     """``car, counts`` for every vehicle with a path, zeros where nothing matched.
 
     One array of step counts per matched vehicle (a partial aggregate on
     ``car``) is joined once to the vehicle list on ``car``; steps and rates are
     then read from adjacent array slots, with no per-step join or window.
     """
+    keys = list(keys)
     size = len(route)
-    counts = _step_counts(p, route, bucket_seconds)
-    vehicles = _timed(p).select("car").distinct()
+    counts = _step_counts(p, route, bucket_seconds, keys)
+    vehicles = _timed(p).select(*keys).distinct()
     zeros = F.array_repeat(F.lit(0).cast("long"), size)
-    return vehicles.join(counts, "car", "left").select("car", F.coalesce("counts", zeros).alias("counts"))
+    return vehicles.join(counts, keys, "left").select(*keys, F.coalesce("counts", zeros).alias("counts"))
 
 
 def _rate(counts: Column, i: Column) -> Column:
@@ -204,7 +215,9 @@ def _rate(counts: Column, i: Column) -> Column:
     )
 
 
-def route_conversion(p: DataFrame, route: list[str] | None = None, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def route_conversion(
+    p: DataFrame, route: list[str] | None = None, bucket_seconds: int = BUCKET_SECONDS, keys=VEHICLE
+) -> DataFrame:
     """``car, step, prefix, matches, rate``: the funnel along ``route`` per vehicle.
 
     Every vehicle with a path gets every step. ``rate`` is null at step 1, else
@@ -212,11 +225,12 @@ def route_conversion(p: DataFrame, route: list[str] | None = None, bucket_second
     when either is 0. Matches never rise from one step to the next.
     """
     route = list(route or DEFAULT_ROUTE)
-    funnel = _funnels(p, route, bucket_seconds)
-    funnel = funnel.select("car", "counts", F.posexplode("counts").alias("_i", "matches"))
+    keys = list(keys)
+    funnel = _funnels(p, route, bucket_seconds, keys)
+    funnel = funnel.select(*keys, "counts", F.posexplode("counts").alias("_i", "matches"))
     step = (F.col("_i") + 1).cast("int")
     return funnel.select(
-        "car",
+        *keys,
         step.alias("step"),
         _prefix(route, step).alias("prefix"),
         "matches",
@@ -259,3 +273,11 @@ def route_funnel_totals(p: DataFrame, route: list[str] | None = None, bucket_sec
         F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
         F.coalesce("vehicles", F.lit(0)).cast("long").alias("vehicles"),
     )
+
+
+def route_conversion_by_day(p: DataFrame, route: list[str] | None = None, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """``car, day, step, prefix, matches, rate``: the funnel of ``route_conversion``
+    on each vehicle's path of one UTC calendar day, so that a route is only
+    followed within a day's trips and never across days."""
+    daily = p.withColumn("day", F.to_date("action_time"))
+    return route_conversion(daily, route, bucket_seconds, keys=("car", "day"))

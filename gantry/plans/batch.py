@@ -293,3 +293,8 @@ def decode_passage_feed(spark: SparkSession, root: str) -> DataFrame:
     """Feed records decoded into passage columns."""
     use_utc(spark)
     return feed_codec.decode_feed(read_passage_feed(spark, root))
+
+
+def route_conversion_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per-vehicle, per-day funnel along the standard route."""
+    return routes.route_conversion_by_day(_p(spark, root), ROUTE)

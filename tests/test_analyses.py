@@ -193,3 +193,18 @@ def test_observed_cameras_and_registry_views(spark):
     assert sorted(unreg) == [("0004", "00041", 1), ("0005", "00052", 1)]
     last = {(r.monitor_id, r.camera_id): r.passages for r in health.camera_last_seen(p, c).collect()}
     assert last[("0001", "00013")] == 0 and last[("0001", "00011")] == 4
+
+
+def test_route_conversion_by_day_splits_paths_at_midnight(spark):
+    base = fixtures.D
+    rows_ = [
+        (base, "0001", "00011", "京A00009", t("23:58:00"), 50, "11", "03"),
+        (base, "0002", "00021", "京A00009", t("00:01:00", day=16), 50, "21", "05"),
+        (base, "0001", "00011", "京A00009", t("00:05:00", day=16), 50, "11", "03"),
+        (base, "0002", "00021", "京A00009", t("00:06:00", day=16), 50, "21", "05"),
+    ]
+    p = fixtures.passages(spark, rows_)
+    got = {(r.day.day, r.step): r.matches for r in routes.route_conversion_by_day(p, ["0001", "0002"]).collect()}
+    assert got == {(15, 1): 1, (15, 2): 0, (16, 1): 1, (16, 2): 1}
+    whole = {r.step: r.matches for r in routes.route_conversion(p, ["0001", "0002"]).collect()}
+    assert whole == {1: 2, 2: 2}
