@@ -40,3 +40,13 @@ def write_sorted_export(p: DataFrame, path: str, fmt: str = "parquet", mode: str
     """Write ``sorted_export`` as range-partitioned part files: reading them in
     file-name order gives the total order."""
     sorted_export(p).orderBy("position").write.mode(mode).format(fmt).save(path)
+
+
+def write_in_order(df: DataFrame, columns: list, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Write any DataFrame in ascending order of ``columns`` (repeats kept).
+
+    A range-partitioned sort: each part file holds one key range and files
+    follow the order by name, so no single task sorts everything and the
+    dataset may be far larger than memory.
+    """
+    df.orderBy(*columns).write.mode(mode).format(fmt).save(path)

@@ -57,3 +57,29 @@ def new_rows(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     touched = existing.join(days, "date", "left_semi")
     cond = [incoming[c].eqNullSafe(touched[c]) for c in PASSAGE_COLUMNS]
     return incoming.join(touched, cond, "left_anti")
+
+
+def load_tables(
+    spark: SparkSession,
+    database: str,
+    passages_path: str,
+    cameras_path: str,
+    mode: str = "append",
+    on_error: str = "fail",
+) -> None:
+    """Load passage and registry text files into ``database`` (created if absent).
+
+    ``mode="append"`` adds rows; ``"overwrite"`` replaces the table contents
+    (passages: only the days present in the files). Lines are parsed with the
+    fixed schemas under ``on_error`` (see ``gantry.sources.lines``).
+    """
+    from gantry.sources.lines import read_camera_text, read_passage_text
+
+    create_tables(spark, database)
+    passages = read_passage_text(spark, passages_path, on_error="drop" if on_error == "drop" else "fail")
+    cameras = read_camera_text(spark, cameras_path, on_error="drop" if on_error == "drop" else "fail")
+    overwrite = mode == "overwrite"
+    table = spark.table(f"{database}.passages")
+    writer = passages.select(*table.columns).write.option("partitionOverwriteMode", "dynamic")
+    writer.insertInto(f"{database}.passages", overwrite=overwrite)
+    cameras.select("monitor_id", "camera_id").write.insertInto(f"{database}.cameras", overwrite=overwrite)

@@ -16,6 +16,34 @@ def _seconds(n: int) -> str:
     return f"{int(n)} seconds"
 
 
+def _sliding(stream: DataFrame, width: int, slide: int, watermark: int, time_col: str, key: str, aggs) -> DataFrame:
+    """``key, window_end`` and ``aggs`` over sliding windows ``[E - width, E)``
+    for every ``E`` on the ``slide`` grid.
+
+    Each record at time ``t`` is copied to ticks ``t + k*slide`` for
+    ``k < width/slide``; a tumbling ``slide`` window over the ticks then ends
+    exactly at each ``E`` whose window holds ``t``. Watermarking the ticks with
+    ``width - slide + watermark`` seconds of delay closes window ``E`` exactly
+    when the event-time watermark (greatest time minus ``watermark``) reaches
+    it, so the output equals the sliding definition. The copies are plain
+    rows, which plan and run faster than the built-in sliding window's
+    one-projection-per-window expansion.
+    """
+    if width % slide:
+        raise ValueError("window width must be a multiple of the slide")
+    copies = width // slide
+    rows = stream.where(F.col(time_col).isNotNull())
+    ticks = rows.select(
+        key,
+        "speed",
+        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("_k"),
+        F.col(time_col).alias("_t"),
+    ).select(key, "speed", (F.col("_t") + F.make_dt_interval(secs=F.col("_k") * slide)).alias("_tick"))
+    ticks = ticks.withWatermark("_tick", _seconds(width - slide + watermark))
+    agg = ticks.groupBy(F.window("_tick", _seconds(slide)).alias("w"), key).agg(*aggs)
+    return agg.withColumn("window_end", F.col("w.end")).drop("w")
+
+
 def window_avg_speed(
     stream: DataFrame, width: int = 300, slide: int = 5, watermark: int = 1, time_col: str = "record_time"
 ) -> DataFrame:
@@ -26,11 +54,9 @@ def window_avg_speed(
     ``action_time`` for the sighting time inside the message (records whose
     time did not parse are dropped).
     """
-    rows = stream.where(F.col(time_col).isNotNull()).withWatermark(time_col, _seconds(watermark))
-    agg = rows.groupBy(F.window(time_col, _seconds(width), _seconds(slide)).alias("w"), "monitor_id").agg(
-        F.avg("speed").alias("avg_speed")
-    )
-    return agg.select("monitor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "avg_speed")
+    agg = _sliding(stream, width, slide, watermark, time_col, "monitor_id", [F.avg("speed").alias("avg_speed")])
+    start = F.col("window_end") - F.make_dt_interval(secs=F.lit(width))
+    return agg.select("monitor_id", start.alias("window_start"), "window_end", "avg_speed")
 
 
 def trailing_avg_speed(
@@ -38,32 +64,11 @@ def trailing_avg_speed(
 ) -> DataFrame:
     """``monitor_id, window_end, avg_speed``: for every ``window_end`` E on the
     ``slide`` grid, the integer mean (truncated toward zero) of the non-null
-    speeds with ``E - width <= time < E``.
-
-    A long window slid finely puts each record in ``width / slide`` windows
-    (600 by default). Instead of the built-in sliding window, each record is
-    copied to ticks ``t + k*slide`` (k < width/slide); a tumbling ``slide``
-    window over the ticks then ends exactly at each E whose trailing window
-    holds ``t``. Watermarking the ticks with ``width - slide + watermark``
-    seconds of delay closes window E exactly when the record-time watermark
-    reaches it, so the output equals the sliding definition.
-    """
-    if width % slide:
-        raise ValueError("window width must be a multiple of the slide")
-    copies = width // slide
-    rows = stream.where(F.col(time_col).isNotNull())
-    ticks = rows.select(
-        "monitor_id",
-        "speed",
-        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("_k"),
-        F.col(time_col).alias("_t"),
-    ).select("monitor_id", "speed", (F.col("_t") + F.make_dt_interval(secs=F.col("_k") * slide)).alias("_tick"))
-    ticks = ticks.withWatermark("_tick", _seconds(width - slide + watermark))
-    agg = ticks.groupBy(F.window("_tick", _seconds(slide)).alias("w"), "monitor_id").agg(
-        F.sum(F.col("speed").cast("long")).alias("_sum"), F.count("speed").alias("_cnt")
-    )
+    speeds with ``E - width <= time < E``."""
+    aggs = [F.sum(F.col("speed").cast("long")).alias("_sum"), F.count("speed").alias("_cnt")]
+    agg = _sliding(stream, width, slide, watermark, time_col, "monitor_id", aggs)
     avg = F.when(F.col("_cnt") > 0, F.expr("_sum div _cnt"))
-    return agg.select("monitor_id", F.col("w.end").alias("window_end"), avg.cast("long").alias("avg_speed"))
+    return agg.select("monitor_id", "window_end", avg.cast("long").alias("avg_speed"))
 
 
 def checkpoint_flow_windows(stream: DataFrame, width: int = 300, watermark: int = 1, time_col: str = "record_time") -> DataFrame:

@@ -193,3 +193,31 @@ def test_publish_to_text_folder(spark, tmp_dir):
     publish_passages(p, format="text", path=os.path.join(tmp_dir, "topic"))
     lines = spark.read.text(os.path.join(tmp_dir, "topic"))
     assert lines.count() == 13
+
+
+def test_load_tables_from_text_files(spark, tmp_dir):
+    lines = os.path.join(tmp_dir, "lines")
+    regs = os.path.join(tmp_dir, "registry")
+    os.makedirs(lines)
+    os.makedirs(regs)
+    with open(os.path.join(lines, "part-0"), "w", encoding="utf-8") as fh:
+        fh.write(GOOD + "\r\n" + GOOD + "\n")
+    with open(os.path.join(regs, "part-0"), "w", encoding="utf-8") as fh:
+        fh.write("0007" + S + "00541\n0007" + S + "00541\n")
+    db, _ = ingest.new_database(spark, "test_text_load")
+    catalog.load_tables(spark, db, lines, regs)
+    catalog.load_tables(spark, db, lines, regs)
+    assert catalog.read_table_passages(spark, db).count() == 4
+    assert spark.table(f"{db}.cameras").count() == 4
+    catalog.load_tables(spark, db, lines, regs, mode="overwrite")
+    assert catalog.read_table_passages(spark, db).count() == 2
+
+
+def test_write_in_order(spark, tmp_dir):
+    df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("v")).repartition(5)
+    out = os.path.join(tmp_dir, "ordered")
+    export.write_in_order(df, ["v"], out)
+    values = []
+    for f in sorted(x for x in os.listdir(out) if x.startswith("part-")):
+        values.extend(r.v for r in spark.read.parquet(os.path.join(out, f)).collect())
+    assert values == sorted(values) and len(values) == 1000
