@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the standard jobs return.
+"""DuckDB statements of what the standard jobs return.
 
 ``sql/<job>.sql`` reads views named after the tables (``passages``,
 ``cameras``, ``passage_lines``, ``passage_feed``) and returns the rows of the
@@ -15,10 +15,10 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL of one job."""
+    """The DuckDB statement of one job."""
     return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def all_sql() -> dict[str, str]:
-    """Reference SQL of every job that has one, by job name."""
+    """The DuckDB statement of every job that has one, by job name."""
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(SQL_DIR.glob("*.sql"))}

@@ -1,4 +1,4 @@
-"""Each standard job returns exactly the rows its reference SQL states."""
+"""Each standard job returns exactly the rows its DuckDB statement gives."""
 
 import os
 
@@ -23,7 +23,7 @@ def job(name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, data_dir, folder, name):
+def test_job_matches_its_sql(spark, data_dir, folder, name):
     if folder != "sf0.001" and name in HEAVY:
         pytest.skip("large output; checked on the smallest folder")
     root = os.path.join(data_dir, folder)
