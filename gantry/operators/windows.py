@@ -1,16 +1,30 @@
 """Sliding-window mean speeds over stored passages.
 
 Windows are ``[s, s + width)`` with ``s`` a multiple of ``slide`` since the
-epoch (UTC). Rows are first summed per checkpoint and ``slide``-wide pane (one
-partial aggregate); each pane then feeds the ``width / slide`` windows that
-contain it. Expanding panes rather than rows keeps the expansion proportional
-to the number of busy panes, not to the number of passages.
+epoch (UTC); in units of the slide, a window is named by its end ``g``.
+
+Rows are first summed per key and ``slide``-wide pane (one partial aggregate).
+A pane ``p`` lies in the windows ending at ``g = p+1 .. p+W`` (``W = width /
+slide``), so instead of copying it into ``W`` windows it adds its sums at
+``g = p+1`` and removes them at ``g = p+W+1``. A running sum of these changes
+along ``g`` gives every window's totals, constant between change points; the
+stretches with rows are then expanded into their window ends. The shuffled
+volume is proportional to the panes and the output, never ``W`` times the
+panes. The running sum is split into day-long buckets of ``g`` (local running
+sums plus carried bucket totals), so a busy checkpoint is spread over many
+tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+# Window ends per running-sum bucket: one day of 5-second ends.
+BUCKET_ENDS = 17280
+
+_MEASURES = ["_rows", "_sum", "_cnt"]
 
 
 def _panes(df: DataFrame, time_col: str, key: str, slide: int) -> DataFrame:
@@ -23,16 +37,61 @@ def _panes(df: DataFrame, time_col: str, key: str, slide: int) -> DataFrame:
     )
 
 
-def _windows(panes: DataFrame, key: str, width: int, slide: int) -> DataFrame:
+def _window_totals(panes: DataFrame, key: str, width: int, slide: int) -> DataFrame:
+    """``key, _g, _rows, _sum, _cnt`` for every window end ``_g`` (in slides)
+    whose window holds at least one row."""
     if width % slide:
         raise ValueError("window width must be a multiple of the slide")
     per = width // slide
-    # A pane p lies in the windows starting at panes p-per+1 .. p.
-    expanded = panes.select(key, "_pane", F.explode(F.sequence(F.lit(0), F.lit(per - 1))).alias("_k"), "_rows", "_sum", "_cnt")
-    expanded = expanded.withColumn("_start", F.col("_pane") - F.col("_k"))
-    return expanded.groupBy(key, "_start").agg(
-        F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt")
+    if per >= BUCKET_ENDS:
+        raise ValueError("window too long for the running-sum buckets")
+    zero = F.lit(0).cast("long")
+    sums = [F.coalesce(F.col("_sum"), zero).alias("_sum")]
+    starts = panes.select(key, (F.col("_pane") + 1).alias("_g"), "_rows", *sums, "_cnt")
+    stops = panes.select(
+        key,
+        (F.col("_pane") + per + 1).alias("_g"),
+        (-F.col("_rows")).alias("_rows"),
+        (-F.coalesce(F.col("_sum"), zero)).alias("_sum"),
+        (-F.col("_cnt")).alias("_cnt"),
     )
+    changes = starts.unionByName(stops).groupBy(key, "_g").agg(*[F.sum(m).alias(m) for m in _MEASURES])
+    changes = changes.withColumn("_b", F.floor(F.col("_g") / F.lit(BUCKET_ENDS)).cast("long"))
+
+    # Running sums inside each (key, bucket), and the next change point there.
+    inside = Window.partitionBy(key, "_b").orderBy("_g")
+    running = Window.partitionBy(key, "_b").orderBy("_g").rowsBetween(Window.unboundedPreceding, 0)
+    local = changes.select(
+        key,
+        "_b",
+        "_g",
+        F.lead("_g").over(inside).alias("_next"),
+        *[F.sum(m).over(running).alias(m) for m in _MEASURES],
+    )
+
+    # Per bucket: its totals, carried into later buckets, and its first change
+    # point, which ends a stretch still open at the end of the previous bucket.
+    buckets = changes.groupBy(key, "_b").agg(
+        F.min("_g").alias("_first"), *[F.sum(m).alias(f"{m}_b") for m in _MEASURES]
+    )
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    following = Window.partitionBy(key).orderBy("_b")
+    carried = buckets.select(
+        key,
+        "_b",
+        F.lead("_first").over(following).alias("_next_first"),
+        *[F.coalesce(F.sum(f"{m}_b").over(earlier), zero).alias(f"{m}_c") for m in _MEASURES],
+    )
+
+    totals = local.join(carried, [key, "_b"])
+    totals = totals.select(
+        key,
+        "_g",
+        F.coalesce(F.col("_next"), F.col("_next_first")).alias("_until"),
+        *[(F.col(m) + F.col(f"{m}_c")).alias(m) for m in _MEASURES],
+    ).where(F.col("_rows") > 0)
+    ends = F.explode(F.sequence(F.col("_g"), F.col("_until") - 1))
+    return totals.select(key, ends.alias("_g"), *_MEASURES)
 
 
 def sliding_avg_speed(
@@ -40,12 +99,12 @@ def sliding_avg_speed(
 ) -> DataFrame:
     """``monitor_id, window_start, window_end, avg_speed`` for every window holding
     a row; ``avg_speed`` is the mean of non-null speeds (null when none)."""
-    agg = _windows(_panes(df, time_col, key, slide), key, width, slide)
-    start = F.col("_start") * F.lit(slide)
+    agg = _window_totals(_panes(df, time_col, key, slide), key, width, slide)
+    end = F.col("_g") * F.lit(slide)
     return agg.select(
         key,
-        F.timestamp_seconds(start).alias("window_start"),
-        F.timestamp_seconds(start + F.lit(width)).alias("window_end"),
+        F.timestamp_seconds(end - F.lit(width)).alias("window_start"),
+        F.timestamp_seconds(end).alias("window_end"),
         (F.col("_sum") / F.nullif(F.col("_cnt"), F.lit(0))).cast("double").alias("avg_speed"),
     )
 
@@ -56,7 +115,8 @@ def trailing_avg_speed(
     """``monitor_id, window_end, avg_speed``: for every ``window_end`` E on the
     ``slide`` grid, the integer mean (truncated toward zero) of the non-null
     speeds with ``E - width <= time < E``; null when none."""
-    agg = _windows(_panes(df, time_col, key, slide), key, width, slide)
-    end = (F.col("_start") * F.lit(slide)) + F.lit(width)
+    agg = _window_totals(_panes(df, time_col, key, slide), key, width, slide)
     avg = F.when(F.col("_cnt") > 0, F.expr("_sum div _cnt"))
-    return agg.select(key, F.timestamp_seconds(end).alias("window_end"), avg.cast("long").alias("avg_speed"))
+    return agg.select(
+        key, F.timestamp_seconds(F.col("_g") * F.lit(slide)).alias("window_end"), avg.cast("long").alias("avg_speed")
+    )

@@ -141,3 +141,23 @@ def test_arrival_replay_is_a_running_maximum(spark, data_dir, monkeypatch):
     for part, off, ts in rows:
         running[part] = max(running.get(part, ts), ts)
         assert got[(part, off)] == running[part]
+
+
+def test_window_totals_stitch_buckets(spark, data_dir, monkeypatch):
+    from gantry.operators import windows
+    from gantry.plans.oracle import sql_text
+    from gantry.sources.feed import decode_feed
+    from tests.compare import duck, duck_rows, spark_rows
+
+    monkeypatch.setattr(windows, "BUCKET_ENDS", 601)
+    root = os.path.join(data_dir, "sf0.001")
+    feed = spark.read.parquet(os.path.join(root, "passage_feed.parquet"))
+    trailing = windows.trailing_avg_speed(decode_feed(feed), 3000, 5)
+    closed_by = feed.select(F.max("timestamp") - F.expr("INTERVAL 1 SECOND")).scalar()
+    got = spark_rows(trailing.where(F.col("window_end") <= closed_by))
+    _, want = duck_rows(duck(root), sql_text("trailing_avg_speed"))
+    assert got == want
+    monkeypatch.setattr(windows, "BUCKET_ENDS", 61)
+    got = spark_rows(windows.sliding_avg_speed(batch._p(spark, root), 300, 5))
+    _, want = duck_rows(duck(root), sql_text("window_avg_speed_batch"))
+    assert got == want
