@@ -84,6 +84,24 @@ def checkpoint_transitions(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
     ).agg(F.count(F.lit(1)).alias("moves"))
 
 
+def checkpoint_travel_times(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """``from_monitor, to_monitor, moves, avg_seconds, max_seconds``: how long
+    vehicles take between consecutive checkpoints of their path, over all
+    moves (including stays at one checkpoint); an origin-destination
+    travel-time table."""
+    pairs = adjacent_pairs(
+        _timed(p), ["car"], ["action_time", "monitor_id"], time_bucket(F.col("action_time"), bucket_seconds)
+    )
+    seconds = F.unix_seconds("to_action_time") - F.unix_seconds("from_action_time")
+    return pairs.groupBy(
+        F.col("from_monitor_id").alias("from_monitor"), F.col("to_monitor_id").alias("to_monitor")
+    ).agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.avg(seconds).alias("avg_seconds"),
+        F.max(seconds).alias("max_seconds"),
+    )
+
+
 def _match_lengths(steps: DataFrame, route: list[str], keys=VEHICLE) -> DataFrame:
     """``car, start, length``: at each path position where the route could start,
     how many leading route ids follow consecutively (0 < length <= len(route)).

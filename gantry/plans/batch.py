@@ -298,3 +298,8 @@ def decode_passage_feed(spark: SparkSession, root: str) -> DataFrame:
 def route_conversion_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per-vehicle, per-day funnel along the standard route."""
     return routes.route_conversion_by_day(_p(spark, root), ROUTE)
+
+
+def checkpoint_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Moves and travel seconds between consecutive checkpoints."""
+    return routes.checkpoint_travel_times(_p(spark, root))

@@ -208,3 +208,11 @@ def test_route_conversion_by_day_splits_paths_at_midnight(spark):
     assert got == {(15, 1): 1, (15, 2): 0, (16, 1): 1, (16, 2): 1}
     whole = {r.step: r.matches for r in routes.route_conversion(p, ["0001", "0002"]).collect()}
     assert whole == {1: 2, 2: 2}
+
+
+def test_checkpoint_travel_times(spark):
+    p = fixtures.passages(spark)
+    got = {(r.from_monitor, r.to_monitor): (r.moves, r.avg_seconds, r.max_seconds) for r in routes.checkpoint_travel_times(p, 300).collect()}
+    # 0001 -> 0002: 08:00->08:02 and 08:20->08:30 (plate A), 08:00->08:10 (plate B)
+    assert got[("0001", "0002")] == (3, (120 + 600 + 600) / 3, 600)
+    assert got[("0005", "0001")] == (1, 600.0, 600)
