@@ -51,26 +51,39 @@ def trajectory_steps(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS, keys=VE
     )
 
 
-def _path(rows: Column) -> Column:
-    return F.transform(F.array_sort(rows), lambda x: x["monitor_id"])
+def ordered_arrays(df: DataFrame, keys: list[str], element: Column, order: Column, bucket: Column) -> DataFrame:
+    """``<keys>, items``: one array per group of ``element`` values in ``order``.
 
+    Sorting is spread over tasks: each (group, bucket) slice is collected and
+    sorted on its own (``bucket`` must not decrease along ``order``), and the
+    group's final step only orders its slices and concatenates them.
+    """
+    item = F.struct(order.alias("o"), element.alias("e"))
+    slices = df.groupBy(*keys, bucket.alias("_b")).agg(F.array_sort(F.collect_list(item)).alias("_s"))
+    whole = slices.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_b", "_s"))).alias("_all"))
+    items = F.transform(F.flatten(F.transform(F.col("_all"), lambda x: x["_s"])), lambda x: x["e"])
+    return whole.select(*keys, items.alias("items"))
+
+
+def _paths(p: DataFrame, keys: list[str], bucket_seconds: int) -> DataFrame:
+    timed = _timed(p)
+    order = F.struct(F.col("action_time"), F.col("monitor_id"))
+    arrays = ordered_arrays(timed, keys, F.col("monitor_id"), order, time_bucket(F.col("action_time"), bucket_seconds))
+    return arrays.withColumnRenamed("items", "path")
 
-def trajectories(p: DataFrame) -> DataFrame:
+
+def trajectories(p: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """``car, path``: each vehicle's checkpoints in time order over the whole input.
 
     The output holds one array per vehicle, so a vehicle's whole history must
     fit in one row; ``trajectory_steps`` gives the same paths as rows.
     """
-    return _timed(p).groupBy("car").agg(_path(F.collect_list(F.struct("action_time", "monitor_id"))).alias("path"))
+    return _paths(p, ["car"], bucket_seconds)
 
 
-def daily_trajectories(p: DataFrame) -> DataFrame:
+def daily_trajectories(p: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """``car, day, path``: the path split by UTC calendar day of ``action_time``."""
-    return (
-        _timed(p)
-        .groupBy("car", F.to_date("action_time").alias("day"))
-        .agg(_path(F.collect_list(F.struct("action_time", "monitor_id"))).alias("path"))
-    )
+    return _paths(p.withColumn("day", F.to_date("action_time")), ["car", "day"], bucket_seconds)
 
 
 def checkpoint_transitions(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from gantry.functions.rounding import round_half_up_ratio
 from gantry.functions.sampling import draw_hash
 from gantry.operators.flow import in_open_range
+from gantry.operators.ordering import time_bucket
+from gantry.operators.routes import ordered_arrays
 from gantry.schema import PASSAGE_COLUMNS
 
 
@@ -67,11 +69,10 @@ def sampled_tracks(
     else:
         rows = rows.join(drawn.select("car").distinct(), "car", "left_semi")
     order_cols = ["action_time"] + [c for c in PASSAGE_COLUMNS if c != "action_time"]
-    keyed = F.struct(*[F.col(c) for c in order_cols])
-    track = F.transform(
-        F.array_sort(F.collect_list(keyed)), lambda x: F.struct(*[x[c].alias(c) for c in PASSAGE_COLUMNS])
-    )
-    return rows.groupBy("car").agg(track.alias("track"))
+    order = F.struct(*[F.col(c) for c in order_cols])
+    row = F.struct(*[F.col(c) for c in PASSAGE_COLUMNS])
+    arrays = ordered_arrays(rows, ["car"], row, order, time_bucket(F.col("action_time"), 3600))
+    return arrays.withColumnRenamed("items", "track")
 
 
 def approx_hourly_volume(p: DataFrame, start, end, rsd: float = 0.01) -> DataFrame:
