@@ -36,13 +36,13 @@ def sorted_export(p: DataFrame) -> DataFrame:
     return numbered.select("position", *PASSAGE_COLUMNS)
 
 
-def write_sorted_export(p: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_sorted_export(p: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write ``sorted_export`` as range-partitioned part files: reading them in
     file-name order gives the total order."""
     sorted_export(p).orderBy("position").write.mode(mode).format(fmt).save(path)
 
 
-def write_in_order(df: DataFrame, columns: list, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_in_order(df: DataFrame, columns: list, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write any DataFrame in ascending order of ``columns`` (repeats kept).
 
     A range-partitioned sort: each part file holds one key range and files

@@ -18,35 +18,36 @@ from gantry.sources import catalog
 from gantry.sources.lines import parse_lines, rejected_lines, valid_passages
 from gantry.sources.tables import read_cameras, read_passage_lines
 
+def _parse_and_quarantine(spark: SparkSession, lines: DataFrame, quarantine: str) -> DataFrame:
+    """Parse once for both outputs: the parsed lines are staged as a table in a
+    new work-folder location (cutting the lineage), invalid lines are appended
+    to ``quarantine/rejected``, and the staged table is returned."""
+    staged = fresh_path(spark, "parsed-lines")
+    parse_lines(lines).write.parquet(staged)
+    parsed = spark.read.parquet(staged)
+    rejected_lines(parsed).write.mode("append").parquet(f"{quarantine}/rejected")
+    return parsed
+
+
 def load_lines(spark: SparkSession, lines: DataFrame, database: str, quarantine: str) -> None:
     """Append the valid lines of ``lines`` (``file_name, line_no, line``) to
     ``database.passages``; write the invalid ones to ``quarantine``."""
     catalog.create_tables(spark, database)
-    parsed = parse_lines(lines)
-    # Parse once for both outputs: the parsed lines are written as a staged
-    # table, so the append and the quarantine read the same result.
-    staged = f"{quarantine}/_parsed"
-    parsed.write.mode("overwrite").parquet(staged)
-    parsed = spark.read.parquet(staged)
-    rejected_lines(parsed).write.mode("overwrite").parquet(f"{quarantine}/rejected")
+    parsed = _parse_and_quarantine(spark, lines, quarantine)
     catalog.append_passages(spark, database, valid_passages(parsed))
 
 def merge_lines(spark: SparkSession, lines: DataFrame, database: str, quarantine: str) -> None:
     """Merge the valid lines into ``database.passages``: every distinct valid row
     not equal to an existing row (nulls equal) is appended in one job."""
     catalog.create_tables(spark, database)
-    parsed = parse_lines(lines)
-    staged = f"{quarantine}/_parsed"
-    parsed.write.mode("overwrite").parquet(staged)
-    parsed = spark.read.parquet(staged)
-    rejected_lines(parsed).write.mode("overwrite").parquet(f"{quarantine}/rejected")
+    parsed = _parse_and_quarantine(spark, lines, quarantine)
     existing = catalog.read_table_passages(spark, database)
     additions = catalog.new_rows(valid_passages(parsed), existing)
     # Stage the additions before appending: the append must not read the table
     # it is writing to.
-    staged_new = f"{quarantine}/_additions"
-    additions.write.mode("overwrite").parquet(staged_new)
-    catalog.append_passages(spark, database, spark.read.parquet(staged_new))
+    staged = fresh_path(spark, "merge-additions")
+    additions.write.parquet(staged)
+    catalog.append_passages(spark, database, spark.read.parquet(staged))
 
 def _fresh_database(spark: SparkSession, name: str) -> tuple[str, str]:
     location = fresh_path(spark, name)

@@ -50,4 +50,4 @@ def write_standard_report(spark: SparkSession, name: str, root: str, out: str) -
 
 def write_deduplicated_table(spark: SparkSession, root: str, path: str) -> None:
     """Write the deduplicated passages as a table partitioned by ``date``."""
-    batch.dedupe_passages(spark, root).write.mode("overwrite").partitionBy("date").parquet(path)
+    batch.dedupe_passages(spark, root).write.partitionBy("date").parquet(path)

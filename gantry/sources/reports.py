@@ -38,8 +38,11 @@ def report_lines(df: DataFrame, columns: list[str], order_by: list | None = None
     return df.select(line.alias("value"))
 
 
-def write_report(df: DataFrame, path: str, columns: list[str], order_by: list | None = None, mode: str = "overwrite") -> None:
-    """Write a report folder of text lines."""
+def write_report(
+    df: DataFrame, path: str, columns: list[str], order_by: list | None = None, mode: str = "errorifexists"
+) -> None:
+    """Write a report folder of text lines (an existing folder is an error
+    unless ``mode`` says otherwise)."""
     report_lines(df, columns, order_by).write.mode(mode).text(path)
 
 

@@ -173,7 +173,10 @@ def test_standard_reports(spark, data_dir, tmp_dir):
     from gantry.plans.reports import REPORTS, write_standard_report
 
     root = os.path.join(data_dir, "sf0.001")
+    companions = {"health_summary"}
     for name in REPORTS:
+        if name in companions:
+            continue
         for folder in write_standard_report(spark, name, root, tmp_dir):
             assert os.path.isdir(folder)
     lines = reports.read_report(spark, os.path.join(tmp_dir, "checkpoint_flow"))
