@@ -224,3 +224,21 @@ def test_write_in_order(spark, tmp_dir):
     for f in sorted(x for x in os.listdir(out) if x.startswith("part-")):
         values.extend(r.v for r in spark.read.parquet(os.path.join(out, f)).collect())
     assert values == sorted(values) and len(values) == 1000
+
+
+def test_line_numbers_survive_split_files(spark, tmp_dir):
+    from gantry.sources.lines import read_text_lines
+
+    path = os.path.join(tmp_dir, "big")
+    os.makedirs(path)
+    for f in range(3):
+        with open(os.path.join(path, f"part-{f}.txt"), "w", encoding="utf-8") as fh:
+            fh.write("".join(f"{f}-{i}\n" for i in range(1, 3001)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        rows = read_text_lines(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 9000
+    assert all(r.line == f"{r.file_name[-5]}-{r.line_no}" for r in rows)
