@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantry.functions.rounding import round_half_up_ratio
-from gantry.operators.ordering import adjacent_pairs, dense_positions, time_bucket
+from gantry.operators.ordering import adjacent_pairs, dense_positions, ordered_arrays, time_bucket
 
 DEFAULT_ROUTE = ["0001", "0002", "0003", "0004", "0005"]
 
@@ -51,20 +51,6 @@ def trajectory_steps(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS, keys=VE
     )
 
 
-def ordered_arrays(df: DataFrame, keys: list[str], element: Column, order: Column, bucket: Column) -> DataFrame:
-    """``<keys>, items``: one array per group of ``element`` values in ``order``.
-
-    Sorting is spread over tasks: each (group, bucket) slice is collected and
-    sorted on its own (``bucket`` must not decrease along ``order``), and the
-    group's final step only orders its slices and concatenates them.
-    """
-    item = F.struct(order.alias("o"), element.alias("e"))
-    slices = df.groupBy(*keys, bucket.alias("_b")).agg(F.array_sort(F.collect_list(item)).alias("_s"))
-    whole = slices.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_b", "_s"))).alias("_all"))
-    items = F.transform(F.flatten(F.transform(F.col("_all"), lambda x: x["_s"])), lambda x: x["e"])
-    return whole.select(*keys, items.alias("items"))
-
-
 def _paths(p: DataFrame, keys: list[str], bucket_seconds: int) -> DataFrame:
     timed = _timed(p)
     order = F.struct(F.col("action_time"), F.col("monitor_id"))

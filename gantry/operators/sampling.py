@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from gantry.functions.rounding import round_half_up_ratio
 from gantry.functions.sampling import draw_hash
 from gantry.operators.flow import in_open_range
-from gantry.operators.ordering import time_bucket
-from gantry.operators.routes import ordered_arrays
+from gantry.operators.ordering import ordered_arrays, time_bucket
 from gantry.schema import PASSAGE_COLUMNS
 
 
