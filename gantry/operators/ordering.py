@@ -33,7 +33,7 @@ def dense_positions(
 
     ``buckets`` lists ``(expression, ascending)`` pairs; they form a prefix of
     ``order`` (or a coarsening of it) so that every row of a lower bucket comes
-    before every row of a higher one.
+    before every row of a higher one. Partition columns must not be null.
     """
     keys = list(partition_by or [])
     bnames = [f"_bucket{i}" for i in range(len(buckets))]

@@ -83,12 +83,14 @@ def _window_totals(panes: DataFrame, key: str, width: int, slide: int) -> DataFr
         *[F.coalesce(F.sum(f"{m}_b").over(earlier), zero).alias(f"{m}_c") for m in _MEASURES],
     )
 
-    totals = local.join(carried, [key, "_b"])
+    # The key may be null (a feed record without a checkpoint id): join null-safely.
+    carried = carried.withColumnRenamed(key, "_key")
+    totals = local.join(carried, local[key].eqNullSafe(carried["_key"]) & (local["_b"] == carried["_b"]))
     totals = totals.select(
-        key,
-        "_g",
-        F.coalesce(F.col("_next"), F.col("_next_first")).alias("_until"),
-        *[(F.col(m) + F.col(f"{m}_c")).alias(m) for m in _MEASURES],
+        local[key].alias(key),
+        local["_g"],
+        F.coalesce(local["_next"], carried["_next_first"]).alias("_until"),
+        *[(local[m] + carried[f"{m}_c"]).alias(m) for m in _MEASURES],
     ).where(F.col("_rows") > 0)
     ends = F.explode(F.sequence(F.col("_g"), F.col("_until") - 1))
     return totals.select(key, ends.alias("_g"), *_MEASURES)

@@ -161,3 +161,13 @@ def test_window_totals_stitch_buckets(spark, data_dir, monkeypatch):
     got = spark_rows(windows.sliding_avg_speed(batch._p(spark, root), 300, 5))
     _, want = duck_rows(duck(root), sql_text("window_avg_speed_batch"))
     assert got == want
+
+
+def test_window_totals_keep_null_keys(spark):
+    from gantry.operators import windows
+
+    # Made-up decoded feed rows; one has no checkpoint id.
+    rows = [(None, 40, dt.datetime(2019, 1, 15, 8, 0, 0)), ("0001", 60, dt.datetime(2019, 1, 15, 8, 0, 1))]
+    df = spark.createDataFrame(rows, "monitor_id string, speed int, record_time timestamp")
+    got = windows.trailing_avg_speed(df, 10, 5)
+    assert sorted((r.monitor_id or "", r.avg_speed) for r in got.collect()) == [("", 40), ("", 40), ("0001", 60), ("0001", 60)]
