@@ -64,3 +64,27 @@ def hourly_checkpoint_speed(p: DataFrame) -> DataFrame:
     return timed.groupBy(F.date_trunc("hour", "action_time").alias("hour"), "monitor_id").agg(
         F.count(F.lit(1)).alias("passages"), F.avg("speed").alias("avg_speed")
     )
+
+
+def checkpoint_speed_quartiles(p: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """``hour, monitor_id, passages, speed_p25, speed_median, speed_p75``: speed
+    quartiles of the timed passages per checkpoint and UTC hour.
+
+    Quartiles resist the few misread speeds (0 or far above 200) that move a
+    mean. They are approximate (Greenwald-Khanna summaries merged across tasks,
+    rank error at most ``passages / accuracy``) and exact for groups smaller
+    than ``accuracy``; null when a group has no speed.
+    """
+    timed = p.where(F.col("action_time").isNotNull())
+    q = F.percentile_approx("speed", [0.25, 0.5, 0.75], accuracy)
+    agg = timed.groupBy(F.date_trunc("hour", "action_time").alias("hour"), "monitor_id").agg(
+        F.count(F.lit(1)).alias("passages"), q.alias("_q")
+    )
+    return agg.select(
+        "hour",
+        "monitor_id",
+        "passages",
+        F.col("_q")[0].alias("speed_p25"),
+        F.col("_q")[1].alias("speed_median"),
+        F.col("_q")[2].alias("speed_p75"),
+    )

@@ -303,3 +303,8 @@ def route_conversion_by_day(spark: SparkSession, root: str) -> DataFrame:
 def checkpoint_travel_times(spark: SparkSession, root: str) -> DataFrame:
     """Moves and travel seconds between consecutive checkpoints."""
     return routes.checkpoint_travel_times(_p(spark, root))
+
+
+def checkpoint_speed_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Speed quartiles per checkpoint and hour."""
+    return speed.checkpoint_speed_quartiles(_p(spark, root))

@@ -171,3 +171,24 @@ def test_window_totals_keep_null_keys(spark):
     df = spark.createDataFrame(rows, "monitor_id string, speed int, record_time timestamp")
     got = windows.trailing_avg_speed(df, 10, 5)
     assert sorted((r.monitor_id or "", r.avg_speed) for r in got.collect()) == [("", 40), ("", 40), ("0001", 60), ("0001", 60)]
+
+
+def test_speed_quartiles_are_exact_on_small_groups(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    got = {(r.hour, r.monitor_id): r for r in batch.checkpoint_speed_quartiles(spark, root).collect()}
+    p = batch._p(spark, root).where(F.col("action_time").isNotNull())
+    groups = {}
+    for r in p.select(F.date_trunc("hour", "action_time").alias("h"), "monitor_id", "speed").collect():
+        groups.setdefault((r.h, r.monitor_id), []).append(r.speed)
+    assert got.keys() == groups.keys()
+    for key, speeds in groups.items():
+        values = sorted(s for s in speeds if s is not None)
+        row = got[key]
+        assert row.passages == len(speeds)
+        for q, v in ((0.25, row.speed_p25), (0.5, row.speed_median), (0.75, row.speed_p75)):
+            if not values:
+                assert v is None
+                continue
+            # the smallest value with at least q of the values at or below it
+            want = next(x for i, x in enumerate(values) if (i + 1) >= q * len(values))
+            assert v == want, (key, q)
