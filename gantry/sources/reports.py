@@ -45,14 +45,3 @@ def write_report(
     unless ``mode`` says otherwise)."""
     report_lines(df, columns, order_by).write.mode(mode).text(path)
 
-
-def read_report(spark, path: str) -> list[str]:
-    """The lines of a report folder in order (part files by name). For tests and small reports."""
-    files = sorted(
-        (f for f in spark.read.text(path).select(F.input_file_name().alias("f")).distinct().collect()),
-        key=lambda r: r.f,
-    )
-    lines: list[str] = []
-    for row in files:
-        lines.extend(r.value for r in spark.read.text(row.f).collect())
-    return lines

@@ -54,3 +54,13 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only in spark ({sum((a - b).values())}): {only_a}\nonly in sql ({sum((b - a).values())}): {only_b}"
+
+
+def read_report(spark, path: str) -> list[str]:
+    """The lines of a small report folder in order (part files by name)."""
+    import os
+
+    lines: list[str] = []
+    for name in sorted(f for f in os.listdir(path) if f.startswith("part-")):
+        lines.extend(r.value for r in spark.read.text(os.path.join(path, name)).collect())
+    return lines

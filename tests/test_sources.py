@@ -13,6 +13,7 @@ from gantry.sources import catalog, reports
 from gantry.sources.feed import decode_feed, encode_passages
 from gantry.sources.lines import BadLineError, parse_lines, parse_passage_lines, read_passage_text
 from tests import fixtures
+from tests.compare import read_report
 
 S = "\x01"
 
@@ -127,10 +128,10 @@ def test_reports_write_in_order(spark, tmp_dir):
 
     out = os.path.join(tmp_dir, "flow")
     reports.write_report(flow.checkpoint_flow(p), out, ["monitor_id", "flow"], order_by=["flow", "monitor_id"])
-    assert reports.read_report(spark, out) == ["0004\x011", "0003\x012", "0005\x012", "0002\x013", "0001\x015"]
+    assert read_report(spark, out) == ["0004\x011", "0003\x012", "0005\x012", "0002\x013", "0001\x015"]
     out = os.path.join(tmp_dir, "health")
     reports.write_report(health.camera_health(p, fixtures.cameras(spark)), out, ["monitor_id", "faulty_cameras"], order_by=["monitor_id"])
-    assert reports.read_report(spark, out)[0] == "0001\x0100013"
+    assert read_report(spark, out)[0] == "0001\x0100013"
 
 
 def test_sorted_export_part_files_follow_the_order(spark, tmp_dir, data_dir):
@@ -179,13 +180,13 @@ def test_standard_reports(spark, data_dir, tmp_dir):
             continue
         for folder in write_standard_report(spark, name, root, tmp_dir):
             assert os.path.isdir(folder)
-    lines = reports.read_report(spark, os.path.join(tmp_dir, "checkpoint_flow"))
+    lines = read_report(spark, os.path.join(tmp_dir, "checkpoint_flow"))
     flows = [int(line.split("\x01")[1]) for line in lines]
     assert flows == sorted(flows)
-    route = reports.read_report(spark, os.path.join(tmp_dir, "route_conversion"))
+    route = read_report(spark, os.path.join(tmp_dir, "route_conversion"))
     assert all(line.split("\x01")[1].startswith("0001=") for line in route)
-    assert len(reports.read_report(spark, os.path.join(tmp_dir, "health_summary"))) == 1
-    tracks = reports.read_report(spark, os.path.join(tmp_dir, "sampled_tracks"))
+    assert len(read_report(spark, os.path.join(tmp_dir, "health_summary"))) == 1
+    tracks = read_report(spark, os.path.join(tmp_dir, "sampled_tracks"))
     assert all("\x01(" in line for line in tracks)
 
 
