@@ -38,3 +38,20 @@ def test_top_checkpoints_are_broadcast(spark, data_dir):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_filed_days_prune_partitions_without_changing_results(spark, data_dir, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from gantry.operators import flow
+
+    src = spark.read.parquet(os.path.join(data_dir, "sf0.01", "passages.parquet"))
+    src.write.partitionBy("date").parquet(os.path.join(tmp_dir, "p"))
+    p = spark.read.parquet(os.path.join(tmp_dir, "p")).select(*src.columns)
+    start, end = "2024-03-05 00:00:00", "2024-03-10 00:00:00"
+    whole = flow.top_roads(p, start, end, n=10)
+    pruned = flow.top_roads(flow.filed_between(p, start, end, lag_days=1), start, end, n=10)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, pruned.collect()))
+    text = plan(pruned)
+    assert "PartitionFilters: [isnotnull(date" in text and "date#" in text
+    assert p.where(F.col("date") < "2024-03-05").count() > 0
