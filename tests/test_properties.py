@@ -192,3 +192,17 @@ def test_speed_quartiles_are_exact_on_small_groups(spark, data_dir):
             # the smallest value with at least q of the values at or below it
             want = next(x for i, x in enumerate(values) if (i + 1) >= q * len(values))
             assert v == want, (key, q)
+
+
+def test_live_and_batch_window_plans_agree(spark, data_dir):
+    from gantry.operators import windows
+    from gantry.sources.feed import decode_feed
+    from gantry.streaming import signals
+    from tests.compare import spark_rows
+
+    root = os.path.join(data_dir, "sf0.001")
+    p = batch._p(spark, root)
+    live = signals.window_avg_speed(p, 300, 5, 1, time_col="action_time")
+    assert spark_rows(live) == spark_rows(windows.sliding_avg_speed(p, 300, 5))
+    feed = decode_feed(spark.read.parquet(os.path.join(root, "passage_feed.parquet")))
+    assert spark_rows(signals.trailing_avg_speed(feed, 3000, 5, 1)) == spark_rows(windows.trailing_avg_speed(feed, 3000, 5))
