@@ -55,3 +55,11 @@ def test_filed_days_prune_partitions_without_changing_results(spark, data_dir, t
     text = plan(pruned)
     assert "PartitionFilters: [isnotnull(date" in text and "date#" in text
     assert p.where(F.col("date") < "2024-03-05").count() > 0
+
+
+@pytest.mark.parametrize("name", ["route_conversion", "checkpoint_transitions", "area_jump_alerts", "vehicle_log", "checkpoint_log"])
+def test_ordered_windows_are_split_by_time_bucket(spark, data_dir, name):
+    text = plan(getattr(batch, name)(spark, os.path.join(data_dir, "sf0.001")))
+    windows = [line for line in text.splitlines() if "Window [" in line and ("row_number" in line or "lead(" in line)]
+    assert windows
+    assert all("_b" in line.split("windowspecdefinition(")[1].split(" ASC")[0] for line in windows), windows
