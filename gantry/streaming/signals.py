@@ -38,7 +38,13 @@ def _sliding(stream: DataFrame, width: int, slide: int, watermark: int, time_col
         "speed",
         F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("_k"),
         F.col(time_col).alias("_t"),
-    ).select(key, "speed", (F.col("_t") + F.make_dt_interval(secs=F.col("_k") * slide)).alias("_tick"))
+    ).select(
+        key,
+        "speed",
+        # Whole seconds: windows, watermark and closing rule all compare whole
+        # seconds, and this is much cheaper than adding intervals.
+        F.timestamp_seconds(F.unix_seconds("_t") + F.col("_k") * slide).alias("_tick"),
+    )
     ticks = ticks.withWatermark("_tick", _seconds(width - slide + watermark))
     agg = ticks.groupBy(F.window("_tick", _seconds(slide)).alias("w"), key).agg(*aggs)
     return agg.withColumn("window_end", F.col("w.end")).drop("w")
