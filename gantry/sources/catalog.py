@@ -8,7 +8,6 @@ merge compares only the days it touches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gantry.schema import PASSAGE_COLUMNS
 
