@@ -28,36 +28,51 @@ def dense_positions(
     buckets: list[tuple[Column, bool]],
     partition_by: list[str] | None = None,
     name: str = "position",
+    coarse: list[tuple[Column, bool]] | None = None,
 ) -> DataFrame:
     """Add ``name``: 1..n per ``partition_by`` group along ``order``.
 
     ``buckets`` lists ``(expression, ascending)`` pairs; they form a prefix of
     ``order`` (or a coarsening of it) so that every row of a lower bucket comes
     before every row of a higher one. Partition columns must not be null.
+
+    When a group holds very many buckets (a global order over every second of
+    a year), ``coarse`` adds a level above them, itself a coarsening of
+    ``buckets``: bucket offsets are then running sums inside each coarse
+    bucket, and only the few coarse totals are summed per group.
     """
     keys = list(partition_by or [])
     bnames = [f"_bucket{i}" for i in range(len(buckets))]
-    staged = df.select("*", *[expr.alias(n) for (expr, _), n in zip(buckets, bnames)])
+    cnames = [f"_coarse{i}" for i in range(len(coarse or []))]
+    levels = list(zip(coarse or [], cnames)) + list(zip(buckets, bnames))
+    staged = df.select("*", *[expr.alias(n) for (expr, _), n in levels])
 
-    inside = Window.partitionBy(*keys, *bnames).orderBy(*order)
+    inside = Window.partitionBy(*keys, *cnames, *bnames).orderBy(*order)
     local = staged.withColumn("_local", F.row_number().over(inside))
 
-    counts = staged.groupBy(*keys, *bnames).agg(F.count(F.lit(1)).alias("_n"))
-    bucket_order = [F.col(n).asc() if asc else F.col(n).desc() for (_, asc), n in zip(buckets, bnames)]
-    before = Window.partitionBy(*keys).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, *bnames, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    def ordered(pairs):
+        return [F.col(n).asc() if asc else F.col(n).desc() for (_, asc), n in pairs]
 
-    joined = local.join(offsets, on=keys + bnames, how="inner")
+    counts = staged.groupBy(*keys, *cnames, *bnames).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys, *cnames).orderBy(*ordered(zip(buckets, bnames))).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    if cnames:
+        totals = counts.groupBy(*keys, *cnames).agg(F.sum("_n").alias("_cn"))
+        earlier = Window.partitionBy(*keys).orderBy(*ordered(zip(coarse, cnames))).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        totals = totals.select(*keys, *cnames, F.coalesce(F.sum("_cn").over(earlier), F.lit(0)).alias("_coffset"))
+        offsets = offsets.join(totals, keys + cnames).withColumn("_offset", F.col("_offset") + F.col("_coffset"))
+    offsets = offsets.select(*keys, *cnames, *bnames, "_offset")
+
+    joined = local.join(offsets, on=keys + cnames + bnames, how="inner")
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        *bnames, "_local", "_offset"
+        *cnames, *bnames, "_local", "_offset"
     )
 
 
-def second_bucket(ts: Column) -> Column:
-    """Non-null bucket of a non-null timestamp: its whole second."""
-    return F.unix_seconds(ts)
-
-
 def time_bucket(ts: Column, seconds: int = 60) -> Column:
     """Bucket number of a non-null timestamp: whole ``seconds``-wide slots since the epoch."""
     return F.floor(F.unix_seconds(ts) / F.lit(seconds)).cast("long")

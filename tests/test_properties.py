@@ -206,3 +206,18 @@ def test_live_and_batch_window_plans_agree(spark, data_dir):
     assert spark_rows(live) == spark_rows(windows.sliding_avg_speed(p, 300, 5))
     feed = decode_feed(spark.read.parquet(os.path.join(root, "passage_feed.parquet")))
     assert spark_rows(signals.trailing_avg_speed(feed, 3000, 5, 1)) == spark_rows(windows.trailing_avg_speed(feed, 3000, 5))
+
+
+def test_dense_positions_with_a_coarse_level(spark):
+    rnd = random.Random(5)
+    data = [(rnd.randint(0, 300), rnd.choice("xyz")) for _ in range(600)] + [(None, "x"), (None, "a")]
+    df = spark.createDataFrame(data, "t int, v string").repartition(4)
+    got = ordering.dense_positions(
+        df,
+        order=[F.col("t").asc_nulls_first(), F.col("v")],
+        buckets=[(F.coalesce(F.col("t"), F.lit(-1)), True)],
+        coarse=[(F.coalesce(F.floor(F.col("t") / 50), F.lit(-1)), True)],
+    )
+    rows = sorted((r.position, r.t if r.t is not None else -1, r.v) for r in got.collect())
+    assert [r[0] for r in rows] == list(range(1, 603))
+    assert [(t, v) for _, t, v in rows] == sorted((t if t is not None else -1, v) for t, v in data)
