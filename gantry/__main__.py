@@ -4,6 +4,8 @@
   load --data DIR --database DB        load the folder's landed lines into DB.passages
   merge --data DIR --database DB       merge the folder's landed lines into DB.passages
   export --data DIR --out DIR          write all passages in one total order
+  convert --passages-text DIR --cameras-text DIR --out DIR
+                                       turn raw text into a data folder for the other commands
   live NAME --feed PATH --checkpoint DIR [--sink console|parquet --out DIR]
                                        run a live signal every 5 s until stopped
 """
@@ -30,6 +32,10 @@ def main(argv=None) -> None:
     exp = sub.add_parser("export")
     exp.add_argument("--data", required=True)
     exp.add_argument("--out", required=True)
+    conv = sub.add_parser("convert")
+    conv.add_argument("--passages-text", required=True)
+    conv.add_argument("--cameras-text", required=True)
+    conv.add_argument("--out", required=True)
     live = sub.add_parser("live")
     live.add_argument("name")
     live.add_argument("--feed", required=True, help="landed feed files (parquet)")
@@ -58,6 +64,10 @@ def main(argv=None) -> None:
         from gantry.sources.tables import read_passages
 
         write_sorted_export(read_passages(spark, args.data), args.out)
+    elif args.command == "convert":
+        from gantry.plans.ingest import convert_text
+
+        convert_text(spark, args.passages_text, args.cameras_text, args.out)
     elif args.command == "live":
         from gantry.plans.live import start_signal
         from gantry.streaming.source import read_passage_stream

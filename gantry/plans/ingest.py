@@ -90,3 +90,24 @@ __all__ = [
     "new_database",
 ]
 
+
+
+def convert_text(spark: SparkSession, passages_text: str, cameras_text: str, root: str) -> None:
+    """Turn raw ``\\x01`` text into a data folder every job reads.
+
+    Writes ``root/passages.parquet`` (valid lines, partitioned by ``date``),
+    ``root/cameras.parquet`` (valid registry lines) and the invalid lines of
+    both with file, line number and reason under ``root/quarantine``. The
+    folder must not exist yet.
+    """
+    from gantry.sources.lines import read_camera_text, read_text_lines
+
+    use_utc(spark)
+    parsed = _parse_and_quarantine(spark, read_text_lines(spark, passages_text), f"{root}/quarantine/passages")
+    valid_passages(parsed).write.partitionBy("date").parquet(f"{root}/passages.parquet")
+    registry = read_camera_text(spark, cameras_text, on_error="flag")
+    staged = fresh_path(spark, "parsed-registry")
+    registry.write.parquet(staged)
+    registry = spark.read.parquet(staged)
+    registry.where("reject_reason IS NOT NULL").write.parquet(f"{root}/quarantine/cameras")
+    registry.where("reject_reason IS NULL").select("monitor_id", "camera_id").write.parquet(f"{root}/cameras.parquet")
