@@ -98,7 +98,7 @@ def valid_passages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull()).select(*PASSAGE_COLUMNS)
 
 
-def rejected_lines(parsed: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Invalid lines of ``parse_lines`` output: their identifying columns and reason."""
     keep = [c for c in parsed.columns if c not in PASSAGE_COLUMNS]
     return parsed.where(F.col("reject_reason").isNotNull()).select(*keep)
