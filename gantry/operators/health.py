@@ -135,3 +135,24 @@ def unregistered_cameras(p: DataFrame, cameras: DataFrame) -> DataFrame:
     """``monitor_id, camera_id, flow``: pairs that report but are not registered."""
     traffic = p.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("flow"))
     return traffic.join(registered_cameras(cameras), PAIR, "left_anti")
+
+
+def camera_outages(p: DataFrame, min_gap_seconds: int = 3600, bucket_seconds: int = 300) -> DataFrame:
+    """``monitor_id, camera_id, silent_from, silent_until, silent_seconds``: every
+    stretch longer than ``min_gap_seconds`` between two consecutive timed
+    passages of one camera at one checkpoint, to find cameras that fail now
+    and then rather than for good. Consecutive passages are paired with the
+    time-bucketed pairing of ``gantry.operators.ordering``, so a busy camera is
+    spread over many tasks.
+    """
+    from gantry.operators.ordering import adjacent_pairs, time_bucket
+
+    timed = p.where(F.col("action_time").isNotNull()).select(*PAIR, "action_time")
+    pairs = adjacent_pairs(timed, PAIR, ["action_time"], time_bucket(F.col("action_time"), bucket_seconds))
+    gap = F.unix_seconds("to_action_time") - F.unix_seconds("from_action_time")
+    return pairs.where(gap > min_gap_seconds).select(
+        *PAIR,
+        F.col("from_action_time").alias("silent_from"),
+        F.col("to_action_time").alias("silent_until"),
+        gap.alias("silent_seconds"),
+    )

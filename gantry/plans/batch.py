@@ -308,3 +308,8 @@ def checkpoint_travel_times(spark: SparkSession, root: str) -> DataFrame:
 def checkpoint_speed_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Speed quartiles per checkpoint and hour."""
     return speed.checkpoint_speed_quartiles(_p(spark, root))
+
+
+def camera_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Silent stretches longer than an hour per camera."""
+    return health.camera_outages(_p(spark, root))

@@ -216,3 +216,11 @@ def test_checkpoint_travel_times(spark):
     # 0001 -> 0002: 08:00->08:02 and 08:20->08:30 (plate A), 08:00->08:10 (plate B)
     assert got[("0001", "0002")] == (3, (120 + 600 + 600) / 3, 600)
     assert got[("0005", "0001")] == (1, 600.0, 600)
+
+
+def test_camera_outages(spark):
+    p = fixtures.passages(spark)
+    got = rows(health.camera_outages(p, min_gap_seconds=3600, bucket_seconds=600), "monitor_id", "camera_id", "silent_seconds")
+    # camera 00011 reports at 00:00, 08:00 (twice) and 09:20: silent for 8 h, then 80 min
+    assert sorted(got) == [("0001", "00011", 80 * 60), ("0001", "00011", 8 * 3600)]
+    assert health.camera_outages(p, min_gap_seconds=5000, bucket_seconds=600).count() == 1
