@@ -58,18 +58,25 @@ def _paths(p: DataFrame, keys: list[str], bucket_seconds: int) -> DataFrame:
     return arrays.withColumnRenamed("items", "path")
 
 
-def trajectories(p: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def _without(p: DataFrame, skip_plates) -> DataFrame:
+    return p.where(~F.col("car").isin(*skip_plates)) if skip_plates else p
+
+
+def trajectories(p: DataFrame, bucket_seconds: int = 3600, skip_plates=()) -> DataFrame:
     """``car, path``: each vehicle's checkpoints in time order over the whole input.
 
     The output holds one array per vehicle, so a vehicle's whole history must
-    fit in one row; ``trajectory_steps`` gives the same paths as rows.
+    fit in one row; ``trajectory_steps`` gives the same paths as rows. Plates
+    in ``skip_plates`` (such as the unreadable-plate marker, which is not one
+    vehicle) are left out when asked.
     """
-    return _paths(p, ["car"], bucket_seconds)
+    return _paths(_without(p, skip_plates), ["car"], bucket_seconds)
 
 
-def daily_trajectories(p: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def daily_trajectories(p: DataFrame, bucket_seconds: int = 3600, skip_plates=()) -> DataFrame:
     """``car, day, path``: the path split by UTC calendar day of ``action_time``."""
-    return _paths(p.withColumn("day", F.to_date("action_time")), ["car", "day"], bucket_seconds)
+    daily = _without(p, skip_plates).withColumn("day", F.to_date("action_time"))
+    return _paths(daily, ["car", "day"], bucket_seconds)
 
 
 def checkpoint_transitions(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:

@@ -51,7 +51,7 @@ def sample_vehicles(p: DataFrame, start, end, target: int = 100, seed: int = 1)
 
 
 def sampled_tracks(
-    p: DataFrame, start, end, target: int = 100, seed: int = 1, repeat_per_draw: bool = False
+    p: DataFrame, start, end, target: int = 100, seed: int = 1, repeat_per_draw: bool = False, skip_plates=()
 ) -> DataFrame:
     """``car, track``: every in-range passage of each drawn vehicle, in time order.
 
@@ -59,9 +59,13 @@ def sampled_tracks(
     stay repeated. Rows are ordered by ``action_time`` then the other columns in
     table order, nulls first. With ``repeat_per_draw`` each row appears once per
     hour in which the vehicle was drawn. The drawn set has about ``target``
-    pairs; its join side is sized at run time by adaptive execution.
+    pairs; its join side is sized at run time by adaptive execution. Drawn
+    plates in ``skip_plates`` (such as the unreadable-plate marker) get no
+    track when asked; the draw itself is unchanged.
     """
     drawn = sample_vehicles(p, start, end, target, seed)
+    if skip_plates:
+        drawn = drawn.where(~F.col("car").isin(*skip_plates))
     rows = in_open_range(p, start, end)
     if repeat_per_draw:
         rows = rows.join(drawn.select("car"), "car", "inner")

@@ -224,3 +224,16 @@ def test_camera_outages(spark):
     # camera 00011 reports at 00:00, 08:00 (twice) and 09:20: silent for 8 h, then 80 min
     assert sorted(got) == [("0001", "00011", 80 * 60), ("0001", "00011", 8 * 3600)]
     assert health.camera_outages(p, min_gap_seconds=5000, bucket_seconds=600).count() == 1
+
+
+def test_skip_plates_leaves_the_rest_unchanged(spark):
+    from gantry.schema import UNREADABLE_PLATE
+
+    rows_ = fixtures.ROWS + [(fixtures.D, "0001", "00011", UNREADABLE_PLATE, t("08:00:30"), 50, "11", "03")]
+    p = fixtures.passages(spark, rows_)
+    whole = dict(rows(routes.trajectories(p), "car", "path"))
+    kept = dict(rows(routes.trajectories(p, skip_plates=(UNREADABLE_PLATE,)), "car", "path"))
+    assert UNREADABLE_PLATE in whole and UNREADABLE_PLATE not in kept
+    assert kept == {k: v for k, v in whole.items() if k != UNREADABLE_PLATE}
+    tracks = dict(rows(sampling.sampled_tracks(p, "2019-01-15", "2019-01-16", skip_plates=(UNREADABLE_PLATE,)), "car", "track"))
+    assert set(tracks) == {"京A00001", "沪B00002", "鲁C00003"}
