@@ -137,13 +137,14 @@ def unregistered_cameras(p: DataFrame, cameras: DataFrame) -> DataFrame:
     return traffic.join(registered_cameras(cameras), PAIR, "left_anti")
 
 
-def camera_outages(p: DataFrame, min_gap_seconds: int = 3600, bucket_seconds: int = 300) -> DataFrame:
+def camera_outages(p: DataFrame, min_gap_seconds: int = 3600, bucket_seconds: int = 3600) -> DataFrame:
     """``monitor_id, camera_id, silent_from, silent_until, silent_seconds``: every
     stretch longer than ``min_gap_seconds`` between two consecutive timed
     passages of one camera at one checkpoint, to find cameras that fail now
     and then rather than for good. Consecutive passages are paired with the
-    time-bucketed pairing of ``gantry.operators.ordering``, so a busy camera is
-    spread over many tasks.
+    time-bucketed pairing of ``gantry.operators.ordering``: one camera records
+    at most a few vehicles a second, so an hour of one camera is a bounded
+    slice, and a busy camera is spread over many tasks.
     """
     from gantry.operators.ordering import adjacent_pairs, time_bucket
 
