@@ -221,3 +221,36 @@ def test_dense_positions_with_a_coarse_level(spark):
     rows = sorted((r.position, r.t if r.t is not None else -1, r.v) for r in got.collect())
     assert [r[0] for r in rows] == list(range(1, 603))
     assert [(t, v) for _, t, v in rows] == sorted((t if t is not None else -1, v) for t, v in data)
+
+
+def test_trailing_by_arrival_equals_a_python_replay(spark, data_dir):
+    import calendar
+    import re
+
+    from gantry.plans import live
+
+    root = os.path.join(data_dir, "sf0.001")
+    got = {(r.monitor_id, r.window_end): r.avg_speed for r in live.trailing_avg_speed_arrival(spark, root).collect()}
+    feed = sorted((r.partition, r.offset, r.timestamp, r.value) for r in spark.read.parquet(os.path.join(root, "passage_feed.parquet")).collect())
+    newest, records = {}, []
+    for part, _, ts, value in feed:
+        newest[part] = max(newest.get(part, ts), ts)
+        fields = value.split("\x01")
+        monitor = fields[1] if len(fields) > 1 else None
+        speed = int(fields[5]) if len(fields) > 5 and re.fullmatch(r"[+-]?[0-9]+", fields[5]) and abs(int(fields[5])) < 2**31 else None
+        records.append((monitor, calendar.timegm(newest[part].timetuple()), speed))
+    closed_by = max(a for _, a, _ in records) - 1
+    sums = {}
+    for monitor, arrival, speed in records:
+        first_end = (arrival // 5) * 5 + 5
+        for end in range(first_end, arrival + 3001, 5):
+            if end <= closed_by:
+                acc = sums.setdefault((monitor, end), [0, 0])
+                if speed is not None:
+                    acc[0] += speed
+                    acc[1] += 1
+    want = {
+        (m, dt.datetime.fromtimestamp(e, dt.timezone.utc).replace(tzinfo=None)): (int(s / c) if c else None)
+        for (m, e), (s, c) in sums.items()
+    }
+    assert got == want
