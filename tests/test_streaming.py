@@ -81,3 +81,23 @@ def test_feed_landing_is_exactly_once_across_restarts(spark, tmp_dir):
     assert landed.select("partition", "offset").distinct().count() == 5
     assert "record_date" in landed.columns
     assert landed.where(F.col("speed") == 200).count() == 1
+
+
+def test_continuous_signal_runner(spark, tmp_dir):
+    from gantry.plans.live import start_signal
+
+    src, out, ck = (os.path.join(tmp_dir, d) for d in ("src", "out", "ck"))
+    os.makedirs(src)
+    spark.createDataFrame(STEPS[0] + STEPS[1], FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "a"))
+    stream = read_passage_stream(spark, src, recursiveFileLookup="true")
+    query = start_signal(spark, "stream_checkpoint_flow", stream, ck, format="parquet", path=out, trigger_seconds=1)
+    try:
+        query.processAllAvailable()
+        # a second trigger applies the advanced watermark and closes the first window
+        deadline = dt.datetime.now() + dt.timedelta(seconds=60)
+        while dt.datetime.now() < deadline and (not os.path.isdir(out) or spark.read.parquet(out).count() == 0):
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    got = [(r.window_start, r.flow) for r in spark.read.parquet(out).collect()]
+    assert got == [(dt.datetime(2019, 1, 15, 8, 0, 0), 3)]
