@@ -13,6 +13,8 @@ over many tasks. Only the operators whose output *is* a per-vehicle array
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def _timed(p: DataFrame) -> DataFrame:
     return p.where(F.col("action_time").isNotNull())
 
 
-def trajectory_steps(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS, keys=VEHICLE) -> DataFrame:
+def trajectory_steps(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS, keys: Sequence[str] = VEHICLE) -> DataFrame:
     """``car, position, action_time, monitor_id``: paths as rows, 1-based positions.
 
     ``keys`` names the columns that identify one path (the plate by default;
@@ -58,11 +60,11 @@ def _paths(p: DataFrame, keys: list[str], bucket_seconds: int) -> DataFrame:
     return arrays.withColumnRenamed("items", "path")
 
 
-def _without(p: DataFrame, skip_plates) -> DataFrame:
+def _without(p: DataFrame, skip_plates: Sequence[str]) -> DataFrame:
     return p.where(~F.col("car").isin(*skip_plates)) if skip_plates else p
 
 
-def trajectories(p: DataFrame, bucket_seconds: int = 3600, skip_plates=()) -> DataFrame:
+def trajectories(p: DataFrame, bucket_seconds: int = 3600, skip_plates: Sequence[str] = ()) -> DataFrame:
     """``car, path``: each vehicle's checkpoints in time order over the whole input.
 
     The output holds one array per vehicle, so a vehicle's whole history must
@@ -73,7 +75,7 @@ def trajectories(p: DataFrame, bucket_seconds: int = 3600, skip_plates=()) -> Da
     return _paths(_without(p, skip_plates), ["car"], bucket_seconds)
 
 
-def daily_trajectories(p: DataFrame, bucket_seconds: int = 3600, skip_plates=()) -> DataFrame:
+def daily_trajectories(p: DataFrame, bucket_seconds: int = 3600, skip_plates: Sequence[str] = ()) -> DataFrame:
     """``car, day, path``: the path split by UTC calendar day of ``action_time``."""
     daily = _without(p, skip_plates).withColumn("day", F.to_date("action_time"))
     return _paths(daily, ["car", "day"], bucket_seconds)
@@ -108,7 +110,7 @@ def checkpoint_travel_times(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     )
 
 
-def _match_lengths(steps: DataFrame, route: list[str], keys=VEHICLE) -> DataFrame:
+def _match_lengths(steps: DataFrame, route: list[str], keys: Sequence[str] = VEHICLE) -> DataFrame:
     """``car, start, length``: at each path position where the route could start,
     how many leading route ids follow consecutively (0 < length <= len(route)).
 
@@ -138,7 +140,7 @@ def _match_lengths(steps: DataFrame, route: list[str], keys=VEHICLE) -> DataFram
     return grouped.select(*keys, "start", length.cast("int").alias("length")).where(F.col("length") > 0)
 
 
-def _greedy_matches(lengths: DataFrame, size: int, keys=VEHICLE) -> DataFrame:
+def _greedy_matches(lengths: DataFrame, size: int, keys: Sequence[str] = VEHICLE) -> DataFrame:
     """``car, step, matches``: non-overlapping occurrences per prefix, taken
     greedily from the start of the path, for routes whose ids repeat.
 
@@ -194,7 +196,7 @@ def route_step_matches(p: DataFrame, route: list[str] | None = None, bucket_seco
     ).select("car", (F.col("_i") + 1).cast("int").alias("step"), "matches")
 
 
-def _step_counts(p: DataFrame, route: list[str], bucket_seconds: int, keys=VEHICLE) -> DataFrame:
+def _step_counts(p: DataFrame, route: list[str], bucket_seconds: int, keys: Sequence[str] = VEHICLE) -> DataFrame:
     """``<keys>, counts``: one array of per-step match counts per path with a match."""
     keys = list(keys)
     size = len(route)
@@ -215,7 +217,7 @@ def _prefix(route: list[str], step: Column) -> Column:
     return F.array_join(F.slice(F.array(*[F.lit(x) for x in route]), F.lit(1), step), ",")
 
 
-def _funnels(p: DataFrame, route: list[str], bucket_seconds: int, keys=VEHICLE) -> DataFrame:
+def _funnels(p: DataFrame, route: list[str], bucket_seconds: int, keys: Sequence[str] = VEHICLE) -> DataFrame:
     """``car, counts`` for every vehicle with a path, zeros where nothing matched.
 
     One array of step counts per matched vehicle (a partial aggregate on
@@ -240,7 +242,7 @@ def _rate(counts: Column, i: Column) -> Column:
 
 
 def route_conversion(
-    p: DataFrame, route: list[str] | None = None, bucket_seconds: int = BUCKET_SECONDS, keys=VEHICLE
+    p: DataFrame, route: list[str] | None = None, bucket_seconds: int = BUCKET_SECONDS, keys: Sequence[str] = VEHICLE
 ) -> DataFrame:
     """``car, step, prefix, matches, rate``: the funnel along ``route`` per vehicle.
 

@@ -11,6 +11,8 @@ does not depend on partitioning or row order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def sample_vehicles(p: DataFrame, start, end, target: int = 100, seed: int = 1)
 
 
 def sampled_tracks(
-    p: DataFrame, start, end, target: int = 100, seed: int = 1, repeat_per_draw: bool = False, skip_plates=()
+    p: DataFrame, start, end, target: int = 100, seed: int = 1, repeat_per_draw: bool = False, skip_plates: Sequence[str] = ()
 ) -> DataFrame:
     """``car, track``: every in-range passage of each drawn vehicle, in time order.
 
