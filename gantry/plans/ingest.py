@@ -15,7 +15,7 @@ from gantry.plans.common import use_utc
 from gantry.schema import PASSAGE_COLUMNS
 from gantry.session import fresh_path
 from gantry.sources import catalog
-from gantry.sources.lines import parse_lines, rejected_lines, valid_passages
+from gantry.sources.lines import parse_lines, read_camera_text, read_text_lines, rejected_lines, valid_passages
 from gantry.sources.tables import read_cameras, read_passage_lines
 
 def _parse_and_quarantine(spark: SparkSession, lines: DataFrame, quarantine: str) -> DataFrame:
@@ -100,8 +100,6 @@ def convert_text(spark: SparkSession, passages_text: str, cameras_text: str, roo
     both with file, line number and reason under ``root/quarantine``. The
     folder must not exist yet.
     """
-    from gantry.sources.lines import read_camera_text, read_text_lines
-
     use_utc(spark)
     parsed = _parse_and_quarantine(spark, read_text_lines(spark, passages_text), f"{root}/quarantine/passages")
     valid_passages(parsed).write.partitionBy("date").parquet(f"{root}/passages.parquet")
