@@ -2,11 +2,12 @@
 
 from gantry.functions.bands import speed_band_counts
 from gantry.functions.ids import pad_id
-from gantry.functions.parse import strict_date, strict_int, strict_timestamp
+from gantry.functions.parse import date_literal, strict_date, strict_int, strict_timestamp, utc_literal
 from gantry.functions.rounding import round_half_up_ratio
 from gantry.functions.sampling import draw_hash
 
 __all__ = [
+    "date_literal",
     "draw_hash",
     "pad_id",
     "round_half_up_ratio",
@@ -14,4 +15,5 @@ __all__ = [
     "strict_date",
     "strict_int",
     "strict_timestamp",
+    "utc_literal",
 ]
