@@ -74,4 +74,6 @@ def to_arrow(kind: DataType) -> pa.DataType:
         "double": pa.float64(),
         "boolean": pa.bool_(),
         "array<bigint>": pa.list_(pa.int64()),
+        "array<double>": pa.list_(pa.float64()),
+        "array<string>": pa.list_(pa.string()),
     }[kind.simpleString()]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantry.llm import exact_dedup, language, mixing, packing, quality_rules
+from gantry.llm import exact_dedup, html_text, language, licenses, mixing, packing, quality_classifier, quality_rules
 from gantry.llm.common import read_table
 
 
@@ -35,3 +35,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Rule measures and verdict of every document."""
     return quality_rules.judge_documents(read_table(spark, root, "documents"))
+
+
+def document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is good and toxic."""
+    return quality_classifier.classify(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read_table(spark, root, "pages"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, root, "documents"))

@@ -55,7 +55,7 @@ def source_targets(
     target = F.least(F.col("cap").cast("double"), F.col("_level") * F.col("weight"))
     shares = levelled.withColumn("target", F.coalesce(target, F.col("cap").cast("double")))
     high = F.sum("target").over(Window.orderBy("turn"))
-    total = F.sum("target").over(everyone)
+    total = F.nullif(F.sum("target").over(everyone), F.lit(0.0))
     return shares.select(
         "source", "source_size", "target", ((high - F.col("target")) / total).alias("low"), (high / total).alias("high")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from gantry.llm.common import map_column, stage
+from gantry.llm.shrinkage import beta_prior, shrunk_rate
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -64,26 +65,13 @@ def measure_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 def host_verdicts(measured: DataFrame, host: str, max_rate: float = 0.7) -> DataFrame:
     """One row per host: ``<host>, n_docs, n_failed, failure_rate, host_rejected``.
 
-    ``measured`` has a boolean ``failed``. The beta prior has the mean of all
-    documents; its strength comes from how much host rates differ beyond
-    chance (method of moments), one document at least. A null host is a host.
+    ``measured`` has a boolean ``failed``. A null host is a host.
     """
     hosts = measured.groupBy(host).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed")
     )
-    n, k = F.sum("n_docs"), F.sum("n_failed")
-    mean = k / n
-    spread = F.sum(F.col("n_failed") * F.col("n_failed") / F.col("n_docs")) / n - mean * mean
-    chance = mean * (1 - mean)
-    # Var(rate) = chance * (share of noise + (1 - share of noise) / (strength + 1)), weighted by documents.
-    noise = F.count(F.lit(1)) / n
-    between = F.greatest((spread - chance * noise) / F.greatest(1 - noise, F.lit(1e-9)), F.lit(1e-9))
-    prior = hosts.agg(mean.alias("mean"), F.greatest(chance / between - 1, F.lit(1.0)).alias("strength")).first()
-    average, strength = prior.mean or 0.0, prior.strength or 1.0
-    rate = (F.col("n_failed") + average * strength) / (F.col("n_docs") + strength)
-    return hosts.select(host, "n_docs", "n_failed", rate.alias("failure_rate")).withColumn(
-        "host_rejected", F.col("failure_rate") > max_rate
-    )
+    rate = shrunk_rate("n_failed", "n_docs", *beta_prior(hosts, "n_failed", "n_docs"))
+    return hosts.select(host, "n_docs", "n_failed", rate.alias("failure_rate"), (rate > max_rate).alias("host_rejected"))
 
 
 def apply_rules(
