@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantry.llm import exact_dedup, html_text, language, licenses, mixing, packing, quality_classifier, quality_rules
+from gantry.llm import (
+    exact_dedup,
+    html_text,
+    language,
+    licenses,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_text,
+    similarity_join,
+)
 from gantry.llm.common import read_table
 
 
@@ -50,3 +61,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """The licenses that every document names or quotes."""
     return licenses.scan_licenses(read_table(spark, root, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates of every document."""
+    return similarity_join.mark_near_duplicates(read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return repeated_text.remove_repeats(read_table(spark, root, "documents"))
