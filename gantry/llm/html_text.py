@@ -42,6 +42,8 @@ INLINE = frozenset(
 )
 # Block elements without content or end tag.
 EMPTY = frozenset("area base col embed hr link meta param source track".split())
+# Elements that lay out a page; the others hold text and mostly go with their parent.
+LAYOUT = frozenset("article aside body div footer form header html main nav section".split())
 # Opening one of these ends an open element of the listed kinds, up to the element that holds them.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -123,24 +125,25 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     return nodes, blocks
 
 
-def signs(node: Node) -> tuple:
+def signs(node: Node) -> list[tuple]:
     """What speaks for or against a node on its own."""
-    length = 0 if not node.chars else 1 if node.chars < 40 else 2 if node.chars < 100 else 3
-    linked = node.chars and min(2, int(3 * node.link_chars / node.chars))
-    return (("tag", node.tag), ("text", length, linked), *(("name", w) for w in set(NAME_WORD.findall(node.names))))
+    found = [("tag", node.tag), *(("name", word) for word in set(NAME_WORD.findall(node.names)))]
+    if node.chars:
+        found.append(("text", node.chars >= 40, min(2, 3 * node.link_chars // node.chars)))
+    return found
 
 
 @dataclass(frozen=True)
 class PageModel:
-    """``odds`` of each sign for main text, and ``step[parent][child]`` probabilities of states."""
+    """``odds`` of each sign for main text, and ``steps[layout][parent][child]`` probabilities of states."""
 
     odds: dict[tuple, float]
-    step: list[list[float]]
+    steps: list[list[list[float]]]
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """The probability of each node to belong to the main text, by sum-product messages."""
-        (s00, s01), (s10, s11) = self.step
         odds = self.odds
+        steps = [self.steps[n.tag in LAYOUT] for n in nodes]
         # Messages from below: likelihood of a node's subtree in either state, scaled to sum to 1.
         up = [(1.0, math.exp(max(-30.0, min(30.0, sum(odds.get(s, 0.0) for s in signs(n)))))) for n in nodes]
         sent = [(1.0, 1.0)] * len(nodes)
@@ -149,6 +152,7 @@ class PageModel:
             total = off + on
             off, on = off / total, on / total
             up[i] = (off, on)
+            (s00, s01), (s10, s11) = steps[i]
             sent[i] = (s00 * off + s01 * on, s10 * off + s11 * on)
             parent = nodes[i].parent
             a, b = up[parent]
@@ -160,6 +164,7 @@ class PageModel:
             above = beliefs[nodes[i].parent]
             # Without what this node itself told its parent.
             a, b = (1 - above) / sent[i][0], above / sent[i][1]
+            (s00, s01), (s10, s11) = steps[i]
             off, on = (a * s00 + b * s10) * up[i][0], (a * s01 + b * s11) * up[i][1]
             beliefs[i] = on / (off + on)
         return beliefs
@@ -181,7 +186,7 @@ def train_page_model(pages: list[str], smoothing: float = 0.3) -> PageModel:
     marked = re.compile(r"<([a-z]+)([^>]*) data-main>")
     apart = {"ad", "ads", "aside", "form", "header", "footer", "notice", "share", "comments"}
     seen: tuple[Counter, Counter] = (Counter(), Counter())
-    steps = [[smoothing, smoothing], [smoothing, smoothing]]
+    steps = [[[smoothing, smoothing], [smoothing, smoothing]] for _ in range(2)]
     totals = [0, 0]
     for page in pages:
         nodes, _ = parse(marked.sub(r'<\1\2 role="data-main">', page))
@@ -191,14 +196,14 @@ def train_page_model(pages: list[str], smoothing: float = 0.3) -> PageModel:
             node.names = node.names.replace("data-main", "")
             own = {node.tag, *NAME_WORD.findall(node.names)}
             states[i] = int((main or states[node.parent]) and not own & apart)
-            steps[states[node.parent]][states[i]] += 1
+            steps[node.tag in LAYOUT][states[node.parent]][states[i]] += 1
             totals[states[i]] += 1
             seen[states[i]].update(signs(node))
     odds = {}
     for sign in seen[0] | seen[1]:
         on, off = ((seen[s][sign] + smoothing) / (totals[s] + 2 * smoothing) for s in (1, 0))
         odds[sign] = math.log(on / off)
-    return PageModel(odds, [[x / sum(row) for x in row] for row in steps])
+    return PageModel(odds, [[[x / sum(row) for x in row] for row in kind] for kind in steps])
 
 
 @lru_cache(maxsize=1)

@@ -38,7 +38,7 @@ FACTOR = 0x5851F42D4C957F2D
 POWERS = np.multiply.accumulate(np.full(SEGMENT + LENGTH + 1, FACTOR, np.uint64))
 INVERSES = np.multiply.accumulate(np.full(SEGMENT + LENGTH + 1, pow(FACTOR, -1, 2**64), np.uint64))
 ROW = pa.schema([("trigger", pa.int64()), ("phrase", pa.int64()), ("doc", pa.int64()), ("variant", pa.int64()),
-                 ("start", pa.int64()), ("windows", pa.int64())])
+                 ("start", pa.int64()), ("windows", pa.int64())])
 
 
 def mixed(codes: np.ndarray) -> np.ndarray:
