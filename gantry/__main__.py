@@ -1,6 +1,7 @@
 """Command line: ``python -m gantry <command> ...``.
 
-  report NAME --data DIR --out DIR     write a standard text report
+  report NAME --data DIR --out DIR     write a standard text report; the job's parameters:
+                                       --route ID,ID,... --day --monitor --start --end --n --target --seed
   load --data DIR --database DB        load the folder's landed lines into DB.passages
   merge --data DIR --database DB       merge the folder's landed lines into DB.passages
   export --data DIR --out DIR          write all passages in one total order
@@ -25,6 +26,11 @@ def main(argv=None) -> None:
     rep.add_argument("name")
     rep.add_argument("--data", required=True)
     rep.add_argument("--out", required=True)
+    for param in ("day", "monitor", "start", "end"):
+        rep.add_argument(f"--{param}")
+    for param in ("n", "target", "seed"):
+        rep.add_argument(f"--{param}", type=int)
+    rep.add_argument("--route", type=lambda ids: ids.split(","), help="checkpoint ids in order, with commas")
     for cmd in ("load", "merge"):
         p = sub.add_parser(cmd)
         p.add_argument("--data", required=True)
@@ -49,7 +55,9 @@ def main(argv=None) -> None:
     if args.command == "report":
         from gantry.plans.reports import write_standard_report
 
-        for folder in write_standard_report(spark, args.name, args.data, args.out):
+        names = ("route", "day", "monitor", "start", "end", "n", "target", "seed")
+        params = {k: getattr(args, k) for k in names if getattr(args, k) is not None}
+        for folder in write_standard_report(spark, args.name, args.data, args.out, **params):
             print(folder)
     elif args.command in ("load", "merge"):
         from gantry.plans import ingest

@@ -130,22 +130,6 @@ def peak_hours(p: DataFrame) -> DataFrame:
     return hourly.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("monitor_id", "day", "hour", "flow")
 
 
-def filed_between(p: DataFrame, start, end, lag_days: int) -> DataFrame:
-    """Keep rows filed (``date``) from the day of ``start`` to ``lag_days`` after
-    the day of ``end``.
-
-    A time-range analysis filters on ``action_time``, which a table partitioned
-    by ``date`` cannot prune on. When rows are known to be filed at most
-    ``lag_days`` after the day they were seen, apply this first: the ``date``
-    bounds prune whole partitions and the result is unchanged. Rows filed later
-    than that would be left out, so use it only with a lag the loading process
-    guarantees.
-    """
-    first = F.to_date(utc_literal(start))
-    last = F.date_add(F.to_date(utc_literal(end)), lag_days)
-    return p.where(F.col("date").between(first, last))
-
-
 def in_open_range(p: DataFrame, start, end) -> DataFrame:
     """Rows with ``start < action_time < end`` (bounds excluded, read as UTC)."""
     return p.where((F.col("action_time") > utc_literal(start)) & (F.col("action_time") < utc_literal(end)))

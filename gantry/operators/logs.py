@@ -68,13 +68,13 @@ def vehicle_log(p: DataFrame, plate: str | None = None) -> DataFrame:
 
 def vehicle_profiles(p: DataFrame) -> DataFrame:
     """``car, passages, first_seen, last_seen, checkpoints, areas, max_speed``: one
-    summary row per plate. Distinct counts are planned as pre-deduplicating
-    two-phase aggregates, so a hot plate is reduced in every task first."""
+    summary row per plate. Checkpoints are counted by a pre-deduplicating two-phase
+    aggregate; areas are few, so their set is small."""
     return p.groupBy("car").agg(
         F.count(F.lit(1)).alias("passages"),
         F.min("action_time").alias("first_seen"),
         F.max("action_time").alias("last_seen"),
         F.count_distinct("monitor_id").alias("checkpoints"),
-        F.count_distinct("area_id").alias("areas"),
+        F.size(F.collect_set("area_id")).cast("long").alias("areas"),
         F.max("speed").alias("max_speed"),
     )

@@ -110,6 +110,9 @@ def checkpoint_travel_times(p: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     )
 
 
+MASK_BITS = 62  # route positions that one 64-bit sum holds
+
+
 def _match_lengths(steps: DataFrame, route: list[str], keys: Sequence[str] = VEHICLE) -> DataFrame:
     """``car, start, length``: at each path position where the route could start,
     how many leading route ids follow consecutively (0 < length <= len(route)).
@@ -117,7 +120,7 @@ def _match_lengths(steps: DataFrame, route: list[str], keys: Sequence[str] = VEH
     Each path element that is a route id votes for the start positions it would
     complete; votes are grouped by (car, start), a key with at most len(route)
     rows, so no group is large. A position votes at most once per offset, so
-    the votes of a start sum to a bit mask whose run of low one-bits is the
+    the votes of a start sum to bit masks whose run of low one-bits is the
     match length.
     """
     size = len(route)
@@ -128,15 +131,16 @@ def _match_lengths(steps: DataFrame, route: list[str], keys: Sequence[str] = VEH
         *keys, "position", F.explode(offsets).alias("j")
     )
     votes = votes.select(*keys, (F.col("position") - F.col("j")).alias("start"), "j")
-    if size <= 62:
-        grouped = votes.groupBy(*keys, "start").agg(F.sum(F.expr("shiftleft(CAST(1 AS BIGINT), j)")).alias("mask"))
-        # mask & ~(mask + 1) keeps exactly the low run of one-bits.
-        length = F.expr("bit_count(mask & ~(mask + 1))")
-    else:
-        grouped = votes.groupBy(*keys, "start").agg(F.collect_set("j").alias("js"))
-        present = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.array_contains(F.col("js"), k))
-        first_gap = F.array_position(present, False)
-        length = F.when(first_gap == 0, F.lit(size)).otherwise(first_gap - 1)
+    parts = range(-(-size // MASK_BITS))
+    votes = votes.select(*keys, "start", F.floor(F.col("j") / MASK_BITS).alias("part"), F.expr(f"shiftleft(1L, j % {MASK_BITS})").alias("bit"))
+    grouped = votes.groupBy(*keys, "start").agg(
+        *[F.coalesce(F.sum(F.when(F.col("part") == i, F.col("bit"))), F.lit(0)).alias(f"mask{i}") for i in parts]
+    )
+    length = F.lit(0)
+    for i in reversed(parts):
+        # mask & ~(mask + 1) keeps exactly the low run of one-bits; a full mask goes on in the next.
+        run = F.expr(f"bit_count(mask{i} & ~(mask{i} + 1))")
+        length = run + F.when(run == MASK_BITS, length).otherwise(0)
     return grouped.select(*keys, "start", length.cast("int").alias("length")).where(F.col("length") > 0)
 
 

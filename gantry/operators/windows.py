@@ -43,8 +43,6 @@ def _window_totals(panes: DataFrame, key: str, width: int, slide: int) -> DataFr
     if width % slide:
         raise ValueError("window width must be a multiple of the slide")
     per = width // slide
-    if per >= BUCKET_ENDS:
-        raise ValueError("window too long for the running-sum buckets")
     zero = F.lit(0).cast("long")
     sums = [F.coalesce(F.col("_sum"), zero).alias("_sum")]
     starts = panes.select(key, (F.col("_pane") + 1).alias("_g"), "_rows", *sums, "_cnt")

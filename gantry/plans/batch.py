@@ -2,7 +2,8 @@
 
 Each function takes ``(spark, root)`` and returns the analysis of the folder's
 tables as a lazy DataFrame. The parameters below are the defaults of the
-standard reports; call the operators in ``gantry.operators`` for other values.
+standard reports; the jobs behind text reports take other values by name, the
+operators in ``gantry.operators`` take all.
 """
 
 from __future__ import annotations
@@ -46,9 +47,9 @@ def busiest_checkpoints(spark: SparkSession, root: str) -> DataFrame:
     return flow.busiest_checkpoints(_p(spark, root), TOP_N)
 
 
-def top_checkpoint_vehicles(spark: SparkSession, root: str) -> DataFrame:
+def top_checkpoint_vehicles(spark: SparkSession, root: str, n: int = TOP_N) -> DataFrame:
     """Plates of every passage at the five busiest checkpoints."""
-    return flow.top_checkpoint_vehicles(_p(spark, root), TOP_N)
+    return flow.top_checkpoint_vehicles(_p(spark, root), n)
 
 
 def top_checkpoint_vehicle_details(spark: SparkSession, root: str) -> DataFrame:
@@ -61,9 +62,11 @@ def speed_ranking(spark: SparkSession, root: str) -> DataFrame:
     return speed.speed_ranking(_p(spark, root))
 
 
-def checkpoint_log(spark: SparkSession, root: str) -> DataFrame:
+def checkpoint_log(
+    spark: SparkSession, root: str, day: str = LOG_DAY, monitor: str = LOG_MONITOR
+) -> DataFrame:
     """Vehicles at the log checkpoint on the log day, earliest first."""
-    return logs.checkpoint_log(_p(spark, root), LOG_DAY, LOG_MONITOR)
+    return logs.checkpoint_log(_p(spark, root), day, monitor)
 
 
 def checkpoint_log_range(spark: SparkSession, root: str) -> DataFrame:
@@ -71,9 +74,11 @@ def checkpoint_log_range(spark: SparkSession, root: str) -> DataFrame:
     return logs.checkpoint_log(_p(spark, root), LOG_DAYS[0], LOG_MONITOR, end_date=LOG_DAYS[1])
 
 
-def top_roads(spark: SparkSession, root: str) -> DataFrame:
+def top_roads(
+    spark: SparkSession, root: str, start: str = ROAD_RANGE[0], end: str = ROAD_RANGE[1], n: int = ROAD_TOP_N
+) -> DataFrame:
     """The three busiest (road, area) pairs in the road range."""
-    return flow.top_roads(_p(spark, root), *ROAD_RANGE, n=ROAD_TOP_N)
+    return flow.top_roads(_p(spark, root), start, end, n=n)
 
 
 def top_roads_per_area(spark: SparkSession, root: str) -> DataFrame:
@@ -181,14 +186,14 @@ def checkpoint_transitions(spark: SparkSession, root: str) -> DataFrame:
     return routes.checkpoint_transitions(_p(spark, root))
 
 
-def route_conversion(spark: SparkSession, root: str) -> DataFrame:
+def route_conversion(spark: SparkSession, root: str, route: list[str] = ROUTE) -> DataFrame:
     """Per-vehicle funnel along the standard route."""
-    return routes.route_conversion(_p(spark, root), ROUTE)
+    return routes.route_conversion(_p(spark, root), route)
 
 
-def route_conversion_lines(spark: SparkSession, root: str) -> DataFrame:
+def route_conversion_lines(spark: SparkSession, root: str, route: list[str] = ROUTE) -> DataFrame:
     """The route funnel as one report line per vehicle."""
-    return routes.route_conversion_lines(_p(spark, root), ROUTE)
+    return routes.route_conversion_lines(_p(spark, root), route)
 
 
 def route_funnel_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -196,9 +201,11 @@ def route_funnel_totals(spark: SparkSession, root: str) -> DataFrame:
     return routes.route_funnel_totals(_p(spark, root), ROUTE)
 
 
-def multi_area_vehicles(spark: SparkSession, root: str) -> DataFrame:
+def multi_area_vehicles(
+    spark: SparkSession, root: str, start: str = CLONE_RANGE[0], end: str = CLONE_RANGE[1]
+) -> DataFrame:
     """Plates in several areas within the cloning range."""
-    return areas.multi_area_vehicles(_p(spark, root), *CLONE_RANGE)
+    return areas.multi_area_vehicles(_p(spark, root), start, end)
 
 
 def area_jump_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -226,9 +233,16 @@ def sample_vehicles(spark: SparkSession, root: str) -> DataFrame:
     return sampling.sample_vehicles(_p(spark, root), *SAMPLE_RANGE, target=SAMPLE_TARGET, seed=SAMPLE_SEED)
 
 
-def sampled_tracks(spark: SparkSession, root: str) -> DataFrame:
+def sampled_tracks(
+    spark: SparkSession,
+    root: str,
+    start: str = SAMPLE_RANGE[0],
+    end: str = SAMPLE_RANGE[1],
+    target: int = SAMPLE_TARGET,
+    seed: int = SAMPLE_SEED,
+) -> DataFrame:
     """Tracks of the sampled vehicles."""
-    return sampling.sampled_tracks(_p(spark, root), *SAMPLE_RANGE, target=SAMPLE_TARGET, seed=SAMPLE_SEED)
+    return sampling.sampled_tracks(_p(spark, root), start, end, target=target, seed=seed)
 
 
 def sampled_tracks_repeated(spark: SparkSession, root: str) -> DataFrame:

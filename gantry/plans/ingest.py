@@ -1,53 +1,76 @@
 """Loading jobs: raw passage files and the registry into catalog tables.
 
 Loads append in one write job (all files or none are published); invalid lines
-go to a quarantine folder with file, line number and reason. A merge adds only
+go to a quarantine folder with file, line number, text and reason. A merge adds only
 rows the table does not already hold, so re-running it changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gantry.plans.common import use_utc
 from gantry.schema import PASSAGE_COLUMNS
-from gantry.session import fresh_path
+from gantry.session import fresh_path, remove_path
 from gantry.sources import catalog
 from gantry.sources.lines import parse_lines, read_camera_text, read_text_lines, rejected_lines, valid_passages
 from gantry.sources.tables import read_cameras, read_passage_lines
 
-def _parse_and_quarantine(spark: SparkSession, lines: DataFrame, quarantine: str) -> DataFrame:
-    """Parse once for both outputs: the parsed lines are staged as a table in a
-    new work-folder location (cutting the lineage), invalid lines are appended
-    to ``quarantine/rejected``, and the staged table is returned."""
+
+@contextmanager
+def _parsed_lines(spark: SparkSession, lines: DataFrame, quarantine: str) -> Iterator[DataFrame]:
+    """Parse once for both outputs: the parsed lines are staged in the work folder
+    (and deleted when the job is done with them), and invalid lines go to
+    ``quarantine/rejected`` with their raw text, unless they are there already."""
     staged = fresh_path(spark, "parsed-lines")
-    parse_lines(lines).write.parquet(staged)
+    parse_lines(lines, keep_line=True).write.parquet(staged)
     parsed = spark.read.parquet(staged)
-    rejected_lines(parsed).write.mode("append").parquet(f"{quarantine}/rejected")
-    return parsed
+    _quarantine(spark, rejected_lines(parsed), f"{quarantine}/rejected")
+    yield parsed
+    remove_path(spark, staged)
+
+
+def _quarantine(spark: SparkSession, rejected: DataFrame, folder: str) -> None:
+    """Append invalid lines to ``folder``; a line it holds from an earlier run is not added again."""
+    try:
+        earlier = spark.read.schema(rejected.schema).parquet(folder)
+    except AnalysisException:  # the first run
+        rejected.write.parquet(folder)
+        return
+    same = [rejected[c].eqNullSafe(earlier[c]) for c in rejected.columns]
+    staged = fresh_path(spark, "rejected")
+    rejected.join(earlier, same, "left_anti").write.parquet(staged)
+    spark.read.schema(rejected.schema).parquet(staged).write.mode("append").parquet(folder)
+    remove_path(spark, staged)
 
 
 def load_lines(spark: SparkSession, lines: DataFrame, database: str, quarantine: str) -> None:
     """Append the valid lines of ``lines`` (``file_name, line_no, line``) to
     ``database.passages``; write the invalid ones to ``quarantine``."""
     catalog.create_tables(spark, database)
-    parsed = _parse_and_quarantine(spark, lines, quarantine)
-    catalog.append_passages(spark, database, valid_passages(parsed))
+    with _parsed_lines(spark, lines, quarantine) as parsed:
+        catalog.append_passages(spark, database, valid_passages(parsed))
+
 
 def merge_lines(spark: SparkSession, lines: DataFrame, database: str, quarantine: str) -> None:
     """Merge the valid lines into ``database.passages``: every distinct valid row
     not equal to an existing row (nulls equal) is appended in one job."""
     catalog.create_tables(spark, database)
-    parsed = _parse_and_quarantine(spark, lines, quarantine)
-    existing = catalog.read_table_passages(spark, database)
-    additions = catalog.new_rows(valid_passages(parsed), existing)
-    # Stage the additions before appending: the append must not read the table
-    # it is writing to.
-    staged = fresh_path(spark, "merge-additions")
-    additions.write.parquet(staged)
-    catalog.append_passages(spark, database, spark.read.parquet(staged))
+    with _parsed_lines(spark, lines, quarantine) as parsed:
+        existing = catalog.read_table_passages(spark, database)
+        additions = catalog.new_rows(valid_passages(parsed), existing)
+        # Stage the additions before appending: the append must not read the table
+        # it is writing to.
+        staged = fresh_path(spark, "merge-additions")
+        additions.write.parquet(staged)
+        catalog.append_passages(spark, database, spark.read.parquet(staged))
+        remove_path(spark, staged)
+
 
 def _fresh_database(spark: SparkSession, name: str) -> tuple[str, str]:
     location = fresh_path(spark, name)
@@ -101,8 +124,8 @@ def convert_text(spark: SparkSession, passages_text: str, cameras_text: str, roo
     folder must not exist yet.
     """
     use_utc(spark)
-    parsed = _parse_and_quarantine(spark, read_text_lines(spark, passages_text), f"{root}/quarantine/passages")
-    valid_passages(parsed).write.partitionBy("date").parquet(f"{root}/passages.parquet")
+    with _parsed_lines(spark, read_text_lines(spark, passages_text), f"{root}/quarantine/passages") as parsed:
+        catalog.by_day(valid_passages(parsed)).write.partitionBy("date").parquet(f"{root}/passages.parquet")
     registry = read_camera_text(spark, cameras_text, on_error="flag")
     staged = fresh_path(spark, "parsed-registry")
     registry.write.parquet(staged)

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gantry.plans import batch
+from gantry.sources.catalog import by_day
 from gantry.sources.reports import write_report
 
 # name: (job, fields of a line, order of the lines)
@@ -37,17 +38,19 @@ REPORTS = {
 COMPANIONS = {"camera_health": ["health_summary"]}
 
 
-def write_standard_report(spark: SparkSession, name: str, root: str, out: str) -> list[str]:
-    """Write the report ``name`` (and its companions); return the folders written."""
+def write_standard_report(spark: SparkSession, name: str, root: str, out: str, **params) -> list[str]:
+    """Write the report ``name`` (and its companions); return the folders written.
+
+    ``params`` replace the job's standard parameters, such as ``route`` or ``day``."""
     written = []
     for report in [name] + COMPANIONS.get(name, []):
         job, fields, order = REPORTS[report]
         folder = os.path.join(out, report)
-        write_report(job(spark, root), folder, fields, order_by=order)
+        write_report(job(spark, root, **(params if report == name else {})), folder, fields, order_by=order)
         written.append(folder)
     return written
 
 
 def write_deduplicated_table(spark: SparkSession, root: str, path: str) -> None:
     """Write the deduplicated passages as a table partitioned by ``date``."""
-    batch.dedupe_passages(spark, root).write.partitionBy("date").parquet(path)
+    by_day(batch.dedupe_passages(spark, root)).write.partitionBy("date").parquet(path)

@@ -72,6 +72,12 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job made with ``fresh_path`` and has finished with."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the work folder for one run of a job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

@@ -8,6 +8,7 @@ merge compares only the days it touches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gantry.schema import PASSAGE_COLUMNS
 from gantry.sources.lines import read_camera_text, read_passage_text
@@ -29,11 +30,17 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.cameras ({CAMERAS_DDL}) USING parquet")
 
 
+def by_day(passages: DataFrame) -> DataFrame:
+    """Rows of a day next to each other before a write by ``date``, large days split,
+    so that the number of files follows the size of the data."""
+    return passages.hint("rebalance", "date")
+
+
 def append_passages(spark: SparkSession, database: str, passages: DataFrame) -> None:
     """Append typed passages in one job; the commit protocol publishes all files
     of the job or none, so a failed run leaves the table unchanged."""
     table = spark.table(f"{database}.passages")
-    passages.select(*table.columns).write.insertInto(f"{database}.passages")
+    by_day(passages.select(*table.columns)).write.insertInto(f"{database}.passages")
 
 
 def append_cameras(spark: SparkSession, database: str, cameras: DataFrame) -> None:
@@ -48,13 +55,13 @@ def read_table_passages(spark: SparkSession, database: str) -> DataFrame:
 def new_rows(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """Distinct incoming passages not equal to any existing row (nulls equal).
 
-    Only existing rows of the days present in the input take part: a semi join
-    on the partition column lets dynamic partition pruning skip other days. The
+    Only partitions between the first and last day of the input are read. The
     anti join compares all eight columns null-safely.
     """
+    first = incoming.agg(F.min("date")).scalar()
+    last = incoming.agg(F.max("date")).scalar()
     incoming = incoming.select(*PASSAGE_COLUMNS).distinct()
-    days = incoming.select("date").distinct()
-    touched = existing.join(days, "date", "left_semi")
+    touched = existing.where((F.col("date") >= first) & (F.col("date") <= last))
     cond = [incoming[c].eqNullSafe(touched[c]) for c in PASSAGE_COLUMNS]
     return incoming.join(touched, cond, "left_anti")
 
@@ -71,13 +78,15 @@ def load_tables(
 
     ``mode="append"`` adds rows; ``"overwrite"`` replaces the table contents
     (passages: only the days present in the files). Lines are parsed with the
-    fixed schemas under ``on_error`` (see ``gantry.sources.lines``).
+    fixed schemas under ``on_error``, ``"fail"`` or ``"drop"`` (see ``gantry.sources.lines``).
     """
+    if on_error not in ("fail", "drop"):
+        raise ValueError(f"on_error must be 'fail' or 'drop', got {on_error!r}")
     create_tables(spark, database)
-    passages = read_passage_text(spark, passages_path, on_error="drop" if on_error == "drop" else "fail")
-    cameras = read_camera_text(spark, cameras_path, on_error="drop" if on_error == "drop" else "fail")
+    passages = read_passage_text(spark, passages_path, on_error=on_error)
+    cameras = read_camera_text(spark, cameras_path, on_error=on_error)
     overwrite = mode == "overwrite"
     table = spark.table(f"{database}.passages")
-    writer = passages.select(*table.columns).write.option("partitionOverwriteMode", "dynamic")
+    writer = by_day(passages.select(*table.columns)).write.option("partitionOverwriteMode", "dynamic")
     writer.insertInto(f"{database}.passages", overwrite=overwrite)
     cameras.select("monitor_id", "camera_id").write.insertInto(f"{database}.cameras", overwrite=overwrite)

@@ -42,11 +42,12 @@ def _empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_lines(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """Typed passage fields and ``reject_reason`` for every non-empty line.
 
     Keeps every other input column (such as ``file_name`` and ``line_no``).
-    The eight typed fields are null on an invalid line.
+    The eight typed fields are null on an invalid line; with ``keep_line`` the
+    raw text of an invalid line stays in ``line_col``.
     """
     other = [c for c in lines.columns if c != line_col]
     stripped = lines.withColumn("_l", strip_line(F.col(line_col))).where(F.col("_l") != "")
@@ -55,8 +56,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     def field(i: int) -> Column:
         return F.get(F.col("_f"), i)
 
+    raw = [F.col(line_col).alias("_raw")] if keep_line else []
     typed = parts.select(
         *other,
+        *raw,
         F.size("_f").alias("_n"),
         strict_date(field(0)).alias("_date"),
         field(0).alias("_date_txt"),
@@ -81,6 +84,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ok = F.col("reject_reason").isNull()
     return typed.select(
         *other,
+        *[F.when(~ok, F.col("_raw")).alias(line_col) for _ in raw],
         F.when(ok, F.col("_date")).alias("date"),
         F.when(ok, F.col("_m")).alias("monitor_id"),
         F.when(ok, F.col("_c")).alias("camera_id"),

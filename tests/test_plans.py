@@ -40,21 +40,31 @@ def test_top_checkpoints_are_broadcast(spark, data_dir):
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
-def test_filed_days_prune_partitions_without_changing_results(spark, data_dir, tmp_dir):
+def test_merge_reads_only_the_days_of_its_input(spark, data_dir, tmp_dir):
     from pyspark.sql import functions as F
 
-    from gantry.operators import flow
+    from gantry.sources.catalog import new_rows
 
-    src = spark.read.parquet(os.path.join(data_dir, "sf0.01", "passages.parquet"))
+    src = spark.read.parquet(os.path.join(data_dir, "sf0.001", "passages.parquet"))
     src.write.partitionBy("date").parquet(os.path.join(tmp_dir, "p"))
-    p = spark.read.parquet(os.path.join(tmp_dir, "p")).select(*src.columns)
-    start, end = "2024-03-05 00:00:00", "2024-03-10 00:00:00"
-    whole = flow.top_roads(p, start, end, n=10)
-    pruned = flow.top_roads(flow.filed_between(p, start, end, lag_days=1), start, end, n=10)
-    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, pruned.collect()))
-    text = plan(pruned)
-    assert "PartitionFilters: [isnotnull(date" in text and "date#" in text
-    assert p.where(F.col("date") < "2024-03-05").count() > 0
+    existing = spark.read.parquet(os.path.join(tmp_dir, "p")).select(*src.columns)
+    one_day = src.where(F.col("date") == "2024-03-10")
+    added = new_rows(one_day.unionByName(one_day.limit(1).withColumn("speed", F.lit(-7))), existing)
+    assert added.count() == 1
+    text = plan(added)
+    assert "PartitionFilters: [isnotnull(date" in text and "(date" in text.split("PartitionFilters:")[1]
+
+
+def test_deduplicated_table_has_few_files(spark, data_dir, tmp_dir):
+    from pathlib import Path
+
+    from gantry.plans.reports import write_deduplicated_table
+
+    root, out = os.path.join(data_dir, "sf0.001"), os.path.join(tmp_dir, "table")
+    write_deduplicated_table(spark, root, out)
+    days = list(Path(out).glob("date=*"))
+    assert len(days) <= len(list(Path(out).rglob("*.parquet"))) <= 2 * len(days)
+    assert spark.read.parquet(out).count() == batch.dedupe_passages(spark, root).count()
 
 
 @pytest.mark.parametrize("name", ["route_conversion", "checkpoint_transitions", "area_jump_alerts", "vehicle_log", "checkpoint_log"])

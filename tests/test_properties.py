@@ -254,3 +254,24 @@ def test_trailing_by_arrival_equals_a_python_replay(spark, data_dir):
         for (m, e), (s, c) in sums.items()
     }
     assert got == want
+
+
+def test_windows_longer_than_a_day(spark):
+    from gantry.operators import windows
+
+    rows = [("1", dt.datetime(2024, 3, 4, 0, 0, 7), 10), ("1", dt.datetime(2024, 3, 5, 0, 30), 30)]
+    p = spark.createDataFrame(rows, "monitor_id string, action_time timestamp, speed int")
+    totals = windows._window_totals(windows._panes(p, "action_time", "monitor_id", 5), "monitor_id", 90_000, 5)
+    got = {r._rows: r.n for r in totals.groupBy("_rows").agg(F.count("*").alias("n")).collect()}
+    apart = (86_400 + 1_800 - 5) // 5  # panes between the two passages
+    assert got == {1: 2 * apart, 2: 18_000 - apart}
+
+
+@pytest.mark.parametrize("size", [3, 62, 63, 130])
+def test_routes_of_any_length_match_alike(spark, size):
+    from gantry.operators import routes
+
+    route = [f"{i:04d}" for i in range(size)]
+    steps = [("A", i + 1, m) for i, m in enumerate(route)] + [("B", i + 1, m) for i, m in enumerate(route[:-1])]
+    lengths = routes._match_lengths(spark.createDataFrame(steps, "car string, position long, monitor_id string"), route)
+    assert {(r.car, r.length) for r in lengths.where("start = 1").collect()} == {("A", size), ("B", size - 1)}

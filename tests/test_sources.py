@@ -151,10 +151,14 @@ def test_load_and_merge_are_atomic_appends_and_idempotent(spark, tmp_dir):
     ingest.load_lines(spark, lines, db, os.path.join(loc, "q1"))
     assert catalog.read_table_passages(spark, db).count() == 4
     rejected = spark.read.parquet(os.path.join(loc, "q1", "rejected"))
-    assert rejected.count() == 9 and set(rejected.columns) >= {"file_name", "line_no", "reject_reason"}
+    assert rejected.count() == 9 and set(rejected.columns) == {"file_name", "line_no", "line", "reject_reason"}
+    raw = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    assert all(r.line == raw[r.file_name, r.line_no] for r in rejected.collect())
     before = catalog.read_table_passages(spark, db).count()
     ingest.merge_lines(spark, lines, db, os.path.join(loc, "q2"))
+    ingest.merge_lines(spark, lines, db, os.path.join(loc, "q2"))
     assert catalog.read_table_passages(spark, db).count() == before
+    assert spark.read.parquet(os.path.join(loc, "q2", "rejected")).count() == 9
     extra = spark.createDataFrame([("c.txt", 1, GOOD.replace("京B94482", "京B94483"))], LINE_SCHEMA)
     ingest.merge_lines(spark, extra.unionByName(extra), db, os.path.join(loc, "q3"))
     ingest.merge_lines(spark, extra, db, os.path.join(loc, "q4"))
@@ -243,3 +247,25 @@ def test_line_numbers_survive_split_files(spark, tmp_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(rows) == 9000
     assert all(r.line == f"{r.file_name[-5]}-{r.line_no}" for r in rows)
+
+
+def test_a_speed_with_a_line_break_is_bad(spark):
+    # Made up for the test: a deliberately broken speed field.
+    broken = GOOD.split("\x01")
+    broken[5] = "64\n"
+    lines = spark.createDataFrame([("a.txt", 1, "\x01".join(broken))], LINE_SCHEMA)
+    assert [r.reject_reason for r in parse_passage_lines(lines).collect()] == ["bad_speed"]
+
+
+def test_unknown_error_policy_is_refused(spark):
+    with pytest.raises(ValueError):
+        catalog.load_tables(spark, "none", "a", "b", on_error="flag")
+
+
+def test_report_takes_a_route(spark, data_dir, tmp_dir):
+    from gantry.plans import batch, reports
+
+    root, route = os.path.join(data_dir, "sf0.001"), ["0002", "0001"]
+    folder = reports.write_standard_report(spark, "route_conversion", root, tmp_dir, route=route)[0]
+    expected = batch.route_conversion_lines(spark, root, route=route).count()
+    assert spark.read.text(folder).count() == expected > 0
