@@ -127,7 +127,9 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
 
 def signs(node: Node) -> list[tuple]:
     """What speaks for or against a node on its own."""
-    found = [("tag", node.tag), *(("name", word) for word in set(NAME_WORD.findall(node.names)))]
+    found = [("name", word) for word in set(NAME_WORD.findall(node.names))]
+    if node.tag in LAYOUT and node.tag != "div":  # a div is anything
+        found.append(("tag", node.tag))
     if node.chars:
         found.append(("text", node.chars >= 40, min(2, 3 * node.link_chars // node.chars)))
     return found
