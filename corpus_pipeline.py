@@ -3,14 +3,15 @@
 Each stage takes what the one before it kept: quality rules, exact
 deduplication, one document of each group of near duplicates, a mix of sources
 by weight, and packing into sequences. Between stages the documents are written
-to the shared work folder, so a failed run costs one stage at most.
+to the shared work folder, so a failed run costs one stage at most. Each stage
+reads its documents straight from files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantry.llm.common import read_table, stage
+from gantry.llm.common import file_row, read_table, stage
 from gantry.llm.exact_dedup import drop_duplicates
 from gantry.llm.mixing import mixed_documents
 from gantry.llm.packing import pack_documents
@@ -25,17 +26,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each set of equal documents."""
-    return drop_duplicates(docs)
+    return drop_duplicates(docs, file_row())
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each group of documents that share most five-word sequences."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, file_row())
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the weights of their sources ask for."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, file_row())
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

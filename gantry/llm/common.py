@@ -6,7 +6,8 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from gantry.session import fresh_path
@@ -32,6 +33,23 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def file_row() -> Column:
+    """Where a row stands in its file: the same each time a table is read straight from files."""
+    return F.concat_ws("#", "_metadata.file_path", "_metadata.row_index")
+
+
+def numbered(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """Each row as one column ``doc``, with a ``row`` that tells it from all others.
+
+    ``row`` must not change when the table is read again, as ``file_row()`` does
+    not. Without it the rows are numbered and written out once.
+    """
+    doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    if row is not None:
+        return docs.select(doc, row.alias("row"))
+    return stage(docs.select(doc, F.monotonically_increasing_id().alias("row")), "numbered")
+
+
 def map_column(
     df: DataFrame,
     column: str,

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantry.llm.common import stage
+from gantry.llm.common import numbered, stage
 from gantry.session import fresh_path
 
 # State lives in RocksDB; a task closes its part when it has written it to the checkpoint.
@@ -133,9 +133,9 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
-def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, all columns as they came."""
-    tagged = stage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "tagged")
+def drop_duplicates(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """The documents that stay, all columns as they came; ``row`` as in ``common.numbered``."""
+    tagged = numbered(docs, row)
     rows = tagged.select("row", "doc.doc_id", "doc.text")
     dropped = find_duplicates(rows, F.col("row")).where(~F.col("kept")).select("row")
     return tagged.join(dropped, "row", "left_anti").select("doc.*")

@@ -10,11 +10,11 @@ block, and starts again at the first when the source is used up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gantry.llm.common import WORD_PATTERN, stage
+from gantry.llm.common import WORD_PATTERN, numbered, stage
 from gantry.operators.ordering import dense_positions
 
 GOLDEN = 0.6180339887498949  # fractional part of the golden ratio
@@ -155,10 +155,12 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     return mix(stage(rows, "sizes")).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents as often as the mix takes them, to the nearest whole number, all columns as they came."""
-    tagged = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
-    tagged = stage(tagged, "tagged")
+def mixed_documents(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """The documents as often as the mix takes them, to the nearest whole number.
+
+    All columns stay as they came; ``row`` as in ``common.numbered``.
+    """
+    tagged = numbered(docs, row)
     rows = tagged.select("row", "doc.doc_id", "doc.source", word_count("doc.text").alias("size"))
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     copies = mix(stage(rows, "sizes")).where("size > 0").select("row", times.alias("times")).where("times > 0")

@@ -70,6 +70,7 @@ def host_verdicts(measured: DataFrame, host: str, max_rate: float = 0.7) -> Data
     hosts = measured.groupBy(host).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed")
     )
+    hosts = stage(hosts, "hosts")
     rate = shrunk_rate("n_failed", "n_docs", *beta_prior(hosts, "n_failed", "n_docs"))
     return hosts.select(host, "n_docs", "n_failed", rate.alias("failure_rate"), (rate > max_rate).alias("host_rejected"))
 
@@ -110,7 +111,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 
 def reject_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass the rules, all columns as they came."""
-    rows = docs.select(F.struct("*").alias("doc"), "source", "text")
-    judged = apply_rules(stage(measure_documents(rows), "measures"))
+    """The documents that pass the rules, all columns as they came.
+
+    They are measured twice, for the hosts' rates and to be judged, rather than stored in between.
+    """
+    judged = apply_rules(measure_documents(docs.select(F.struct("*").alias("doc"), "source", "text")))
     return judged.where("kept").select("doc.*")

@@ -25,11 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from gantry.llm.common import map_column, stage
+from gantry.llm.common import map_column, numbered, stage
 from gantry.llm.components import connected_components
 
 WORDS = 5
@@ -225,9 +225,12 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     return near_duplicates(docs.withColumn("row", F.xxhash64("doc_id", "text"))).drop("row")
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id; all columns as they came."""
-    tagged = stage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "tagged")
+def drop_near_duplicates(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    All columns stay as they came; ``row`` as in ``common.numbered``.
+    """
+    tagged = numbered(docs, row)
     found = near_duplicates(tagged.select("row", "doc.doc_id", "doc.text")).where("n_shingles > 0")
     first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     dropped = found.join(first, "component_id").where("row <> first.row").select("row")
