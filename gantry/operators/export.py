@@ -23,7 +23,8 @@ def sorted_export(p: DataFrame) -> DataFrame:
     Buckets are whole seconds of ``action_time``; rows without a time are
     bucketed by checkpoint and camera (the next sort keys), so no bucket holds
     more than one second of traffic or one camera's untimed rows. Bucket
-    offsets are summed within each hour, and hour offsets across hours.
+    offsets are summed within each hour (or checkpoint, without a time), and
+    their totals across hours.
     """
     no_time = F.col("action_time").isNull()
     buckets = [
@@ -32,7 +33,8 @@ def sorted_export(p: DataFrame) -> DataFrame:
         (F.when(no_time, F.coalesce(F.col("camera_id"), F.lit(""))).otherwise(F.lit("")), True),
     ]
     # Hours above the seconds, so no single task sums the offsets of every second.
-    coarse = [(F.coalesce(F.floor(F.unix_seconds("action_time") / F.lit(3600)), F.lit(_NO_TIME)).cast("long"), True)]
+    hour = F.floor(F.unix_seconds("action_time") / F.lit(3600))
+    coarse = [(F.coalesce(hour, F.lit(_NO_TIME)).cast("long"), True), buckets[1]]
     numbered = dense_positions(
         p.select(*PASSAGE_COLUMNS),
         order=[F.col(c).asc_nulls_first() for c in EXPORT_ORDER],

@@ -109,6 +109,7 @@ def camera_flow(p: DataFrame) -> DataFrame:
         agg,
         order=[F.col("flow").desc(), F.col("monitor_id").asc(), F.col("camera_id").asc()],
         buckets=[(F.col("flow"), False), (F.col("monitor_id"), True)],
+        coarse=[(F.col("flow"), False)],
         name="rank",
     )
     return ranked.select("monitor_id", "camera_id", "flow", "avg_speed", "rank")
@@ -130,6 +131,25 @@ def peak_hours(p: DataFrame) -> DataFrame:
     return hourly.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("monitor_id", "day", "hour", "flow")
 
 
+def flow_forecast(p: DataFrame, day) -> DataFrame:
+    """``monitor_id, hour, flow``: the passages expected at each checkpoint in each UTC hour of ``day``.
+
+    The forecast is the checkpoint's mean flow in that hour over all earlier days
+    with traffic anywhere; nothing from ``day`` on is read. Checkpoints without
+    earlier traffic have no forecast.
+    """
+    midnight = utc_literal(day)
+    earlier = p.where(F.col("action_time") < midnight)
+    days = earlier.agg(F.count_distinct(F.to_date("action_time"))).scalar()
+    hour = F.hour("action_time")
+    hourly = earlier.groupBy("monitor_id").agg(F.array(*[F.count_if(hour == h) for h in range(24)]).alias("_flows"))
+    return hourly.select("monitor_id", F.posexplode("_flows").alias("_hour", "_flow")).select(
+        "monitor_id",
+        (midnight + F.make_dt_interval(hours=F.col("_hour"))).alias("hour"),
+        (F.col("_flow") / days).alias("flow"),
+    )
+
+
 def in_open_range(p: DataFrame, start, end) -> DataFrame:
     """Rows with ``start < action_time < end`` (bounds excluded, read as UTC)."""
     return p.where((F.col("action_time") > utc_literal(start)) & (F.col("action_time") < utc_literal(end)))

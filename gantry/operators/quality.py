@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,18 @@ def dedupe_passages(p: DataFrame) -> DataFrame:
     return p.select(*PASSAGE_COLUMNS).distinct()
 
 
+def clean_passages(p: DataFrame) -> DataFrame:
+    """Passages with repaired plates and ids, filed under the UTC day of the sighting, each once.
+
+    Plates lose blanks at both ends and a-z become capitals; ids are padded as
+    in ``normalize_ids``. Rows without a time keep their filed day. Cleaning
+    twice equals cleaning once.
+    """
+    plate = F.translate(F.trim("car"), ascii_lowercase, ascii_uppercase)
+    filed = F.coalesce(F.to_date("action_time"), "date")
+    return dedupe_passages(normalize_ids(p.withColumn("car", plate).withColumn("date", filed)))
+
+
 def passage_quality_by_day(p: DataFrame) -> DataFrame:
     """Daily quality counts per filed ``date``:
     ``rows, repeated_rows, unreadable_plates, null_time, null_speed,

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantry.operators import areas, export, flow, health, logs, quality, routes, sampling, speed, windows
+from gantry.operators import areas, export, flow, health, logs, quality, routes, sampling, speed, trips, windows
 from gantry.plans.common import use_utc
 from gantry.sources import feed as feed_codec
 from gantry.sources.lines import parse_passage_lines as _parse
-from gantry.sources.tables import read_cameras, read_passage_feed, read_passage_lines, read_passages
+from gantry.sources.tables import read_cameras, read_checkpoints, read_passage_feed, read_passage_lines, read_passages
 
 # Standard report parameters.
 TOP_N = 5                                   # busiest checkpoints
@@ -29,6 +29,7 @@ SAMPLE_RANGE = ("2024-03-11 00:00:00", "2024-03-12 00:00:00")     # exclusive
 SAMPLE_TARGET = 100
 SAMPLE_SEED = 1
 VOLUME_RANGE = ("2024-03-04 00:00:00", "2024-03-18 00:00:00")     # exclusive
+FORECAST_DAY = "2024-03-17"
 ROUTE = ["0001", "0002", "0003", "0004", "0005"]
 
 
@@ -327,3 +328,23 @@ def checkpoint_speed_quartiles(spark: SparkSession, root: str) -> DataFrame:
 def camera_outages(spark: SparkSession, root: str) -> DataFrame:
     """Silent stretches longer than an hour per camera."""
     return health.camera_outages(_p(spark, root))
+
+
+def vehicle_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Each vehicle's trips with origin and destination."""
+    return trips.vehicle_trips(_p(spark, root))
+
+
+def impossible_travel_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Sightings of one plate too far apart for the time between them."""
+    return trips.impossible_travel_alerts(_p(spark, root), read_checkpoints(spark, root))
+
+
+def companion_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of vehicles travelling together on a day."""
+    return trips.companion_vehicles(_p(spark, root))
+
+
+def flow_forecast(spark: SparkSession, root: str, day: str = FORECAST_DAY) -> DataFrame:
+    """Expected flow of every checkpoint in each hour of a day."""
+    return flow.flow_forecast(_p(spark, root), day)

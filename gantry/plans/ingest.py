@@ -14,12 +14,14 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from gantry.operators import quality
 from gantry.plans.common import use_utc
 from gantry.schema import PASSAGE_COLUMNS
 from gantry.session import fresh_path, remove_path
 from gantry.sources import catalog
+from gantry.sources.feed import feed_passages
 from gantry.sources.lines import parse_lines, read_camera_text, read_text_lines, rejected_lines, valid_passages
-from gantry.sources.tables import read_cameras, read_passage_lines
+from gantry.sources.tables import read_cameras, read_passage_feed, read_passage_lines, read_passages
 
 
 @contextmanager
@@ -64,12 +66,30 @@ def merge_lines(spark: SparkSession, lines: DataFrame, database: str, quarantine
     with _parsed_lines(spark, lines, quarantine) as parsed:
         existing = catalog.read_table_passages(spark, database)
         additions = catalog.new_rows(valid_passages(parsed), existing)
-        # Stage the additions before appending: the append must not read the table
-        # it is writing to.
-        staged = fresh_path(spark, "merge-additions")
-        additions.write.parquet(staged)
-        catalog.append_passages(spark, database, spark.read.parquet(staged))
-        remove_path(spark, staged)
+        _append_additions(spark, additions, database)
+
+
+def _append_additions(spark: SparkSession, additions: DataFrame, database: str) -> None:
+    """Append rows found by comparison with the table; they are staged first, as an
+    append must not read the table it is writing to."""
+    staged = fresh_path(spark, "merge-additions")
+    additions.write.parquet(staged)
+    catalog.append_passages(spark, database, spark.read.parquet(staged))
+    remove_path(spark, staged)
+
+
+def archive_feed(spark: SparkSession, feed: DataFrame, database: str, quarantine: str) -> None:
+    """Add the passages of feed records to ``database.passages``, each distinct one once.
+
+    Invalid records go to ``quarantine/rejected`` with partition, offset, value
+    and reason. A second run over the same records adds nothing to either.
+    """
+    catalog.create_tables(spark, database)
+    read = feed_passages(feed)
+    rejected = read.where("reject_reason IS NOT NULL").select("partition", "offset", "value", "reject_reason")
+    _quarantine(spark, rejected, f"{quarantine}/rejected")
+    existing = catalog.read_table_passages(spark, database)
+    _append_additions(spark, catalog.new_rows(read.where("reject_reason IS NULL"), existing), database)
 
 
 def _fresh_database(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -78,6 +98,7 @@ def _fresh_database(spark: SparkSession, name: str) -> tuple[str, str]:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/warehouse'")
     return database, location
 
+
 def load_passage_files(spark: SparkSession, root: str) -> DataFrame:
     """The landed lines loaded into a new passages table (valid lines only)."""
     use_utc(spark)
@@ -85,6 +106,7 @@ def load_passage_files(spark: SparkSession, root: str) -> DataFrame:
     load_lines(spark, read_passage_lines(spark, root), database, f"{location}/quarantine")
     return catalog.read_table_passages(spark, database)
 
+
 def load_camera_registry(spark: SparkSession, root: str) -> DataFrame:
     """The registry loaded into a new catalog table as delivered."""
     use_utc(spark)
@@ -93,27 +115,19 @@ def load_camera_registry(spark: SparkSession, root: str) -> DataFrame:
     catalog.append_cameras(spark, database, read_cameras(spark, root))
     return spark.table(f"{database}.cameras")
 
+
 def merge_into_table(spark: SparkSession, lines: DataFrame, database: str, location: str) -> DataFrame:
     """Merge ``lines`` into ``database.passages`` and return the table."""
     merge_lines(spark, lines, database, f"{location}/quarantine-{uuid.uuid4().hex[:8]}")
     return catalog.read_table_passages(spark, database).select(*PASSAGE_COLUMNS)
 
+
 def new_database(spark: SparkSession, name: str) -> tuple[str, str]:
     """A new, empty database under the work folder: ``(database, location)``."""
     database, location = _fresh_database(spark, name)
     catalog.create_tables(spark, database)
     return database, location
 
-__all__ = [
-    "load_camera_registry",
-    "load_lines",
-    "load_passage_files",
-    "merge_into_table",
-    "merge_lines",
-    "new_database",
-]
-
-
 
 def convert_text(spark: SparkSession, passages_text: str, cameras_text: str, root: str) -> None:
     """Turn raw ``\\x01`` text into a data folder every job reads.
@@ -132,3 +146,19 @@ def convert_text(spark: SparkSession, passages_text: str, cameras_text: str, roo
     registry = spark.read.parquet(staged)
     registry.where("reject_reason IS NOT NULL").write.parquet(f"{root}/quarantine/cameras")
     registry.where("reject_reason IS NULL").select("monitor_id", "camera_id").write.parquet(f"{root}/cameras.parquet")
+
+
+def archive_passage_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The stored feed archived into a new passages table."""
+    use_utc(spark)
+    database, location = new_database(spark, "feed_archive")
+    archive_feed(spark, read_passage_feed(spark, root), database, f"{location}/quarantine")
+    return catalog.read_table_passages(spark, database)
+
+
+def clean_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The curated passages, written to a new table partitioned by day."""
+    use_utc(spark)
+    database, _ = new_database(spark, "clean_passages")
+    catalog.append_passages(spark, database, quality.clean_passages(read_passages(spark, root)))
+    return catalog.read_table_passages(spark, database)

@@ -1,7 +1,7 @@
 """DuckDB statements of what the standard jobs return.
 
 ``sql/<job>.sql`` reads views named after the tables (``passages``,
-``cameras``, ``passage_lines``, ``passage_feed``) and returns the rows of the
+``cameras``, ``checkpoints``, ``passage_lines``, ``passage_feed``) and returns the rows of the
 job of the same name in ``gantry.plans`` with its standard parameters. The test
 suite runs both and compares them. Jobs whose result is an estimate or depends
 on arrival order have no statement.

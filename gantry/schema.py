@@ -40,6 +40,14 @@ CAMERA_SCHEMA = T.StructType(
     ]
 )
 
+CHECKPOINT_SCHEMA = T.StructType(
+    [
+        T.StructField("monitor_id", T.StringType()),
+        T.StructField("easting", T.LongType()),
+        T.StructField("northing", T.LongType()),
+    ]
+)
+
 # Raw batch text as landed: one row per line of a file.
 LINE_SCHEMA = T.StructType(
     [

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gantry.functions.parse import strict_int, strict_timestamp
+from gantry.functions.parse import strict_date, strict_int, strict_timestamp
+from gantry.operators.quality import normalize_ids
 from gantry.schema import FIELD_SEP, PASSAGE_COLUMNS
 
 DECODED_COLUMNS = [
@@ -57,6 +58,47 @@ def decode_feed(feed: DataFrame, value_col: str = "value", time_col: str = "time
     )
 
 
+def feed_passages(feed: DataFrame) -> DataFrame:
+    """Strict reading of feed records as passages: ``partition, offset, value, reject_reason``
+    and the eight passage columns.
+
+    Both layouts are taken. With two clock times, the second is the moment of the
+    sighting. Ids are padded; ``reject_reason`` is the first failing check
+    (``field_count``, ``bad_date``, ``empty_id``, ``bad_time``, ``bad_speed``) or null.
+    """
+    f = value_fields(F.col("value"))
+    filed, sighted, speed = F.get(f, 0), F.get(f, 4), F.get(f, 5)
+    day = F.when(F.length(filed) == 10, strict_date(filed)).otherwise(F.to_date(strict_timestamp(filed)))
+    first = strict_timestamp(F.substring(sighted, 1, 19))
+    second = strict_timestamp(F.concat(F.substring(sighted, 1, 10), F.substring(sighted, 20, 1 << 20)))
+    time = F.when(F.length(sighted) == 19, first).when(first.isNotNull(), second)
+    read = feed.select(
+        "partition",
+        "offset",
+        "value",
+        F.size(f).alias("_fields"),
+        (sighted != "").alias("_timed"),
+        (speed != "").alias("_paced"),
+        day.alias("date"),
+        F.get(f, 1).alias("monitor_id"),
+        F.get(f, 2).alias("camera_id"),
+        F.get(f, 3).alias("car"),
+        time.alias("action_time"),
+        strict_int(speed).alias("speed"),
+        F.nullif(F.get(f, 6), F.lit("")).alias("road_id"),
+        F.nullif(F.get(f, 7), F.lit("")).alias("area_id"),
+    )
+    empty = (F.col("monitor_id") == "") | (F.col("camera_id") == "") | (F.col("car") == "")
+    reason = (
+        F.when(F.coalesce(F.col("_fields") != 8, F.lit(True)) | F.col("value").isNull(), "field_count")
+        .when(F.col("date").isNull(), "bad_date")
+        .when(empty, "empty_id")
+        .when(F.col("_timed") & F.col("action_time").isNull(), "bad_time")
+        .when(F.col("_paced") & F.col("speed").isNull(), "bad_speed")
+    )
+    return normalize_ids(read.select("partition", "offset", "value", reason.alias("reject_reason"), *PASSAGE_COLUMNS))
+
+
 def encode_passages(passages: DataFrame) -> DataFrame:
     """Keyless messages ``key, value`` whose value is the passage as one line.
 

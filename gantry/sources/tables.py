@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantry.schema import CAMERA_SCHEMA, FEED_SCHEMA, LINE_SCHEMA, PASSAGE_SCHEMA
+from gantry.schema import CAMERA_SCHEMA, CHECKPOINT_SCHEMA, FEED_SCHEMA, LINE_SCHEMA, PASSAGE_SCHEMA
 
 
 def table_path(root: str, name: str) -> str:
@@ -42,3 +42,8 @@ def read_passage_lines(spark: SparkSession, root: str) -> DataFrame:
 def read_passage_feed(spark: SparkSession, root: str) -> DataFrame:
     """Live-topic records as a broker delivers them (``key, value, topic, partition, offset, timestamp``)."""
     return _read(spark, root, "passage_feed", FEED_SCHEMA)
+
+
+def read_checkpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Where checkpoints stand: ``monitor_id, easting, northing`` in metres."""
+    return _read(spark, root, "checkpoints", CHECKPOINT_SCHEMA)

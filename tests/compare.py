@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("passages", "cameras", "passage_lines", "passage_feed")
+TABLES = ("passages", "cameras", "passage_lines", "passage_feed", "checkpoints")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
