@@ -7,8 +7,10 @@
   export --data DIR --out DIR          write all passages in one total order
   convert --passages-text DIR --cameras-text DIR --out DIR
                                        turn raw text into a data folder for the other commands
-  live NAME --feed PATH --checkpoint DIR [--sink console|parquet --out DIR]
-                                       run a live signal every 5 s until stopped
+  live NAME --feed PATH --checkpoint DIR [--sink console|parquet --out DIR] [--rows N]
+                                       run a live signal every 5 s until stopped; for a broker topic
+                                       instead of landed files: --source kafka
+                                       --option kafka.bootstrap.servers=HOST:PORT --option subscribe=TOPIC
 """
 
 from __future__ import annotations
@@ -19,7 +21,19 @@ import os
 from gantry.session import build_session, work_dir
 
 
-def main(argv=None) -> None:
+def start_live(spark, args):
+    """Start the signal that the ``live`` command asks for; returns the running query."""
+    from gantry.plans.live import start_signal
+    from gantry.streaming.source import read_passage_stream
+
+    options = dict(option.split("=", 1) for option in args.option)
+    stream = read_passage_stream(spark, args.feed, args.source, **options)
+    return start_signal(
+        spark, args.name, stream, args.checkpoint, format=args.sink, path=args.out, num_rows=args.rows
+    )
+
+
+def arguments(argv=None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="gantry")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report")
@@ -44,13 +58,22 @@ def main(argv=None) -> None:
     conv.add_argument("--out", required=True)
     live = sub.add_parser("live")
     live.add_argument("name")
-    live.add_argument("--feed", required=True, help="landed feed files (parquet)")
+    live.add_argument("--feed", help="landed feed files")
+    live.add_argument("--source", default="parquet", help="format of the source: parquet, another file format, or kafka")
+    live.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="an option of the source")
+    live.add_argument("--rows", type=int, help="rows shown of each batch on the console")
     live.add_argument("--checkpoint", required=True)
     live.add_argument("--sink", default="console")
     live.add_argument("--out")
     parser.add_argument("--cluster", action="store_true", help="use the large-cluster settings")
     args = parser.parse_args(argv)
+    if args.command == "live" and args.source != "kafka" and not args.feed:
+        parser.error("live needs --feed, or --source kafka")
+    return args
 
+
+def main(argv=None) -> None:
+    args = arguments(argv)
     spark = build_session(cluster=args.cluster)
     if args.command == "report":
         from gantry.plans.reports import write_standard_report
@@ -77,12 +100,7 @@ def main(argv=None) -> None:
 
         convert_text(spark, args.passages_text, args.cameras_text, args.out)
     elif args.command == "live":
-        from gantry.plans.live import start_signal
-        from gantry.streaming.source import read_passage_stream
-
-        stream = read_passage_stream(spark, args.feed)
-        query = start_signal(spark, args.name, stream, args.checkpoint, format=args.sink, path=args.out)
-        query.awaitTermination()
+        start_live(spark, args).awaitTermination()
 
 
 if __name__ == "__main__":

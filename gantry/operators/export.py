@@ -45,9 +45,9 @@ def sorted_export(p: DataFrame) -> DataFrame:
 
 
 def write_sorted_export(p: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
-    """Write ``sorted_export`` as range-partitioned part files: reading them in
-    file-name order gives the total order."""
-    sorted_export(p).orderBy("position").write.mode(mode).format(fmt).save(path)
+    """Write all passages in ``EXPORT_ORDER`` as range-partitioned part files: reading
+    them in file-name order gives the total order of ``sorted_export``."""
+    write_in_order(p.select(*PASSAGE_COLUMNS), EXPORT_ORDER, path, fmt, mode)
 
 
 def write_in_order(df: DataFrame, columns: list, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:

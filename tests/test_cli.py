@@ -2,7 +2,9 @@
 
 import os
 
-from gantry.__main__ import main
+import pytest
+
+from gantry.__main__ import arguments, main, start_live
 from tests.compare import read_report
 
 
@@ -34,3 +36,21 @@ def test_convert_text_then_report(spark, tmp_dir):
     assert spark.read.parquet(os.path.join(root, "quarantine", "cameras")).count() == 1
     main(["report", "camera_health", "--data", root, "--out", os.path.join(tmp_dir, "out")])
     assert read_report(spark, os.path.join(tmp_dir, "out", "health_summary")) == ["2\x012\x010\x010"]
+
+
+def test_live_command_takes_source_options_and_rows(spark, data_dir, tmp_dir):
+    feed = os.path.join(data_dir, "sf0.001", "passage_feed.parquet")
+    args = arguments(
+        ["live", "stream_checkpoint_flow", "--feed", feed, "--checkpoint", tmp_dir, "--rows", "2",
+         "--option", "maxFilesPerTrigger=1"]
+    )
+    query = start_live(spark, args)
+    query.processAllAvailable()
+    query.stop()
+    assert args.rows == 2 and query.exception() is None
+    assert "Console" in query.lastProgress["sink"]["description"]
+    topic = ["--source", "kafka", "--option", "kafka.bootstrap.servers=broker:9092", "--option", "subscribe=passages"]
+    args = arguments(["live", "window_avg_speed", "--checkpoint", tmp_dir, *topic])
+    assert args.source == "kafka" and args.option[1] == "subscribe=passages"
+    with pytest.raises(SystemExit):
+        arguments(["live", "window_avg_speed", "--checkpoint", tmp_dir])

@@ -139,10 +139,11 @@ def test_sorted_export_part_files_follow_the_order(spark, tmp_dir, data_dir):
     out = os.path.join(tmp_dir, "export")
     export.write_sorted_export(p.repartition(7), out)
     files = sorted(f for f in os.listdir(out) if f.startswith("part-"))
-    positions = []
+    written = []
     for f in files:
-        positions.extend(r.position for r in spark.read.parquet(os.path.join(out, f)).collect())
-    assert positions == list(range(1, p.count() + 1))
+        written.extend(spark.read.parquet(os.path.join(out, f)).collect())
+    numbered = export.sorted_export(p).orderBy("position").drop("position").collect()
+    assert written == numbered
 
 
 def test_load_and_merge_are_atomic_appends_and_idempotent(spark, tmp_dir):
