@@ -2,6 +2,8 @@
 
   report NAME --data DIR --out DIR     write a standard text report; the job's parameters:
                                        --route ID,ID,... --day --monitor --start --end --n --target --seed
+  daily --data DIR --out DIR           write all text reports of one day:
+                                       --day --monitor --n --start HH:MM:SS --end HH:MM:SS --route ID,ID,...
   load --data DIR --database DB        load the folder's landed lines into DB.passages
   merge --data DIR --database DB       merge the folder's landed lines into DB.passages
   export --data DIR --out DIR          write all passages in one total order
@@ -29,7 +31,8 @@ def start_live(spark, args):
     options = dict(option.split("=", 1) for option in args.option)
     stream = read_passage_stream(spark, args.feed, args.source, **options)
     return start_signal(
-        spark, args.name, stream, args.checkpoint, format=args.sink, path=args.out, num_rows=args.rows
+        spark, args.name, stream, args.checkpoint, format=args.sink, path=args.out, num_rows=args.rows,
+        history=args.data,
     )
 
 
@@ -38,13 +41,15 @@ def arguments(argv=None) -> argparse.Namespace:
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report")
     rep.add_argument("name")
-    rep.add_argument("--data", required=True)
-    rep.add_argument("--out", required=True)
-    for param in ("day", "monitor", "start", "end"):
-        rep.add_argument(f"--{param}")
-    for param in ("n", "target", "seed"):
+    for param in ("target", "seed"):
         rep.add_argument(f"--{param}", type=int)
-    rep.add_argument("--route", type=lambda ids: ids.split(","), help="checkpoint ids in order, with commas")
+    for p in (rep, sub.add_parser("daily")):
+        p.add_argument("--data", required=True)
+        p.add_argument("--out", required=True)
+        for param in ("day", "monitor", "start", "end"):
+            p.add_argument(f"--{param}")
+        p.add_argument("--n", type=int)
+        p.add_argument("--route", type=lambda ids: ids.split(","), help="checkpoint ids in order, with commas")
     for cmd in ("load", "merge"):
         p = sub.add_parser(cmd)
         p.add_argument("--data", required=True)
@@ -59,6 +64,7 @@ def arguments(argv=None) -> argparse.Namespace:
     live = sub.add_parser("live")
     live.add_argument("name")
     live.add_argument("--feed", help="landed feed files")
+    live.add_argument("--data", help="data folder with the stored passages that live_congestion_alerts compares with")
     live.add_argument("--source", default="parquet", help="format of the source: parquet, another file format, or kafka")
     live.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="an option of the source")
     live.add_argument("--rows", type=int, help="rows shown of each batch on the console")
@@ -69,17 +75,22 @@ def arguments(argv=None) -> argparse.Namespace:
     args = parser.parse_args(argv)
     if args.command == "live" and args.source != "kafka" and not args.feed:
         parser.error("live needs --feed, or --source kafka")
+    if args.command == "live" and args.name == "live_congestion_alerts" and not args.data:
+        parser.error("live_congestion_alerts needs --data")
     return args
 
 
 def main(argv=None) -> None:
     args = arguments(argv)
     spark = build_session(cluster=args.cluster)
-    if args.command == "report":
-        from gantry.plans.reports import write_standard_report
+    if args.command in ("report", "daily"):
+        from gantry.plans.reports import daily_reports, write_standard_report
 
         names = ("route", "day", "monitor", "start", "end", "n", "target", "seed")
-        params = {k: getattr(args, k) for k in names if getattr(args, k) is not None}
+        params = {k: getattr(args, k) for k in names if getattr(args, k, None) is not None}
+        if args.command == "daily":
+            daily_reports(spark, args.data, out=args.out, **params)
+            return
         for folder in write_standard_report(spark, args.name, args.data, args.out, **params):
             print(folder)
     elif args.command in ("load", "merge"):

@@ -88,3 +88,9 @@ def checkpoint_speed_quartiles(p: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("_q")[1].alias("speed_median"),
         F.col("_q")[2].alias("speed_p75"),
     )
+
+
+def usual_speeds(df: DataFrame) -> DataFrame:
+    """``monitor_id, hour, usual_speed``: mean speed per checkpoint and UTC hour of the day, over all days."""
+    timed = df.where(F.col("action_time").isNotNull() & F.col("speed").isNotNull())
+    return timed.groupBy("monitor_id", F.hour("action_time").alias("hour")).agg(F.avg("speed").alias("usual_speed"))

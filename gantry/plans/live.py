@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from gantry.operators import speed
 from gantry.operators import windows as batch_windows
 from gantry.plans.common import use_utc
 from gantry.session import fresh_path
 from gantry.sources.feed import DECODED_COLUMNS, decode_feed
-from gantry.sources.tables import read_passage_feed, table_path
+from gantry.sources.tables import read_passage_feed, read_passages, table_path
 from gantry.streaming import signals
 from gantry.streaming.sinks import run_to_table, write_stream
 from gantry.streaming.source import read_passage_stream
@@ -29,6 +30,7 @@ TRAILING = 3000   # seconds, trailing mean speed
 FLOW_WINDOW = 300
 ALERT_WINDOW = 600
 WATERMARK = 1     # seconds
+CONGESTED = 0.5   # of the usual speed
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
@@ -88,6 +90,21 @@ def stream_multi_area_alerts(spark: SparkSession, root: str) -> DataFrame:
     return _land(spark, df, "stream_multi_area_alerts")
 
 
+def congestion_signal(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Congestion alerts on a decoded stream, against the passages stored in ``root``.
+
+    The usual speeds are computed once, when the signal starts.
+    """
+    path = fresh_path(spark, "usual_speeds")
+    speed.usual_speeds(read_passages(spark, root)).write.parquet(path)
+    return signals.congestion_alerts(stream, spark.read.parquet(path), CONGESTED, WINDOW, SLIDE, WATERMARK)
+
+
+def live_congestion_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Checkpoints with traffic at less than half its usual speed for the hour."""
+    return _land(spark, congestion_signal(spark, _stream(spark, root), root), "live_congestion_alerts")
+
+
 # Offsets per block when replaying arrival order (see ``arrival_times``).
 ARRIVAL_BLOCK = 1 << 20
 
@@ -148,11 +165,17 @@ def start_signal(
     path: str | None = None,
     trigger_seconds: int = SLIDE,
     num_rows: int | None = None,
+    history: str | None = None,
 ):
     """Start a live signal on a decoded passage stream, firing every
     ``trigger_seconds``; returns the running query. The checkpoint keeps source
-    offsets and window state across restarts."""
+    offsets and window state across restarts. ``live_congestion_alerts``
+    compares with the passages in the data folder ``history``."""
     use_utc(spark)
+    if name == "live_congestion_alerts":
+        signal = congestion_signal(spark, stream, history)
+    else:
+        signal = SIGNALS[name](stream)
     return write_stream(
-        SIGNALS[name](stream), checkpoint, format=format, path=path, trigger_seconds=trigger_seconds, num_rows=num_rows
+        signal, checkpoint, format=format, path=path, trigger_seconds=trigger_seconds, num_rows=num_rows
     )

@@ -19,9 +19,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gantry.functions.parse import strict_date, strict_int, strict_timestamp
+from gantry.operators.ordering import dense_positions
 from gantry.schema import FIELD_SEP, PASSAGE_COLUMNS
 
 REJECT_REASONS = ["field_count", "bad_date", "empty_id", "bad_time", "bad_speed"]
@@ -134,19 +134,19 @@ def parse_passage_lines(lines: DataFrame, on_error: str = "flag") -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as ``file_name, line_no, line`` (line numbers are 1-based).
 
-    Line numbers follow the order of lines inside each file; numbering runs one
-    window per file, so a single file is the unit of work.
+    Line numbers follow the order of lines inside each file. Lines are numbered
+    per block of a file and the blocks' counts added up, so a large file is
+    spread over many tasks.
     """
     raw = spark.read.format("text").load(path)
     raw = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_order"),
         F.col("value").alias("line"),
     )
-    numbered = raw.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("_order")).cast("int")
-    )
-    return numbered.select("file_name", "line_no", "line")
+    numbered = dense_positions(raw, [F.col("_order")], [(F.col("_block"), True)], ["file_name"], name="line_no")
+    return numbered.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def read_passage_text(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:

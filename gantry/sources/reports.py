@@ -29,10 +29,15 @@ def render(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def report_line(df: DataFrame, columns: list[str]) -> Column:
+    """The report line of a row."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return F.concat_ws(FIELD_SEP, *[F.coalesce(render(F.col(c), types[c]), F.lit("")) for c in columns])
+
+
 def report_lines(df: DataFrame, columns: list[str], order_by: list | None = None) -> DataFrame:
     """One ``value`` line per row; sorted by ``order_by`` when given."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    line = F.concat_ws(FIELD_SEP, *[F.coalesce(render(F.col(c), types[c]), F.lit("")) for c in columns])
+    line = report_line(df, columns)
     if order_by:
         return df.orderBy(*order_by).select(line.alias("value"))
     return df.select(line.alias("value"))

@@ -77,6 +77,20 @@ def trailing_avg_speed(
     return agg.select("monitor_id", "window_end", avg.cast("long").alias("avg_speed"))
 
 
+def congestion_alerts(
+    stream: DataFrame, usual: DataFrame, ratio: float = 0.5, width: int = 300, slide: int = 5, watermark: int = 1
+) -> DataFrame:
+    """Windows of ``window_avg_speed`` slower than ``ratio`` times the usual speed of their checkpoint and hour.
+
+    ``usual`` holds ``monitor_id, hour, usual_speed`` (``speed.usual_speeds``) and is
+    read again for every batch, so pass a stored table. A window takes the UTC
+    hour in which it starts; without a usual speed there is no alert.
+    """
+    windows = window_avg_speed(stream, width, slide, watermark).withColumn("hour", F.hour("window_start"))
+    slow = windows.join(usual, ["monitor_id", "hour"]).where(F.col("avg_speed") < ratio * F.col("usual_speed"))
+    return slow.select("monitor_id", "window_start", "window_end", "avg_speed", "usual_speed")
+
+
 def checkpoint_flow_windows(stream: DataFrame, width: int = 300, watermark: int = 1, time_col: str = "record_time") -> DataFrame:
     """``monitor_id, window_start, window_end, flow``: records per checkpoint in
     tumbling ``width``-second windows."""

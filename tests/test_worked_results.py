@@ -177,3 +177,31 @@ def test_feed_archive_is_repeatable_and_keeps_bad_records(spark, tmp_dir):
              (D, "0001", "00011", "京A00001", t("08:00:05"), 50, "01", "03"))
         rejected = spark.read.parquet(f"{tmp_dir}/rejected")
         same(rejected.select("value", "reject_reason"), *[(v.replace(",", "\x01"), r) for v, r in bad.items()])
+
+
+def test_daily_reports(spark):
+    from gantry.plans.reports import daily_report_lines
+
+    p = fixtures.passages(spark, ROWS + [(D, "0003", "31", "京A00001", t("08:05:00"), 70, "31", "05")])
+
+    def lines(**other):
+        params = {"day": str(D), "monitor": "0001", "n": 1, "start": "08:00:00", "end": "08:10:00", "route": ["0001", "0003"]}
+        found = {}
+        for r in daily_report_lines(p, **(params | other)).orderBy("report", "position").collect():
+            found.setdefault(r.report, []).append((r.position, r.line.replace("\x01", "|")))
+        return found
+
+    day = f"{D} "
+    got = lines()
+    assert got["checkpoint_flow"] == [(1, "0003|1"), (2, "0002|2"), (3, "0001|3")]
+    assert got["checkpoint_log"] == [
+        (1, f"{day}08:00:00|京A00001"), (2, f"{day}08:00:00|京A00001"), (3, f"{day}09:30:00|京A00001"),
+    ]
+    assert got["top_roads"] == [(1, "11|03|2")]
+    assert got["multi_area_vehicles"] == [(1, "京A00001|03,05")]
+    # One of the three passages at 0001 is followed by 0003.
+    assert got["route_conversion_lines"][0] == (1, "京A00001|0001=3.00,0001,0003=0.33")
+    assert [n for n, _ in got["speed_ranking"]] == [1, 2, 3]
+    changed = lines(end="08:04:00")
+    assert "multi_area_vehicles" not in changed
+    assert changed == {k: v for k, v in got.items() if k != "multi_area_vehicles"}
