@@ -237,6 +237,45 @@ def test_licenses(docs):
     assert found[max(found)].labels == "apache,apache-2.0,cc-by,mit"
 
 
+def license_labels(spark, texts):
+    # Texts are notices altered for the test.
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(licenses.scan_licenses(docs).collect())
+    return [set(r.labels.split(",")) - {"", *licenses.PHRASES.values()} for r in rows]
+
+
+def test_notices_may_differ_by_one_word(spark):
+    altered = []
+    for label, notice in licenses.NOTICES.items():
+        words = re.findall(r"[A-Za-z0-9]+", notice)
+        telling = {"2", "3", "4", "0", "Apache", "GNU", "Mozilla"}  # another word there is another license
+        for i, word in enumerate(words):
+            if word != "0":
+                altered.append((label, [*words[:i], "extra", *words[i:]]))
+            if word not in telling:
+                altered += [(label, [*words[:i], "other", *words[i + 1 :]]), (label, words[:i] + words[i + 1 :])]
+    found = license_labels(spark, [f"some text {' '.join(words)} and more" for _, words in altered])
+    assert [(a, f) for a, f in zip(altered, found) if f != {a[0]}] == []
+
+
+def test_related_licenses_are_told_apart(spark):
+    named = {
+        "Licensed under the Apache Software License, Version 2.0": {"apache-2.0"},
+        "licensed under the Creative Commons Attribution 4.0 International License": {"cc-by-4.0"},
+        "licensed under the GNU General Public License v. 3": {"gpl-3.0"},
+        "licensed under the GNU General Public License, version 2. 3. Do not": {"gpl-2.0"},
+        "licensed under the GNU General Public License, version 2 or version 3": {"gpl-2.0", "gpl-3.0"},
+        "licensed under the GNU General Public License, version 1": set(),
+        "licensed under the GNU Lesser General Public License, version 3": set(),
+        "Licensed under the Apache License, Version 1.1": set(),
+        "Licensed under the Educational Community License, Version 2.0": set(),
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": set(),
+        "licensed under a Creative Commons Attribution 3.0 International License": set(),
+        "version 2 " * 20: set(),
+    }
+    assert dict(zip(named, license_labels(spark, named))) == named
+
+
 def test_classifier_finds_marked_documents(spark):
     # Invented insults and labels, made up for the test.
     rng = np.random.default_rng(3)
