@@ -14,6 +14,7 @@ import os
 import unicodedata
 import zlib
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import combinations
 
 import numpy as np
@@ -148,56 +149,108 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def best_exchange(giver: list[int], taker: list[int], room: int, lengths: list[int]) -> tuple | None:
-    """The exchange that moves most from ``giver`` to ``taker``, at most ``room``: positions to give and to get back."""
-    best, found = 0, None
-    back = [((), 0)] + [((y,), lengths[y]) for y in taker]
-    back += [((a, b), lengths[a] + lengths[b]) for a, b in combinations(taker, 2)]
-    give = [((x,), lengths[x]) for x in giver] + [((a, b), lengths[a] + lengths[b]) for a, b in combinations(giver, 2)]
-    for out, size in give:
-        for into, returned in back:
-            if best < size - returned <= room and len(out) + len(into) <= 3:
-                best, found = size - returned, (out, into)
-                if best == room:
-                    return found
-    return found
+class Takers:
+    """Underfull bins, found by what they can take.
 
+    ``reach[n][s]`` is the largest size that some bin can take in when it hands
+    back pieces of total size s: one piece or none (n = 0), or two (n = 1).
+    """
 
-def improve(bins: list[list[int]], lengths: list[int], capacity: int, effort: int) -> list[list[int]]:
-    """Empty underfull bins by exchanges that increase the sum of squared fills.
-
-    ``effort`` bounds the pairs of bins that are tried; it limits how far the
-    packing is improved, never what is packed.
+    def __init__(self, bins: list[list[int]], lengths: list[int], fill: list[int], capacity: int):
+        self.bins, self.lengths, self.fill, self.capacity = bins, lengths, fill, capacity
+        self.reach = np.full((2, capacity + 1), -1)
+        self.holders: list[list[list]] = [[[] for _ in range(capacity + 1)] for _ in range(2)]  # heaps, most room first
+        self.stamp = [0] * len(bins)  # entries of a bin with an older stamp no longer hold
+        self.sums: list[tuple] = [((), ())] * len(bins)
+
+    def add(self, b: int) -> None:
+        room = self.capacity - self.fill[b]
+        if not room:
+            return
+        sizes = [self.lengths[i] for i in self.bins[b]]
+        self.sums[b] = ({0, *sizes}, set(map(sum, combinations(sizes, 2))))
+        for n, sums in enumerate(self.sums[b]):
+            reach, holders = self.reach[n], self.holders[n]
+            for s in sums:
+                heappush(holders[s], (-room, b, self.stamp[b]))
+                if reach[s] < s + room:
+                    reach[s] = s + room
+
+    def remove(self, b: int) -> None:
+        self.stamp[b] += 1
+        for n, sums in enumerate(self.sums[b]):
+            for s in sums:
+                heap = self.holders[n][s]
+                if heap and heap[0][1] == b:
+                    while heap and heap[0][2] != self.stamp[heap[0][1]]:
+                        heappop(heap)
+                    self.reach[n][s] = s - heap[0][0] if heap else -1
+        self.sums[b] = ((), ())
+
+    def best_exchange(self, giver: list[int]) -> tuple | None:
+        """The exchange that takes most from ``giver``: the taker, positions to give and to get back."""
+        best, found = 0, None
+        singles = {self.lengths[i]: (i,) for i in giver}
+        pairs = {self.lengths[i] + self.lengths[j]: (i, j) for i, j in combinations(giver, 2)}
+        for out, kinds in ((singles, (0, 1)), (pairs, (0,))):
+            for size, given in out.items():
+                for n in kinds:
+                    if size > best:
+                        fits = self.reach[n][: size - best] >= size
+                        back = int(fits.argmax())
+                        if fits[back]:
+                            best, found = size - back, (n, back, given)
+        if not found:
+            return None
+        n, back, given = found
+        taker = self.holders[n][back][0][1]
+        options = combinations(self.bins[taker], 2) if n else [(), *((i,) for i in self.bins[taker])]
+        return taker, given, next(o for o in options if sum(self.lengths[i] for i in o) == back)
+
+
+def improve(bins: list[list[int]], lengths: list[int], capacity: int, effort: int | None = None) -> list[list[int]]:
+    """Empty underfull bins by exchanges that increase the sum of squared fills, until none does.
+
+    Bins give in turn, the emptiest first, to those at least as full. ``effort``
+    may bound the number of exchanges.
     """
+    bins = [list(b) for b in bins if b]
     fill = [sum(lengths[i] for i in b) for b in bins]
-    while effort > 0:
-        under = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=fill.__getitem__)
-        if not under:
-            break
-        giver, takers = under[0], under[:0:-1]
-        if sum(capacity - fill[b] for b in takers) < fill[giver]:
-            break  # the others cannot hold what it has
-        before = fill[giver]
-        for taker in takers:
-            effort -= 1
-            exchange = best_exchange(bins[giver], bins[taker], capacity - fill[taker], lengths)
-            if exchange:
-                out, into = exchange
+    fewest = -(-sum(fill) // capacity)
+    used, done, moving = len(bins), 0, True
+    while moving and used > fewest:
+        moving = False
+        takers = Takers(bins, lengths, fill, capacity)
+        queue = [(fill[b], b) for b in range(len(bins)) if 0 < fill[b] < capacity]
+        heapify(queue)
+        for _, b in queue:
+            takers.add(b)
+        while queue and used > fewest:
+            size, giver = heappop(queue)
+            if size != fill[giver]:
+                continue  # it has taken since and stands further back
+            takers.remove(giver)
+            while fill[giver] and (exchange := takers.best_exchange(bins[giver])):
+                if done == effort:
+                    return [b for b in bins if b]
+                taker, out, into = exchange
+                takers.remove(taker)
                 bins[giver] = [i for i in bins[giver] if i not in out] + list(into)
                 bins[taker] = [i for i in bins[taker] if i not in into] + list(out)
                 moved = sum(lengths[i] for i in out) - sum(lengths[i] for i in into)
                 fill[giver] -= moved
                 fill[taker] += moved
-            if not fill[giver] or effort <= 0:
-                break
-        if fill[giver] == before:
-            break
+                takers.add(taker)
+                if fill[taker] < capacity:
+                    heappush(queue, (fill[taker], taker))
+                done, moving = done + 1, True
+            used -= not fill[giver]
     return [b for b in bins if b]
 
 
-def pack_group(lengths: list[int], capacity: int = SEQUENCE, effort: int = 20_000) -> list[list[int]]:
+def pack_group(lengths: list[int], capacity: int = SEQUENCE) -> list[list[int]]:
     """Bins of positions in ``lengths``, each holding at most ``capacity``."""
-    return improve(best_fit(lengths, capacity), lengths, capacity, effort)
+    return improve(best_fit(lengths, capacity), lengths, capacity)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE, group_rows: int = 16_384) -> DataFrame:

@@ -175,6 +175,27 @@ def test_exchanges_empty_bins():
     assert len(packing.improve([[0, 2], [1, 3], [4, 5]], lengths, 12, 1000)) == 2
 
 
+def test_no_exchange_is_left():
+    rng = np.random.default_rng(5)
+    lengths = rng.integers(50, 90, 120).tolist()
+    bins = packing.improve(packing.best_fit(lengths, 204), lengths, 204)
+    assert sorted(i for b in bins for i in b) == list(range(120))
+    fill = [sum(lengths[i] for i in b) for b in bins]
+    assert max(fill) <= 204
+
+    def choices(b):
+        return [(n, sum(lengths[i] for i in c)) for n in range(3) for c in combinations(b, n)]
+
+    for g, t in combinations(sorted(range(len(bins)), key=fill.__getitem__), 2):
+        moves = [x - y for n, x in choices(bins[g]) for m, y in choices(bins[t]) if n + m <= 3]
+        assert not any(0 < moved <= 204 - fill[t] for moved in moves)
+
+
+def test_middle_lengths_pack_better_than_best_fit():
+    lengths = np.random.default_rng(1).integers(500, 901, 4000).tolist()
+    assert len(packing.pack_group(lengths)) < 0.97 * len(packing.best_fit(lengths, 2048))
+
+
 def test_mixing(docs):
     rows = by_id(mixing.mix_sources(docs))
     sizes = {i: len(WORD.findall(t)) for i, t in TEXT.items()}
