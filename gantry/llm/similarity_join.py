@@ -198,13 +198,13 @@ def link_sets(sets: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``row, doc_id, n_shingles, component_id`` for every document.
+def linked_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``row, doc_id, n_shingles, component`` for every document.
 
     ``docs`` has ``row`` (different unless id and text are equal), ``doc_id`` and ``text``. Two documents are
     linked when ``100 * common n-grams >= percent * all n-grams`` of both;
-    ``component_id`` is the smallest id that links reach. Null, empty and
-    wordless texts have no n-grams and are linked with nothing.
+    ``component`` is the same for all that links reach, whatever their ids. Null, empty and
+    wordless texts have no n-grams and are linked with nothing, though they share a component.
     """
     docs = docs.select("row", "doc_id", "text")
     sets = stage(describe_sets(docs, ["row", "doc_id"]), "set-ids")
@@ -212,7 +212,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = connected_components(link_sets(linkable, percent))
     links = links.select(F.col("node").alias("set_id"), "component")
     group = F.coalesce("component", "set_id")
-    joined = sets.join(links, "set_id", "left").select("row", "doc_id", "n_shingles", group.alias("component"))
+    return sets.join(links, "set_id", "left").select("row", "doc_id", "n_shingles", group.alias("component"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``row, doc_id, n_shingles, component_id`` for every document, linked as in ``linked_documents``.
+
+    ``component_id`` is the smallest id that links reach.
+    """
+    joined = linked_documents(docs, percent)
     smallest = joined.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     reached = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return joined.join(smallest, "component", "left").select(
@@ -228,10 +236,12 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, row: Column | None = None) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
+    Ids may be repeated or null; a document with an id stays before one without.
     All columns stay as they came; ``row`` as in ``common.numbered``.
     """
     tagged = numbered(docs, row)
-    found = near_duplicates(tagged.select("row", "doc.doc_id", "doc.text")).where("n_shingles > 0")
-    first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    dropped = found.join(first, "component_id").where("row <> first.row").select("row")
+    found = linked_documents(tagged.select("row", "doc.doc_id", "doc.text")).where("n_shingles > 0")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    first = found.groupBy("component").agg(smallest.alias("first"))
+    dropped = found.join(first, "component").where("row <> first").select("row")
     return tagged.join(dropped, "row", "left_anti").select("doc.*")

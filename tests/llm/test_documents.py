@@ -103,6 +103,16 @@ def test_near_duplicates(docs):
     assert {i: tuple(r) for i, r in found.items()} == {i: (i, len(sets[i]), reach[i]) for i in sets}
 
 
+def test_near_copies_are_dropped_whatever_their_ids(spark):
+    # Invented texts: three groups of two near copies and one text alone.
+    rng = np.random.default_rng(11)
+    a, b, c, alone = (invented(rng, "en", 80) for _ in range(4))
+    rows = [(1, a), (2, f"{a} more"), (1, b), (3, f"{b} more"), (None, c), (None, f"{c} more"), (1, alone), (None, "")]
+    kept = similarity_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = [r.text for r in kept]
+    assert len(texts) == 5 and {a, b, alone, ""} < set(texts) and (c in texts) != (f"{c} more" in texts)
+
+
 def test_blocks_of_a_large_group_find_the_same_links(docs):
     rows = docs.select("doc_id", "text").withColumn("row", docs.doc_id)
     sets = similarity_join.describe_sets(rows, ["row", "doc_id"])
