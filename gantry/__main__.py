@@ -5,6 +5,8 @@
   daily --data DIR --out DIR           write all text reports of one day:
                                        --day --monitor --n --start HH:MM:SS --end HH:MM:SS --route ID,ID,...
   load --data DIR --database DB        load the folder's landed lines into DB.passages
+  load-text --text DIR --database DB   load folders of raw text files, passages and registry, into DB
+                                       and show how many lines of each file were loaded or rejected
   merge --data DIR --database DB       merge the folder's landed lines into DB.passages
   export --data DIR --out DIR          write all passages in one total order
   convert --passages-text DIR --cameras-text DIR --out DIR
@@ -54,6 +56,9 @@ def arguments(argv=None) -> argparse.Namespace:
         p = sub.add_parser(cmd)
         p.add_argument("--data", required=True)
         p.add_argument("--database", required=True)
+    text = sub.add_parser("load-text")
+    text.add_argument("--text", required=True)
+    text.add_argument("--database", required=True)
     exp = sub.add_parser("export")
     exp.add_argument("--data", required=True)
     exp.add_argument("--out", required=True)
@@ -101,6 +106,11 @@ def main(argv=None) -> None:
         quarantine = os.path.join(work_dir(spark), f"quarantine-{args.database}")
         job = ingest.load_lines if args.command == "load" else ingest.merge_lines
         job(spark, lines, args.database, quarantine)
+    elif args.command == "load-text":
+        from gantry.plans.ingest import load_text_files
+
+        quarantine = os.path.join(work_dir(spark), f"quarantine-{args.database}")
+        load_text_files(spark, args.text, args.database, quarantine).orderBy("file_name", "outcome").show(1000, False)
     elif args.command == "export":
         from gantry.operators.export import write_sorted_export
         from gantry.sources.tables import read_passages

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gantry.operators import quality
 from gantry.plans.common import use_utc
@@ -20,21 +21,39 @@ from gantry.schema import PASSAGE_COLUMNS
 from gantry.session import fresh_path, remove_path
 from gantry.sources import catalog
 from gantry.sources.feed import feed_passages
-from gantry.sources.lines import parse_lines, read_camera_text, read_text_lines, rejected_lines, valid_passages
+from gantry.sources.lines import (
+    number_lines,
+    parse_camera_lines,
+    parse_lines,
+    path_below,
+    read_camera_text,
+    read_text_lines,
+    rejected_lines,
+    text_rows,
+    valid_passages,
+)
 from gantry.sources.tables import read_cameras, read_passage_feed, read_passage_lines, read_passages
 
 
+@contextmanager
+def _staged(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written to the work folder and read back, deleted at the end of the ``with`` block."""
+    path = fresh_path(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_path(spark, path)
+
+
 @contextmanager
 def _parsed_lines(spark: SparkSession, lines: DataFrame, quarantine: str) -> Iterator[DataFrame]:
     """Parse once for both outputs: the parsed lines are staged in the work folder
     (and deleted when the job is done with them), and invalid lines go to
     ``quarantine/rejected`` with their raw text, unless they are there already."""
-    staged = fresh_path(spark, "parsed-lines")
-    parse_lines(lines, keep_line=True).write.parquet(staged)
-    parsed = spark.read.parquet(staged)
-    _quarantine(spark, rejected_lines(parsed), f"{quarantine}/rejected")
-    yield parsed
-    remove_path(spark, staged)
+    with _staged(spark, parse_lines(lines, keep_line=True), "parsed-lines") as parsed:
+        _quarantine(spark, rejected_lines(parsed), f"{quarantine}/rejected")
+        yield parsed
 
 
 def _quarantine(spark: SparkSession, rejected: DataFrame, folder: str) -> None:
@@ -45,10 +64,8 @@ def _quarantine(spark: SparkSession, rejected: DataFrame, folder: str) -> None:
         rejected.write.parquet(folder)
         return
     same = [rejected[c].eqNullSafe(earlier[c]) for c in rejected.columns]
-    staged = fresh_path(spark, "rejected")
-    rejected.join(earlier, same, "left_anti").write.parquet(staged)
-    spark.read.schema(rejected.schema).parquet(staged).write.mode("append").parquet(folder)
-    remove_path(spark, staged)
+    with _staged(spark, rejected.join(earlier, same, "left_anti"), "rejected") as new:
+        new.write.mode("append").parquet(folder)
 
 
 def load_lines(spark: SparkSession, lines: DataFrame, database: str, quarantine: str) -> None:
@@ -59,6 +76,38 @@ def load_lines(spark: SparkSession, lines: DataFrame, database: str, quarantine:
         catalog.append_passages(spark, database, valid_passages(parsed))
 
 
+def load_text_files(
+    spark: SparkSession, folder: str, database: str, quarantine: str, registry: str = "monitor_camera_info"
+) -> DataFrame:
+    """Load the text files below ``folder`` into both tables and account for every line.
+
+    Files below ``folder/registry`` hold the camera registry, all others passages.
+    Valid lines are appended as they come. Rejected ones go to
+    ``quarantine/passages`` and ``quarantine/cameras``, whole, with file, line number and
+    reason. Returns ``file_name, outcome, lines``: how many non-empty lines of each
+    file were ``loaded`` or rejected for which reason; the registry folder counts as one file.
+    """
+    catalog.create_tables(spark, database)
+    every = text_rows(spark, folder)
+    every = every.withColumn("file_name", path_below(spark, folder, F.col("file_name")))
+    in_registry = F.startswith("file_name", F.lit(f"{registry}/"))
+    passages, cameras = parse_lines(every.where(~in_registry), keep_line=True), parse_camera_lines(every.where(in_registry))
+    with _staged(spark, passages, "parsed-lines") as passages, _staged(spark, cameras, "parsed-registry") as cameras:
+        rejected = number_lines(rejected_lines(passages), every)
+        _quarantine(spark, rejected, f"{quarantine}/passages")
+        rejected = cameras.where("reject_reason IS NOT NULL").drop("monitor_id", "camera_id")
+        _quarantine(spark, number_lines(rejected, every), f"{quarantine}/cameras")
+        catalog.append_passages(spark, database, valid_passages(passages))
+        catalog.append_cameras(spark, database, cameras.where("reject_reason IS NULL"))
+        read = passages.select("file_name", "reject_reason").unionByName(
+            cameras.select(F.lit(registry).alias("file_name"), "reject_reason")
+        )
+        outcome = F.coalesce("reject_reason", F.lit("loaded")).alias("outcome")
+        accounts = fresh_path(spark, "load-accounts")
+        read.groupBy("file_name", outcome).agg(F.count(F.lit(1)).alias("lines")).write.parquet(accounts)
+    return spark.read.parquet(accounts)
+
+
 def merge_lines(spark: SparkSession, lines: DataFrame, database: str, quarantine: str) -> None:
     """Merge the valid lines into ``database.passages``: every distinct valid row
     not equal to an existing row (nulls equal) is appended in one job."""
@@ -72,10 +121,8 @@ def merge_lines(spark: SparkSession, lines: DataFrame, database: str, quarantine
 def _append_additions(spark: SparkSession, additions: DataFrame, database: str) -> None:
     """Append rows found by comparison with the table; they are staged first, as an
     append must not read the table it is writing to."""
-    staged = fresh_path(spark, "merge-additions")
-    additions.write.parquet(staged)
-    catalog.append_passages(spark, database, spark.read.parquet(staged))
-    remove_path(spark, staged)
+    with _staged(spark, additions, "merge-additions") as rows:
+        catalog.append_passages(spark, database, rows)
 
 
 def archive_feed(spark: SparkSession, feed: DataFrame, database: str, quarantine: str) -> None:
@@ -140,12 +187,10 @@ def convert_text(spark: SparkSession, passages_text: str, cameras_text: str, roo
     use_utc(spark)
     with _parsed_lines(spark, read_text_lines(spark, passages_text), f"{root}/quarantine/passages") as parsed:
         catalog.by_day(valid_passages(parsed)).write.partitionBy("date").parquet(f"{root}/passages.parquet")
-    registry = read_camera_text(spark, cameras_text, on_error="flag")
-    staged = fresh_path(spark, "parsed-registry")
-    registry.write.parquet(staged)
-    registry = spark.read.parquet(staged)
-    registry.where("reject_reason IS NOT NULL").write.parquet(f"{root}/quarantine/cameras")
-    registry.where("reject_reason IS NULL").select("monitor_id", "camera_id").write.parquet(f"{root}/cameras.parquet")
+    with _staged(spark, read_camera_text(spark, cameras_text, on_error="flag"), "parsed-registry") as registry:
+        registry.where("reject_reason IS NOT NULL").write.parquet(f"{root}/quarantine/cameras")
+        valid = registry.where("reject_reason IS NULL").select("monitor_id", "camera_id")
+        valid.write.parquet(f"{root}/cameras.parquet")
 
 
 def archive_passage_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -19,9 +19,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from gantry.functions.parse import strict_date, strict_int, strict_timestamp
-from gantry.operators.ordering import dense_positions
 from gantry.schema import FIELD_SEP, PASSAGE_COLUMNS
 
 REJECT_REASONS = ["field_count", "bad_date", "empty_id", "bad_time", "bad_speed"]
@@ -131,22 +131,48 @@ def parse_passage_lines(lines: DataFrame, on_error: str = "flag") -> DataFrame:
     return apply_on_error(parse_lines(lines), on_error)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text files as ``file_name, line_no, line`` (line numbers are 1-based).
+def text_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all text files below ``path``: ``file_name, block, row, line``.
 
-    Line numbers follow the order of lines inside each file. Lines are numbered
-    per block of a file and the blocks' counts added up, so a large file is
-    spread over many tasks.
+    ``block`` is where the part of the file starts that one task reads, and
+    ``row`` rises by one from line to line inside it. Only a newline ends a line.
     """
-    raw = spark.read.format("text").load(path)
-    raw = raw.select(
+    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return raw.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_order"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
     )
-    numbered = dense_positions(raw, [F.col("_order")], [(F.col("_block"), True)], ["file_name"], name="line_no")
-    return numbered.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line")
+
+
+def number_lines(rows: DataFrame, every: DataFrame) -> DataFrame:
+    """``rows`` with their 1-based ``line_no`` instead of ``block`` and ``row``.
+
+    ``every`` holds all ``text_rows`` of the files. Its lines are only counted
+    per block, so numbering a few rows moves no others between tasks.
+    """
+    blocks = every.groupBy("file_name", "block").agg(F.min("row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1
+    joined = rows.join(blocks.select("file_name", "block", shift.alias("_shift")), ["file_name", "block"])
+    number = (F.col("row") + F.col("_shift")).cast("int").alias("line_no")
+    return joined.select("file_name", number, *[c for c in rows.columns if c not in ("file_name", "block", "row")])
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as ``file_name, line_no, line`` (line numbers are 1-based)."""
+    rows = text_rows(spark, path)
+    return number_lines(rows, rows)
+
+
+def path_below(spark: SparkSession, folder: str, file_name: Column) -> Column:
+    """The path of a file below ``folder``, from the encoded address that Spark reports for it."""
+    address = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"  # scheme and host
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    top = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(top).toUri().getPath()
+    decoded = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+    return F.substring(F.regexp_replace(decoded, address, ""), len(top.rstrip("/")) + 2, 1 << 30)
 
 
 def read_passage_text(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
@@ -157,20 +183,24 @@ def read_passage_text(spark: SparkSession, path: str, on_error: str = "fail") ->
     return apply_on_error(parsed, on_error).select(*PASSAGE_COLUMNS)
 
 
+def parse_camera_lines(lines: DataFrame) -> DataFrame:
+    """``monitor_id, camera_id, reject_reason`` for every non-empty registry line.
+
+    A valid line has exactly two fields, both non-empty; the others are flagged
+    ``field_count`` or ``empty_id``. All input columns stay.
+    """
+    fields = F.split(strip_line(F.col("line")), FIELD_SEP, -1)
+    parts = lines.where(strip_line(F.col("line")) != "").select("*", fields.alias("_f"))
+    monitor, camera = F.get(F.col("_f"), 0), F.get(F.col("_f"), 1)
+    reason = F.when(F.size("_f") != 2, F.lit("field_count")).when((monitor == "") | (camera == ""), F.lit("empty_id"))
+    return parts.select(
+        *lines.columns, monitor.alias("monitor_id"), camera.alias("camera_id"), reason.alias("reject_reason")
+    )
+
+
 def read_camera_text(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """Scan two-field ``\\x01`` registry text files into ``monitor_id, camera_id``."""
-    raw = read_text_lines(spark, path)
-    raw = raw.withColumn("_l", strip_line(F.col("line"))).where(F.col("_l") != "")
-    parts = raw.withColumn("_f", F.split("_l", FIELD_SEP, -1))
-    parsed = parts.select(
-        "file_name",
-        "line_no",
-        F.get(F.col("_f"), 0).alias("monitor_id"),
-        F.get(F.col("_f"), 1).alias("camera_id"),
-        F.when(F.size("_f") != 2, F.lit("field_count"))
-        .when((F.get(F.col("_f"), 0) == "") | (F.get(F.col("_f"), 1) == ""), F.lit("empty_id"))
-        .alias("reject_reason"),
-    )
+    parsed = parse_camera_lines(read_text_lines(spark, path)).drop("line")
     if on_error == "flag":
         return parsed
     return apply_on_error(parsed, on_error).select("monitor_id", "camera_id")

@@ -270,3 +270,37 @@ def test_report_takes_a_route(spark, data_dir, tmp_dir):
     folder = reports.write_standard_report(spark, "route_conversion", root, tmp_dir, route=route)[0]
     expected = batch.route_conversion_lines(spark, root, route=route).count()
     assert spark.read.text(folder).count() == expected > 0
+
+
+def test_loading_text_files_accounts_for_every_line(spark, tmp_dir):
+    # Made-up files: line ends of both kinds, a carriage return inside a plate, empty and broken lines.
+    day, registry = os.path.join(tmp_dir, "in", "flow", "day 1+2"), os.path.join(tmp_dir, "in", "monitor_camera_info")
+    os.makedirs(day), os.makedirs(registry)
+    short = S.join(["2024-03-18", "0007"])
+    texts = {
+        os.path.join(day, "a.txt"): f"{GOOD}\r\n\r\n{short}\r\n{GOOD}\r\n".encode(),
+        os.path.join(day, "b.txt"): f"\n\n{GOOD.replace('京B94482', '京B' + chr(13) + '1')}\n{short}\n{short}\n{GOOD}{S}".encode(),
+        os.path.join(registry, "1"): f"0001{S}00011\r\n0001{S}00011\n\n0002{S}\n".encode(),
+        os.path.join(registry, "2"): b"0003\n",
+    }
+    for path, text in texts.items():
+        with open(path, "wb") as file:
+            file.write(text)
+    database, location = ingest.new_database(spark, "text_files")
+    load = lambda: ingest.load_text_files(spark, os.path.join(tmp_dir, "in"), database, f"{location}/quarantine")
+    expected = {
+        ("flow/day 1+2/a.txt", "loaded", 2), ("flow/day 1+2/a.txt", "field_count", 1),
+        ("flow/day 1+2/b.txt", "loaded", 1), ("flow/day 1+2/b.txt", "field_count", 3),
+        ("monitor_camera_info", "loaded", 2), ("monitor_camera_info", "empty_id", 1), ("monitor_camera_info", "field_count", 1),
+    }
+    assert {tuple(r) for r in load().collect()} == expected
+    assert sorted(r.car for r in catalog.read_table_passages(spark, database).collect()) == ["京B\r1", "京B94482", "京B94482"]
+    assert [tuple(r) for r in spark.table(f"{database}.cameras").collect()] == [("0001", "00011")] * 2
+    kept = {(r.file_name[-5:], r.line_no, r.line) for r in spark.read.parquet(f"{location}/quarantine/passages").collect()}
+    assert kept == {("a.txt", 3, short + "\r"), ("b.txt", 4, short), ("b.txt", 5, short), ("b.txt", 6, GOOD + S)}
+    kept = {(r.file_name[-1], r.line_no, r.line) for r in spark.read.parquet(f"{location}/quarantine/cameras").collect()}
+    assert kept == {("1", 4, f"0002{S}"), ("2", 1, "0003")}
+    # Loading again appends the rows again but quarantines nothing twice.
+    assert {tuple(r) for r in load().collect()} == expected
+    assert catalog.read_table_passages(spark, database).count() == 6
+    assert spark.read.parquet(f"{location}/quarantine/passages").count() == 4
