@@ -11,45 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gantry.operators import windows
+from gantry.streaming.sliding import sliding_speed_sums
+
 
 def _seconds(n: int) -> str:
     return f"{int(n)} seconds"
 
 
-def _sliding(stream: DataFrame, width: int, slide: int, watermark: int, time_col: str, key: str, aggs) -> DataFrame:
-    """``key, window_end`` and ``aggs`` over sliding windows ``[E - width, E)``
-    for every ``E`` on the ``slide`` grid.
-
-    Each record at time ``t`` is copied to ticks ``t + k*slide`` for
-    ``k < width/slide``; a tumbling ``slide`` window over the ticks then ends
-    exactly at each ``E`` whose window holds ``t``. Watermarking the ticks with
-    ``width - slide + watermark`` seconds of delay closes window ``E`` exactly
-    when the event-time watermark (greatest time minus ``watermark``) reaches
-    it, so the output equals the sliding definition. The copies are plain
-    rows, which plan and run faster than the built-in sliding window's
-    one-projection-per-window expansion.
-    """
-    if width % slide:
-        raise ValueError("window width must be a multiple of the slide")
-    copies = width // slide
-    rows = stream.where(F.col(time_col).isNotNull())
-    ticks = rows.select(
-        key,
-        "speed",
-        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("_k"),
-        F.col(time_col).alias("_t"),
-    ).select(
-        key,
-        "speed",
-        # Whole seconds: windows, watermark and closing rule all compare whole
-        # seconds, and this is much cheaper than adding intervals.
-        F.timestamp_seconds(F.unix_seconds("_t") + F.col("_k") * slide).alias("_tick"),
-    )
-    ticks = ticks.withWatermark("_tick", _seconds(width - slide + watermark))
-    agg = ticks.groupBy(F.window("_tick", _seconds(slide)).alias("w"), key).agg(*aggs)
-    return agg.withColumn("window_end", F.col("w.end")).drop("w")
-
-
 def window_avg_speed(
     stream: DataFrame, width: int = 300, slide: int = 5, watermark: int = 1, time_col: str = "record_time"
 ) -> DataFrame:
@@ -60,9 +29,12 @@ def window_avg_speed(
     ``action_time`` for the sighting time inside the message (records whose
     time did not parse are dropped).
     """
-    agg = _sliding(stream, width, slide, watermark, time_col, "monitor_id", [F.avg("speed").alias("avg_speed")])
+    if not stream.isStreaming:
+        return windows.sliding_avg_speed(stream, width, slide, time_col)
+    sums = sliding_speed_sums(stream, width, slide, watermark, time_col)
     start = F.col("window_end") - F.make_dt_interval(secs=F.lit(width))
-    return agg.select("monitor_id", start.alias("window_start"), "window_end", "avg_speed")
+    mean = F.try_divide(F.col("total").cast("double"), F.col("speeds"))
+    return sums.select("monitor_id", start.alias("window_start"), "window_end", mean.alias("avg_speed"))
 
 
 def trailing_avg_speed(
@@ -71,10 +43,11 @@ def trailing_avg_speed(
     """``monitor_id, window_end, avg_speed``: for every ``window_end`` E on the
     ``slide`` grid, the integer mean (truncated toward zero) of the non-null
     speeds with ``E - width <= time < E``."""
-    aggs = [F.sum(F.col("speed").cast("long")).alias("_sum"), F.count("speed").alias("_cnt")]
-    agg = _sliding(stream, width, slide, watermark, time_col, "monitor_id", aggs)
-    avg = F.when(F.col("_cnt") > 0, F.expr("_sum div _cnt"))
-    return agg.select("monitor_id", "window_end", avg.cast("long").alias("avg_speed"))
+    if not stream.isStreaming:
+        return windows.trailing_avg_speed(stream, width, slide, time_col)
+    sums = sliding_speed_sums(stream, width, slide, watermark, time_col)
+    mean = F.when(F.col("speeds") > 0, F.expr("total div speeds"))
+    return sums.select("monitor_id", "window_end", mean.alias("avg_speed"))
 
 
 def congestion_alerts(
@@ -86,8 +59,8 @@ def congestion_alerts(
     read again for every batch, so pass a stored table. A window takes the UTC
     hour in which it starts; without a usual speed there is no alert.
     """
-    windows = window_avg_speed(stream, width, slide, watermark).withColumn("hour", F.hour("window_start"))
-    slow = windows.join(usual, ["monitor_id", "hour"]).where(F.col("avg_speed") < ratio * F.col("usual_speed"))
+    recent = window_avg_speed(stream, width, slide, watermark).withColumn("hour", F.hour("window_start"))
+    slow = recent.join(usual, ["monitor_id", "hour"]).where(F.col("avg_speed") < ratio * F.col("usual_speed"))
     return slow.select("monitor_id", "window_start", "window_end", "avg_speed", "usual_speed")
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -57,6 +58,42 @@ def test_trailing_window_truncates_mean(spark, tmp_dir):
     assert sorted({r.avg_speed for r in out.collect()}) == [60, 73, 100]
 
 
+def test_late_records_count_in_the_windows_still_open(spark, tmp_dir):
+    rng = random.Random(5)
+    base, steps, expected, seen, clock = dt.datetime(2019, 1, 15, 8), [], {}, [], dt.datetime.min
+    for step in range(4):  # each step brings some records from up to 20 minutes before its newest
+        times = [base + dt.timedelta(seconds=600 * step - rng.randrange(1200) * rng.randrange(2)) for _ in range(25)]
+        steps.append([record(i, f"{t:%H:%M:%S}", rng.randrange(30, 99)) for i, t in enumerate(times)])
+        for row, t in zip(steps[-1], times):
+            end = t - dt.timedelta(seconds=t.second % 20)
+            for _ in range(15):
+                end += dt.timedelta(seconds=20)
+                if end > clock:
+                    expected.setdefault(end, []).append(int(row[1].split(S)[5]))
+        seen += times
+        clock = max(seen) - dt.timedelta(seconds=1)
+    _, out = run_steps(spark, tmp_dir, lambda s: signals.trailing_avg_speed(s, 300, 20, 1), steps)
+    got = {r.window_end: r.avg_speed for r in out.collect()}
+    assert out.count() == len(got)
+    assert got == {end: sum(v) // len(v) for end, v in expected.items() if end <= clock}
+
+
+def test_congestion_alert_names_windows_slower_than_usual(spark, tmp_dir):
+    usual = spark.createDataFrame([("0001", 8, 100.0), ("0002", 8, 10.0)], "monitor_id string, hour int, usual_speed double")
+    steps = [[record(1, "08:00:05", 40)], [record(2, "08:10:00", 90)]]
+    _, out = run_steps(spark, tmp_dir, lambda s: signals.congestion_alerts(s, usual, 0.5, 300, 5, 1), steps)
+    # The record lies in 60 windows; two of them start within the hour whose usual speed is known.
+    starts = [dt.datetime(2019, 1, 15, 8, 0, s) for s in (0, 5)]
+    assert sorted(tuple(r) for r in out.collect()) == [("0001", s, s + dt.timedelta(minutes=5), 40.0, 100.0) for s in starts]
+
+
+def test_trailing_mean_on_arrival_takes_the_time_of_the_batch(spark, tmp_dir):
+    steps = [[record(1, "08:00:00", 60), record(2, "03:00:00", 63)], [record(3, "08:00:01", 10)]]
+    counts, out = run_steps(spark, tmp_dir, lambda s: signals.trailing_avg_speed_on_arrival(s, 2, 1, 0), steps)
+    first = [r for r in out.collect() if r.avg_speed == 61]
+    assert counts[0] == 0 and len(first) >= 1 and all(r.window_end > dt.datetime(2020, 1, 1) for r in first)
+
+
 def test_multi_area_alerts_stream(spark, tmp_dir):
     steps = [
         [record(1, "08:00:00", 50, car="苏E00001", area="01"), record(2, "08:05:00", 50, car="苏E00001", area="02")],
