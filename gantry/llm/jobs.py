@@ -1,7 +1,6 @@
 """Each corpus operator applied to the tables of a data folder, with standard parameters.
 
-Every job takes ``(spark, folder)``, reads the whole table and returns one row
-per document or page.
+Every job takes ``(spark, folder)`` and reads whole tables.
 """
 
 from __future__ import annotations
@@ -9,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gantry.llm import (
+    balanced_packing,
     exact_dedup,
     html_text,
     language,
@@ -19,6 +19,8 @@ from gantry.llm import (
     quality_rules,
     repeated_text,
     similarity_join,
+    spelling,
+    vector_codes,
 )
 from gantry.llm.common import read_table
 
@@ -71,3 +73,18 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return repeated_text.remove_repeats(read_table(spark, root, "documents"))
+
+
+def vector_compression(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight bytes, with its error."""
+    return vector_codes.compress_vectors(read_table(spark, root, "embeddings"))
+
+
+def balanced_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document piece in sequences of about equal training cost."""
+    return balanced_packing.pack_balanced(read_table(spark, root, "documents"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of the documents with its more frequent spelling."""
+    return spelling.group_spellings(read_table(spark, root, "documents"))

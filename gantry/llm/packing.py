@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 import zlib
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -38,6 +37,16 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def is_latin(text: str) -> bool:
+    """Whether all characters are Latin-1, which has no marks that combine."""
+    if text.isascii():
+        return True
+    try:
+        return bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
 class WordEncoder:
     """Token ids of whole texts, with each distinct word tokenized once.
 
@@ -59,22 +68,21 @@ class WordEncoder:
 
     def word(self, word: str) -> bytes:
         """Ids of a lower-case word, as little-endian unsigned 32-bit integers."""
-        if not word.isprintable():  # the tokenizer has its own idea of which control characters are spaces
+        if not is_latin(word):  # the tokenizer has its own tables of letters, marks and numbers
+            coded = [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+        elif not word.isprintable():  # and of spaces among control characters
             return self.whole(word)
-        parts = [word] if word.isalpha() else self.parts.findall(word)
-        ids = []
-        for part in parts:
-            coded = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
-            ids += [t.id for t in self.model.tokenize(coded)]
-        return np.array(ids, "<u4").tobytes()
+        else:
+            parts = [word] if word.isalpha() else self.parts.findall(word)
+            coded = [p if p.isascii() else "".join(map(self.letters.__getitem__, p.encode())) for p in parts]
+        return np.array([t.id for part in coded for t in self.model.tokenize(part)], "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         if "<|" in text:  # perhaps a special token, which the tokenizer finds before anything else
             return self.whole(text)
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        text = text.lower() if is_latin(text) else self.tokenizer.normalizer.normalize_str(text)
         known = self.words
-        words = text.lower().replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
