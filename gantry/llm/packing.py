@@ -75,27 +75,20 @@ class WordEncoder:
         else:
             parts = [word] if word.isalpha() else self.parts.findall(word)
             coded = [p if p.isascii() else "".join(map(self.letters.__getitem__, p.encode())) for p in parts]
-        return np.array([t.id for part in coded for t in self.model.tokenize(part)], "<u4").tobytes()
+        return b"".join([t.id.to_bytes(4, "little") for part in coded for t in self.model.tokenize(part)])
 
     def __call__(self, text: str) -> bytes:
         if "<|" in text:  # perhaps a special token, which the tokenizer finds before anything else
             return self.whole(text)
         text = text.lower() if is_latin(text) else self.tokenizer.normalizer.normalize_str(text)
-        known = self.words
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                known[""] = b""
-        out = []
-        for w in words:
-            ids = known.get(w)
-            if ids is None:
-                ids = known[w] = self.word(w)
-            out.append(ids)
-        return b"".join(out)
+        known = self.words
+        if len(known) > CACHED_WORDS:
+            known.clear()
+            known[""] = b""
+        for word in set(words).difference(known):
+            known[word] = self.word(word)
+        return b"".join([known[word] for word in words])
 
 
 @lru_cache(maxsize=1)
