@@ -17,7 +17,8 @@ from pyspark.sql.window import Window
 from gantry.llm.common import WORD_PATTERN, numbered, stage
 from gantry.operators.ordering import dense_positions
 
-GOLDEN = 0.6180339887498949  # fractional part of the golden ratio
+GOLDEN = 0x9E3779B97F4A7C15  # fractional part of the golden ratio, in units of 1 / 2**64
+FAR = 1 << 20  # slots
 WEIGHTS = (3, 1, 2)
 BLOCK = 64
 MAX_PASSES = 2
@@ -70,7 +71,9 @@ def schedule(targets: DataFrame, block: int = BLOCK) -> DataFrame:
     spark = targets.sparkSession
     wanted = targets.agg(F.sum("target").alias("words"), F.count(F.lit(1)).alias("sources")).first()
     slots, cells = round((wanted.words or 0) / block), 4 * wanted.sources + 64
-    point = F.col("id") * F.lit(GOLDEN) % 1
+    # Large and small steps apart, so that points stay exact enough over any number of slots.
+    large, small = (GOLDEN * step % 2**64 / 2**64 for step in (FAR, 1))
+    point = (F.floor(F.col("id") / FAR) * F.lit(large) % 1 + F.col("id") % FAR * F.lit(small)) % 1
     points = spark.range(slots).select(F.col("id").alias("slot"), point.alias("point"))
     points = points.withColumn("cell", F.floor(F.col("point") * cells))
     last = F.least(F.floor(F.col("high") * cells), F.lit(cells - 1))
@@ -91,12 +94,12 @@ def schedule(targets: DataFrame, block: int = BLOCK) -> DataFrame:
 def lay_out(rows: DataFrame, bucket_rows: int = 10_000) -> DataFrame:
     """Add ``begin``: the words before each row in its source's shuffled order.
 
-    Rows are shuffled by a hash and summed up in buckets of bounded size, then
-    the few sums of each source are added up.
+    Rows are ordered by ``draw``, a hash of what they hold, so the order is the same
+    however the table is stored. They are summed up in buckets of bounded size,
+    then the few sums of each source are added up.
     """
     buckets = max(1, -(-rows.count() // bucket_rows))
-    order = F.xxhash64("doc_id", "row")
-    spread = rows.withColumn("_order", order).withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
+    spread = rows.withColumn("_bucket", F.pmod("draw", F.lit(buckets)))
     sums = spread.groupBy("source", "_bucket").agg(F.sum("size").alias("_words"))
     earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(
@@ -104,7 +107,7 @@ def lay_out(rows: DataFrame, bucket_rows: int = 10_000) -> DataFrame:
         F.col("_bucket").alias("_in"),
         F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_before"),
     )
-    inside = Window.partitionBy("source", "_bucket").orderBy("_order", "row").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "_bucket").orderBy("draw", "row").rowsBetween(Window.unboundedPreceding, -1)
     local = spread.withColumn("_local", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_in"))
     begin = (F.col("_before") + F.col("_local")).alias("begin")
@@ -112,7 +115,7 @@ def lay_out(rows: DataFrame, bucket_rows: int = 10_000) -> DataFrame:
 
 
 def mix(rows: DataFrame, block: int = BLOCK, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Add ``source_size, target, taken`` to ``row, doc_id, source, size`` rows.
+    """Add ``source_size, target, taken`` to ``row, draw, doc_id, source, size`` rows.
 
     ``taken`` counts the words of the row in all blocks that the schedule takes,
     at most ``max_passes`` times each. Rows without words are never taken.
@@ -150,8 +153,12 @@ def word_count(text: str = "text"):
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` for every document; a null text has size 0."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count().alias("size"))
+    """``doc_id, size, source_size, target, taken`` for every document; a null text has size 0.
+
+    Texts are counted whole, however long. Repeated rows are mixed as documents of their own.
+    """
+    row, draw = F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("draw")
+    rows = docs.select(row, draw, "doc_id", "source", word_count().alias("size"))
     return mix(stage(rows, "sizes")).select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -161,7 +168,8 @@ def mixed_documents(docs: DataFrame, row: Column | None = None) -> DataFrame:
     All columns stay as they came; ``row`` as in ``common.numbered``.
     """
     tagged = numbered(docs, row)
-    rows = tagged.select("row", "doc.doc_id", "doc.source", word_count("doc.text").alias("size"))
+    draw = F.xxhash64("doc.doc_id", "doc.text").alias("draw")
+    rows = tagged.select("row", draw, "doc.doc_id", "doc.source", word_count("doc.text").alias("size"))
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     copies = mix(stage(rows, "sizes")).where("size > 0").select("row", times.alias("times")).where("times > 0")
     return tagged.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")

@@ -8,11 +8,12 @@ Documents with the same n-grams form one set, and each set is joined once.
 2. The others list their n-grams, rarest first. Two similar sets share one among
    the first few, so sets that share none of these can't be linked, even by
    way of others, unless they fall into the same candidate group.
-3. A group is joined over its index lists. Lists are ordered by set size, and the
-   blocks of positions whose sets are too small or too large are skipped. The overlaps
+3. A group is joined over its index lists. Lists are ordered by set size, and
+   positions whose sets are too small or too large are skipped. The overlaps
    of a set are derived from those of the similar set before it: only the lists
-   of n-grams in which both differ are read. Groups of any size are split into blocks,
-   and every pair of blocks meets in a task of its own.
+   of n-grams in which both differ are read. Large groups are cut into classes of set
+   size and these into blocks; only blocks of the same or the next class meet, each
+   pair in a task of its own.
 
 Only a spanning forest of the links leaves a task, never all pairs of a group.
 """
@@ -20,14 +21,16 @@ Only a spanning forest of the links leaves a task, never all pairs of a group.
 from __future__ import annotations
 
 import hashlib
-import zlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.window import Window
 
 from gantry.llm.common import map_column, numbered, stage
 from gantry.llm.components import connected_components
@@ -36,6 +39,7 @@ WORDS = 5
 PERCENT = 80
 COUNTED_SHARE = 0.3  # of all possible n-grams, for the first step; any value gives the same links
 BLOCK = 2048  # sets
+SKIPPED = 64  # positions of an index list that are read or skipped together
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -46,7 +50,7 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     parts = (text or "").encode().lower().split()  # bytes know ASCII case and white space only
     if not parts:
         return np.empty(0, np.int64)
-    codes = np.fromiter(map(zlib.crc32, parts), np.uint64, len(parts))
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(parts))
     span = min(words, len(parts))
     grams = np.full(len(parts) - span + 1, span, np.uint64)
     for i in range(span):
@@ -125,32 +129,37 @@ def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
 
 def similar_pairs(sizes: np.ndarray, grams: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each set its similar sets of the same size or larger, by position; ``sizes`` must not decrease."""
-    owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+    n = len(grams)
+    lengths = [len(g) for g in grams]
     names, index = np.unique(np.concatenate(grams), return_inverse=True)
-    order = np.argsort(index, kind="stable")  # index lists, each in order of set size
-    lists, ends = owner[order], np.searchsorted(index[order], np.arange(len(names) + 1))
-    members = np.split(index, np.cumsum([len(g) for g in grams])[:-1])
+    # One index list after another, each in order of position; a search finds where to enter and leave it.
+    entries = np.sort(index * n + np.repeat(np.arange(n), lengths))
+    owners = entries % n
+    members = np.split(index, np.cumsum(lengths)[:-1])
+    last = np.searchsorted(sizes, sizes * 100 // percent, side="right")
 
-    def add(counts: np.ndarray, which: np.ndarray, sign: int) -> None:
+    def add(counts: np.ndarray, which: np.ndarray, sign: int, low: int, high: int) -> None:
         if len(which):
-            counts += sign * np.bincount(np.concatenate([lists[ends[g] : ends[g + 1]] for g in which]), minlength=len(counts))
+            begin, end = np.searchsorted(entries, which * n + low), np.searchsorted(entries, which * n + high)
+            read = np.concatenate([owners[a:b] for a, b in zip(begin, end)])
+            counts += sign * np.bincount(read, minlength=n)
 
-    counts, before = np.zeros(len(grams), np.int64), np.empty(0, np.int64)
+    counts, before, low, high = np.zeros(n, np.int64), np.empty(0, np.int64), 0, 0
     # Sets that begin alike follow each other, so that few lists change between them.
     begin = np.array([m.min() for m in members])
     for i in np.lexsort((sizes, begin)):
         here = members[i]
         new, gone = np.setdiff1d(here, before), np.setdiff1d(before, here)
-        if len(new) + len(gone) < len(here):
-            add(counts, new, 1)
-            add(counts, gone, -1)
-        else:
+        if low <= i and last[i] <= high and len(new) + len(gone) < len(here):
+            add(counts, new, 1, low, high)
+            add(counts, gone, -1, low, high)
+        else:  # some positions more than needed, so that the sets that follow can use the counts
+            low, high = i, min(n, last[i] + SKIPPED)
             counts[:] = 0
-            add(counts, here, 1)
+            add(counts, here, 1, low, high)
         before = here
-        last = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
-        both = counts[i + 1 : last]
-        yield i, i + 1 + np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[i + 1 : last] - both))
+        both, larger = counts[i + 1 : last[i]], sizes[i + 1 : last[i]]
+        yield i, i + 1 + np.flatnonzero(100 * both >= percent * (sizes[i] + larger - both))
 
 
 def link_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -174,26 +183,54 @@ def link_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def link_sets(sets: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
-    """Links ``a, b`` between sets that connect all sets that similar pairs connect."""
-    groups = stage(candidate_groups(sets, percent), "groups")
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+def block_meetings(groups: DataFrame, percent: int, block: int) -> DataFrame:
+    """``set_id, part, split, meeting``: the tasks in which each of ``set_id, size, component`` meets others.
+
+    Small groups share tasks, by a hash. The sets of a large one are cut into classes by
+    size, so wide that similar sets lie in the same or neighbouring ones, and
+    each class into blocks.
+    """
+    size_class = F.floor(F.log("size") / (1.001 * math.log(100 / percent))).cast("int")
+    classed = groups.withColumn("class", size_class)
+    classes = classed.groupBy("component", "class").agg(F.count(F.lit(1)).alias("_sets"))
     shares = -(-groups.count() // block) or 1
-    blocks = F.ceil(F.col("members") / block).cast("int")
-    placed = groups.join(sizes, "component").select(
-        F.col("node").alias("set_id"),
-        # Small groups share tasks, by a hash; the blocks of a large one meet in pairs.
-        F.when(blocks > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(shares))).alias("part"),
-        blocks.alias("blocks"),
-        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"),
+    every, along = Window.partitionBy("component"), Window.partitionBy("component").orderBy("class")
+    blocks = F.ceil(F.col("_sets") / block).cast("int")
+
+    def beside(step: int):  # blocks of the class one below or above
+        there = F.lag(F.struct("class", "blocks"), step).over(along)
+        return F.when(there["class"] == F.col("class") - step, there["blocks"]).otherwise(0)
+
+    classes = classes.withColumn("blocks", blocks).select(
+        "component", "class", "blocks", (F.sum("_sets").over(every) > block).alias("split"),
+        beside(1).alias("below"), beside(-1).alias("above"),
     )
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    met = placed.select("set_id", "part", "blocks", "block", others).select(
-        "set_id", "part", "blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+
+    def numbers(count):
+        return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+
+    def meeting(low_class, low, high):
+        return F.concat_ws("-", low_class.cast("string"), low.cast("string"), high)
+
+    inside = F.transform(numbers(F.col("blocks")), lambda o: meeting(F.col("class"), F.least(own, o), F.greatest(own, o).cast("string")))
+    below = F.transform(numbers(F.col("below")), lambda o: meeting(F.col("class") - 1, o, F.concat(F.lit("next"), own)))
+    above = F.transform(numbers(F.col("above")), lambda o: meeting(F.col("class"), own, F.concat(F.lit("next"), o)))
+    meetings = F.when(F.col("split"), F.concat(inside, below, above)).otherwise(F.array(F.lit("")))
+    part = F.when(F.col("split"), F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(shares)))
+    return classed.join(classes, ["component", "class"]).select(
+        "set_id", part.alias("part"), "split", F.explode(meetings).alias("meeting")
     )
+
+
+def link_sets(sets: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+    """Links ``a, b`` between sets that connect all sets that similar pairs connect."""
+    found = candidate_groups(sets, percent).withColumnRenamed("node", "set_id")
+    groups = stage(found.join(sets.select("set_id", "size"), "set_id"), "groups")
     return (
-        met.join(sets, "set_id")
-        .groupBy("part", (F.col("blocks") > 1).alias("split"), "low", "high")
+        block_meetings(groups, percent, block)
+        .join(sets, "set_id")
+        .groupBy("part", "split", "meeting")
         .applyInPandas(lambda rows: link_block(rows, percent), "a long, b long")
     )
 

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gantry.llm import exact_dedup, language, licenses, mixing, packing, quality_classifier, quality_rules
 from gantry.llm import repeated_text, similarity_join
@@ -70,7 +71,7 @@ def test_exact_duplicates(docs):
 
 
 def test_equal_digests_of_different_texts_are_told_apart(docs):
-    from pyspark.sql import functions as F
+
 
     found = exact_dedup.find_duplicates(docs.select("doc_id", "text"), digest=lambda t: (F.length(t) % 3).cast("string"))
     best = {text: max(i for i in TEXT if TEXT[i] == text) for text in TEXT.values()}
@@ -331,3 +332,28 @@ def test_classifier_finds_marked_documents(spark):
 )
 def test_empty_tables_stay_empty(nothing, apply):
     assert apply(nothing).count() == 0
+
+
+def test_texts_of_one_word_are_linked_by_the_word_itself(spark):
+    # Two words with the same CRC-32, and one of them again in capitals.
+    docs = spark.createDataFrame([(1, "plumless"), (2, "buckeroo"), (3, "PLUMLESS")], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similarity_join.mark_near_duplicates(docs).collect()}
+    assert found == {1: 1, 2: 2, 3: 1}
+
+
+def test_blocks_of_very_different_sizes_never_meet(spark):
+    sizes = [(i, 10 * 2 ** (i % 6), 1) for i in range(600)]
+    met = similarity_join.block_meetings(spark.createDataFrame(sizes, "set_id long, size long, component long"), 80, 20)
+    tasks = met.groupBy("part", "meeting").count().count()
+    assert tasks == 6 * (5 * 6 // 2)  # six sizes of five blocks each, against 465 pairs of all thirty blocks
+    close = [(i, 100 + i % 40, 1) for i in range(400)]
+    met = similarity_join.block_meetings(spark.createDataFrame(close, "set_id long, size long, component long"), 80, 20)
+    together = {(a, b) for group in met.groupBy("meeting").agg(F.collect_list("set_id")).collect() for a in group[1] for b in group[1]}
+    assert all((a, b) in together for a, x, _ in close for b, y, _ in close if 80 * max(x, y) <= 100 * min(x, y))
+
+
+def test_the_mix_does_not_depend_on_how_the_table_is_stored(docs):
+    def taken(df):
+        return {r.doc_id: r.taken for r in mixing.mix_sources(df).collect()}
+
+    assert taken(docs.repartition(5, "n_chars", "doc_id")) == taken(docs.coalesce(1))
