@@ -13,7 +13,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Container
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from importlib import resources
@@ -28,8 +29,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"  # comments
     r"|<(?:script|style|noscript|template|title|textarea|select|svg|iframe)\b.*?"
     r"(?:</(?:script|style|noscript|template|title|textarea|select|svg|iframe)\s*>|\Z)"  # no text of the page
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>"  # tags with a stray quote
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)>"  # a quote opens a value after = only
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -44,6 +44,10 @@ INLINE = frozenset(
 EMPTY = frozenset("area base col embed hr link meta param source track".split())
 # Elements that lay out a page; the others hold text and mostly go with their parent.
 LAYOUT = frozenset("article aside body div footer form header html main nav section".split())
+PAGE = frozenset("html head body".split())
+# Elements whose own text is a paragraph without a tag.
+HOLDERS = LAYOUT | {"", "center", "td"}
+DEEPEST = 512  # levels; what is nested deeper counts as part of the last one
 # Opening one of these ends an open element of the listed kinds, up to the element that holds them.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -62,35 +66,59 @@ class Node:
     parent: int
     chars: int = 0
     link_chars: int = 0
-    texts: list = field(default_factory=list)
+    parted: bool = False  # into layout elements
 
 
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The page's block elements, parents first, and its text blocks in order, each with the node that holds it."""
-    nodes, blocks = [Node("", "", -1)], []
-    at, links, begin, run = 0, 0, 0, []
+    nodes, blocks = [Node("", "", -1), Node("body", "", 0)], []  # a page has a body whether it says so or not
+    at, depth, links, begin, run = 1, 0, 0, 0, []
+    linked = 0  # characters of the run that are links
+    opened, ignored = Counter(), Counter()  # by tag: open elements, and those nested too deep
 
     def text(piece: str) -> None:
+        nonlocal linked
         run.append(unescape(piece) if "&" in piece else piece)
         if links:
-            nodes[at].link_chars += len(piece)
+            linked += len(piece)
 
     def close_block() -> None:
+        nonlocal linked
         joined = " ".join("".join(run).split())
         run.clear()
         if joined:
-            nodes[at].chars += len(joined)
-            blocks.append((at, joined))
+            node = at
+            if nodes[at].tag in HOLDERS:
+                nodes.append(Node("p", "", at))
+                node = len(nodes) - 1
+            nodes[node].chars += len(joined)
+            nodes[node].link_chars += linked
+            blocks.append((node, joined))
+        linked = 0
+
+    def leave(tags: Container[str], holders: Container[str] = ()) -> None:
+        """Close elements up to the outermost of ``tags`` inside the next of ``holders``; the first one if there are none."""
+        nonlocal at, depth
+        up = at
+        while up > 1 and nodes[up].tag not in holders:
+            parent = nodes[up].parent
+            if nodes[up].tag in tags:
+                while at != parent:
+                    opened[nodes[at].tag] -= 1
+                    at, depth = nodes[at].parent, depth - 1
+                if not holders:
+                    return
+            up = parent
 
     for found in MARKUP.finditer(html):
         start = found.start()
         if start > begin:
             text(html[begin:start])
         begin = found.end()
-        tag = found[2] or found[5]
+        tag = found[2]
         if tag is None:
             continue
-        tag, closing = tag.lower(), found[1] or found[4]
+        tag, closing = tag.lower(), found[1]
         if tag in INLINE:
             if tag == "a":
                 links = 0 if closing else 1
@@ -99,27 +127,32 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         close_block()
         if closing:
-            up = at
-            while up > 0 and nodes[up].tag != tag:
-                up = nodes[up].parent
-            if up > 0:
-                at, links = nodes[up].parent, 0
+            if ignored[tag]:
+                ignored[tag] -= 1
+            elif opened[tag]:  # a stray end tag closes nothing
+                leave({tag})
+                links = 0
             continue
         if tag in EMPTY:
             continue
+        names = " ".join(a or b or c for a, b, c in NAMES.findall(found[3])).lower()
+        if tag in PAGE:
+            if tag == "body":
+                nodes[1].names = names
+            continue
         ended, holders = ENDS.get(tag, (None, None))
         if ended is None:
             if nodes[at].tag == "p":  # a paragraph holds no blocks
-                at = nodes[at].parent
-        else:
-            up = at
-            while up > 0 and nodes[up].tag not in holders:
-                if nodes[up].tag in ended:
-                    at = nodes[up].parent
-                up = nodes[up].parent
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(found[3] or found[6] or "")).lower()
+                leave({"p"})
+        elif any(opened[t] for t in ended):
+            leave(ended, holders)
+        if depth == DEEPEST:
+            ignored[tag] += 1
+            continue
         nodes.append(Node(tag, names, at))
-        at = len(nodes) - 1
+        nodes[at].parted |= tag in LAYOUT
+        at, depth = len(nodes) - 1, depth + 1
+        opened[tag] += 1
     text(html[begin:])
     close_block()
     return nodes, blocks
@@ -129,9 +162,10 @@ def signs(node: Node) -> list[tuple]:
     """What speaks for or against a node on its own."""
     found = [("name", word) for word in set(NAME_WORD.findall(node.names))]
     if node.tag in LAYOUT and node.tag != "div":  # a div is anything
-        found.append(("tag", node.tag))
+        found.append(("tag", node.tag, node.tag == "body" and node.parted))
     if node.chars:
-        found.append(("text", node.chars >= 40, min(2, 3 * node.link_chars // node.chars)))
+        length = sum(node.chars >= least for least in (40, 160))
+        found.append(("text", length, min(2, 3 * node.link_chars // node.chars)))
     return found
 
 
@@ -186,7 +220,7 @@ def train_page_model(pages: list[str], smoothing: float = 0.3) -> PageModel:
     Adverts, forms and the like inside a main part do not belong to it.
     """
     marked = re.compile(r"<([a-z]+)([^>]*) data-main>")
-    apart = {"ad", "ads", "aside", "form", "header", "footer", "notice", "share", "comments"}
+    apart = {"ad", "ads", "aside", "form", "header", "footer", "menu", "nav", "notice", "share", "sidebar", "comments"}
     seen: tuple[Counter, Counter] = (Counter(), Counter())
     steps = [[[smoothing, smoothing], [smoothing, smoothing]] for _ in range(2)]
     totals = [0, 0]

@@ -1,8 +1,12 @@
 """Main text of small made-up pages."""
 
+import math
+import time
+from itertools import product
+
 import pytest
 
-from gantry.llm.html_text import extract_text, standard_model
+from gantry.llm.html_text import LAYOUT, extract_text, parse, signs, standard_model
 
 BODY = "A paragraph of the article that is long enough to be told from a menu entry or a button."
 PAGES = {
@@ -22,6 +26,64 @@ PAGES = {
     "unclosed": (f"<article><p>{BODY}<!-- never closed <p>gone", BODY),
 }
 
+PARAGRAPHS = [BODY, "A short one.", BODY.replace("article", "story"), "And the end."]
+MARKED = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+BROKEN = "<br><br>".join(PARAGRAPHS)
+# Pages without names or elements that tell their parts, as people wrote them by hand.
+PLAIN = {
+    "body": f"<html><body>{MARKED}</body></html>",
+    "fragment": MARKED,
+    "menu above": f"<body><nav><a href=/>Home</a></nav>{MARKED}<footer><p>All rights reserved by the owners of this site.</p></footer></body>",
+    "table": f"<body><table><tr><td>{MARKED}</td></tr></table></body>",
+    "table with menu": f"<body><table><tr><td><a href=/>Home</a> <a href=/b>News of the day</a></td><td>{MARKED}</td></tr></table></body>",
+    "div": f"<body><div>{MARKED}</div></body>",
+    "nested divs": f"<body><div><div>{MARKED}</div></div></body>",
+}
+
+
+@pytest.mark.parametrize("name", PLAIN)
+def test_plain_pages_keep_all_their_text(name):
+    assert standard_model().main_text(PLAIN[name]) == "\n\n".join(PARAGRAPHS)
+
+
+@pytest.mark.parametrize("page", [f"<body>{BROKEN}</body>", f"<div>{BROKEN}</div>", BROKEN, " ".join(PARAGRAPHS)])
+def test_lines_parted_by_breaks_are_one_block(page):
+    assert standard_model().main_text(page) == " ".join(PARAGRAPHS)
+
+
+def test_a_page_of_one_paragraph():
+    assert standard_model().main_text(f"<html><body><p>{BODY}</p></body></html>") == BODY
+
+
+def test_stray_apostrophes_lose_nothing():
+    page = f"<article><p title=it's>{BODY} Don't stop.</p><p title='a > b' lang=\"x'y\">It's fine.</p><p title=\"open>{BODY}</p></article>"
+    assert standard_model().main_text(page) == f"{BODY} Don't stop.\n\nIt's fine.\n\n{BODY}"
+
+
+def test_time_follows_length_however_deep_the_nesting():
+    def seconds(n):
+        began = time.process_time()
+        parse("<div>" * n + BODY + "</section>" * n + "<ul>" + "<li><div>" * n)
+        return time.process_time() - began
+
+    seconds(1000)
+    assert seconds(40_000) < 20 * seconds(5_000)
+
+
+def test_marginals_match_the_sum_over_all_states():
+    model = standard_model()
+    nodes, _ = parse(f"<body><div class=menu><a href=/>Home</a></div><div><p>{BODY}</p><table><tr><td>{BODY}</table></div></body>")
+    total, on = 0.0, [0.0] * len(nodes)
+    for states in product((0, 1), repeat=len(nodes) - 1):
+        states = (0, *states)  # the page as a whole is not main text
+        weight = 1.0
+        for node, state in zip(nodes[1:], states[1:]):
+            weight *= model.steps[node.tag in LAYOUT][states[node.parent]][state]
+            weight *= math.exp(sum(model.odds.get(s, 0.0) for s in signs(node))) if state else 1.0
+        total += weight
+        on = [o + weight * s for o, s in zip(on, states)]
+    assert model.marginals(nodes) == pytest.approx([o / total for o in on])
+
 
 @pytest.mark.parametrize("name", PAGES)
 def test_main_text(name):
