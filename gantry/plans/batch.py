@@ -10,8 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantry.operators import areas, export, flow, health, logs, quality, routes, sampling, speed, trips, windows
-from gantry.plans.common import use_utc
+from gantry.operators import (
+    areas,
+    clocks,
+    common_routes,
+    export,
+    flow,
+    health,
+    incidents,
+    logs,
+    quality,
+    routes,
+    sampling,
+    speed,
+    trips,
+    windows,
+)
+from gantry.plans.common import store, use_utc
 from gantry.sources import feed as feed_codec
 from gantry.sources.lines import parse_passage_lines as _parse
 from gantry.sources.tables import read_cameras, read_checkpoints, read_passage_feed, read_passage_lines, read_passages
@@ -348,3 +363,18 @@ def companion_vehicles(spark: SparkSession, root: str) -> DataFrame:
 def flow_forecast(spark: SparkSession, root: str, day: str = FORECAST_DAY) -> DataFrame:
     """Expected flow of every checkpoint in each hour of a day."""
     return flow.flow_forecast(_p(spark, root), day)
+
+
+def speed_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """When and where traffic suddenly slowed down."""
+    return incidents.speed_incidents(_p(spark, root), store)
+
+
+def frequent_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Routes of any length taken by at least 50 vehicles."""
+    return common_routes.frequent_routes(_p(spark, root), store)
+
+
+def camera_clock_errors(spark: SparkSession, root: str) -> DataFrame:
+    """How far each camera's clock is off."""
+    return clocks.clock_errors(store(clocks.camera_moves(_p(spark, root))), store)

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from gantry.session import fresh_path
 
 
 def use_utc(spark: SparkSession) -> None:
     """Passage times are UTC; hour and day boundaries are taken in UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def store(df: DataFrame) -> DataFrame:
+    """``df`` written to the work folder and read back, so that what follows does not compute it again."""
+    path = fresh_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

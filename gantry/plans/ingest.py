@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantry.operators import quality
+from gantry.operators import misreadings, quality
 from gantry.plans.common import use_utc
 from gantry.schema import PASSAGE_COLUMNS
 from gantry.session import fresh_path, remove_path
@@ -32,7 +32,7 @@ from gantry.sources.lines import (
     text_rows,
     valid_passages,
 )
-from gantry.sources.tables import read_cameras, read_passage_feed, read_passage_lines, read_passages
+from gantry.sources.tables import read_cameras, read_checkpoints, read_passage_feed, read_passage_lines, read_passages
 
 
 @contextmanager
@@ -207,3 +207,14 @@ def clean_passages(spark: SparkSession, root: str) -> DataFrame:
     database, _ = new_database(spark, "clean_passages")
     catalog.append_passages(spark, database, quality.clean_passages(read_passages(spark, root)))
     return catalog.read_table_passages(spark, database)
+
+
+def repair_misread_plates(spark: SparkSession, root: str) -> DataFrame:
+    """The misread sightings found; all passages go to a new table with these plates put right."""
+    use_utc(spark)
+    database, location = new_database(spark, "repaired_plates")
+    passages = read_passages(spark, root)
+    misreadings.misread_plates(passages, read_checkpoints(spark, root)).write.parquet(f"{location}/misread")
+    misread = spark.read.parquet(f"{location}/misread")
+    catalog.append_passages(spark, database, misreadings.repair_plates(passages, misread))
+    return misread
