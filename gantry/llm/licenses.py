@@ -38,6 +38,15 @@ NOTICES = {
     "provided that the following conditions are met",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-4.0": "licensed under a Creative Commons Attribution 4.0 International License",
+    "cc0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+    "to this work",
+    "epl-2.0": "made available under the terms of the Eclipse Public License 2.0",
+    "bsl-1.0": "Distributed under the Boost Software License, Version 1.0",
+    "isc-terms": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+    "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "zlib-terms": "Permission is granted to anyone to use this software for any purpose, including commercial "
+    "applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
 # What makes a notice this license: one pair of words of each list must stand in it.
@@ -48,6 +57,8 @@ NAMED_BY = {
     "gpl-2.0": [["version 2", "version * 2", "license 2", "license * 2"]],
     "mpl-2.0": [["the mozilla", "mozilla public"], ["v 2", "2 0"]],
     "cc-by-4.0": [["attribution 4", "4 0"]],
+    "epl-2.0": [["the eclipse", "eclipse public"], ["license 2", "2 0"]],
+    "bsl-1.0": [["the boost", "boost software"], ["version 1", "1 0"]],
 }
 
 # Pairs of words that turn a notice into that of another license.

@@ -158,7 +158,8 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", section:
     ``quality`` is the probability that the document is good, ``toxic`` that it
     is toxic; it is kept when it is more likely good and not toxic. A null or
     wordless text has no evidence of its own and takes its section's rates.
-    Null hosts and sections count as groups of their own.
+    Null hosts and sections count as groups of their own. A trait without any label is
+    null in the result, and so is ``kept``.
     """
     model = train_classifier(docs, labels)
     known = labels.agg((1 - F.avg("quality")).alias("bad"), F.avg("toxic").alias("toxic")).first()
@@ -173,6 +174,9 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", section:
         same = F.col(host).eqNullSafe(F.col("_host")) & F.col(section).eqNullSafe(F.col("_section"))
         odds = F.col(trait) + logit(F.col("_rate"))
         judged = judged.join(rates, same).withColumn(trait, 1 / (1 + F.exp(-odds))).drop("_host", "_section", "_rate")
+    for trait in TRAITS:
+        if known[trait] is None:
+            judged = judged.withColumn(trait, F.lit(None).cast("double"))
     return judged.select(
         "doc_id", (1 - F.col("bad")).alias("quality"), "toxic", ((F.col("bad") < 0.5) & (F.col("toxic") < 0.5)).alias("kept")
     )

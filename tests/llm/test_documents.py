@@ -280,7 +280,7 @@ def test_notices_may_differ_by_one_word(spark):
     altered = []
     for label, notice in licenses.NOTICES.items():
         words = re.findall(r"[A-Za-z0-9]+", notice)
-        telling = {"2", "3", "4", "0", "Apache", "GNU", "Mozilla"}  # another word there is another license
+        telling = {"1", "2", "3", "4", "0", "Apache", "Boost", "Eclipse", "GNU", "Mozilla"}  # another word there is another license
         for i, word in enumerate(words):
             if word != "0":
                 altered.append((label, [*words[:i], "extra", *words[i:]]))
@@ -319,6 +319,8 @@ def test_classifier_finds_marked_documents(spark):
     assert len(found) == len(texts)
     unseen = range(300, 400)
     assert sum(found[i].kept == (i % 5 > 0 and i % 4 > 0) for i in unseen) >= 0.9 * len(unseen)
+    unknown = quality_classifier.classify(docs, labels.limit(0)).distinct().select("quality", "toxic", "kept").distinct()
+    assert [tuple(r) for r in unknown.collect()] == [(None, None, None)]
 
 
 @pytest.mark.parametrize(
@@ -357,3 +359,13 @@ def test_the_mix_does_not_depend_on_how_the_table_is_stored(docs):
         return {r.doc_id: r.taken for r in mixing.mix_sources(df).collect()}
 
     assert taken(docs.repartition(5, "n_chars", "doc_id")) == taken(docs.coalesce(1))
+
+
+def test_state_of_an_earlier_run_goes_on_counting(spark, tmp_dir):
+    source, checkpoint = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "state")
+    schema = "digest string, doc_id long, row long"
+    for i, rows in enumerate([[("a", 1, 1), ("b", 2, 2)], [("a", 5, 3), ("c", 3, 4)]]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
+        exact_dedup.update_digest_state(spark.readStream.schema(schema).parquet(source), checkpoint)
+        state = {r.digest: (r.keep.doc_id, r.n) for r in exact_dedup.read_digest_state(spark, checkpoint).collect()}
+        assert state == [{"a": (1, 1), "b": (2, 1)}, {"a": (5, 2), "b": (2, 1), "c": (3, 1)}][i]
