@@ -2,23 +2,29 @@
 
 A rolling hash picks triggers in each text: of all short strings inside a window of
 ``length`` bytes, the one with the smallest hash. Windows with the same trigger form
-a phrase, so equal passages are parsed into equal phrases wherever they stand.
-Sorting all phrases by trigger and content, equal ones in corpus order, is the part
-of a suffix array that matters here:
-
-* Of equal phrases only the first is new. All windows of the others are repeats.
-* A phrase whose trigger no other phrase has is new throughout.
-* Different phrases with the same trigger, as at the ends of a copied passage, have
-  their windows sorted one by one in the same way.
-
-Each sort is spread by hash, and tasks first settle what repeats within a batch, so
-that even a passage found in a third of all documents sends few rows to one task.
+a phrase, so equal passages are parsed into equal phrases wherever they stand. The
+different phrases are the dictionary, their order in the texts is the parse. Every
+window lies in one phrase, so two sorts say which windows stood earlier:
+
+* The parse is sorted by trigger and phrase, equal ones in corpus order. The first
+  of equal phrases enters the dictionary; all windows of the others are repeats.
+* Equal windows have equal triggers, so an entry whose trigger no other has is new.
+  The suffixes of entries that share a trigger, as at the ends of a copied passage,
+  are sorted by their bytes. Neighbours that agree in ``length`` bytes hold the same
+  window, and all but the first in the corpus are repeats.
+
+Both sorts are spread by trigger, and tasks first settle what repeats within a batch,
+so that even a passage found in a third of all documents sends few rows to one task.
+A trigger with more than ``TOGETHER`` entries, as at the end of such a passage, has its
+windows sorted by two hashes instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +37,16 @@ from gantry.llm.common import stage
 LENGTH = 100  # bytes
 TRIGGER = 24  # bytes
 SEGMENT = 1 << 19  # windows of a text that are parsed at once
+TOGETHER = 2048  # dictionary entries whose suffixes one task sorts at once
 
-_random = np.random.default_rng(20_240_304)
-BYTE_CODES = _random.integers(0, 2**64, 256, np.uint64)
+BYTE_CODES, OTHER_CODES = np.random.default_rng(20_240_304).integers(0, 2**64, (2, 256), np.uint64)
 FACTOR = 0x5851F42D4C957F2D
 POWERS = np.multiply.accumulate(np.full(SEGMENT + LENGTH + 1, FACTOR, np.uint64))
 INVERSES = np.multiply.accumulate(np.full(SEGMENT + LENGTH + 1, pow(FACTOR, -1, 2**64), np.uint64))
 ROW = pa.schema([("trigger", pa.int64()), ("phrase", pa.int64()), ("doc", pa.int64()), ("variant", pa.int64()),
                  ("start", pa.int64()), ("windows", pa.int64())])
+SPAN = pa.schema([*(ROW.field(name) for name in ("doc", "variant", "start", "windows", "trigger")), ("state", pa.int8())])
+REPEATED, SHARED, CROWDED = 0, 1, 2  # a span repeats, has a trigger that other entries share, or that very many do
 
 
 def mixed(codes: np.ndarray) -> np.ndarray:
@@ -49,9 +57,9 @@ def mixed(codes: np.ndarray) -> np.ndarray:
 class RollingHash:
     """Hashes of any substrings of a text of at most ``SEGMENT + LENGTH`` bytes."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, codes: np.ndarray = BYTE_CODES):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[data] * POWERS[: len(data)], out=self.sums[1:])
+        np.cumsum(codes[data] * POWERS[: len(data)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[start]) * INVERSES[start])
@@ -138,65 +146,115 @@ def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     inside = [(s - offset, n) for s, n in wanted if offset <= s < offset + SEGMENT]
                     if inside:
                         at = np.concatenate([np.arange(s, s + n) for s, n in inside])
-                        code = RollingHash(data).of(at, at + LENGTH).view(np.int64)
+                        hashes = (RollingHash(data, c).of(at, at + LENGTH) for c in (BYTE_CODES, OTHER_CODES))
                         same = np.full((2, len(at)), [[doc], [variant]], np.int64)
-                        parts.append((code, np.zeros_like(at), *same, at + offset, np.ones_like(at)))
+                        parts.append((*(h.view(np.int64) for h in hashes), *same, at + offset, np.ones_like(at)))
             yield from combined(parts)
 
 
-def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans that repeat (``windows`` above 0) or must be looked at window by window (below 0).
+def settle(batches: Iterator[pa.RecordBatch], together: int) -> Iterator[pa.RecordBatch]:
+    """Spans that repeat, and dictionary entries that share their trigger.
 
-    Rows come sorted. Only the last new phrase is carried from batch to batch,
-    as it is open whether the next one shares its trigger.
+    Rows come sorted. Entries of the last trigger, at most ``together``, are carried
+    from batch to batch, as it is open how many will share it.
     """
-    out = pa.schema([ROW.field(i) for i in range(2, 6)])
-    last, waiting, shared = None, None, False  # previous row's hashes, last new phrase, whether it has company
 
-    def spans(rows: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(r) for r in rows], schema=out)
+    def spans(rows: list[np.ndarray], state: int) -> pa.RecordBatch:
+        columns = [*rows[2:], rows[0], np.full(len(rows[0]), state, np.int8)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=SPAN)
 
+    last, crowded = None, None  # hashes of the row before; the trigger found to be crowded
+    waiting = [np.zeros(0, np.int64)] * len(ROW)
     for batch in batches:
         columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        if not len(columns[0]):
-            continue
         known = columns[5] < 0
         if known.any():
-            yield spans([*(c[known] for c in columns[2:5]), -columns[5][known]])
+            yield spans([*(c[known] for c in columns[:5]), -columns[5][known]], REPEATED)
             columns = [c[~known] for c in columns]
-            if not len(columns[0]):
-                continue
+        if not len(columns[0]):
+            continue
         trigger, phrase = columns[:2]
         again = np.zeros(len(trigger), np.bool_)
         again[1:] = (trigger[1:] == trigger[:-1]) & (phrase[1:] == phrase[:-1])
         again[0] = last == (trigger[0], phrase[0])
         last = (trigger[-1], phrase[-1])
-        yield spans([c[again] for c in columns[2:]])
-        new = [c[~again] for c in columns]
-        if not len(new[0]):
-            continue
-        if waiting is not None:
-            new = [np.concatenate([w, c]) for w, c in zip(waiting, new)]
-        next_same = new[0][1:] == new[0][:-1]
-        company = np.zeros(len(new[0]), np.bool_)
-        company[1:] |= next_same
-        company[:-1] |= next_same
-        company[0] |= shared
-        waiting, shared = [c[-1:] for c in new], bool(company[-1])
-        yield spans([*(c[:-1][company[:-1]] for c in new[2:5]), -new[5][:-1][company[:-1]]])
-    if waiting is not None and shared:
-        yield spans([*waiting[2:5], -waiting[5]])
-
-
-def sorted_spans(rows: DataFrame, name: str) -> DataFrame:
+        yield spans([c[again] for c in columns], REPEATED)
+
+        entries = [np.concatenate([w, c[~again]]) for w, c in zip(waiting, columns)]
+        _, group, sizes = np.unique(entries[0], return_inverse=True, return_counts=True)
+        company = sizes[group]
+        many = (company > together) | (entries[0] == crowded)
+        yield spans([c[many] for c in entries], CROWDED)
+        if many.any():
+            crowded = entries[0][many][-1]
+        still_open = ~many & (entries[0] == last[0])
+        yield spans([c[~many & ~still_open & (company > 1)] for c in entries], SHARED)
+        waiting = [c[still_open] for c in entries]
+    if len(waiting[0]) > 1:
+        yield spans(waiting, SHARED)
+
+
+def entry_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the listed dictionary entries (columns ``doc, variant, text, spans``)."""
+    names = ["trigger", "doc", "variant", "start", "entry"]
+    for whole in batches:
+        for begin in range(0, whole.num_rows, 1024):
+            made = []
+            for doc, variant, text, spans in zip(*(c.to_pylist() for c in whole.slice(begin, 1024).columns)):
+                data = text.encode()
+                for s in spans:
+                    at = s["start"]
+                    made.append((s["trigger"], doc, variant, at, data[at : at + s["windows"] + LENGTH - 1]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made)], names=names)
+
+
+def earlier_suffixes(entries: list[tuple]) -> Iterator[tuple[int, int, int]]:
+    """``doc, variant, start`` of each window that an earlier place in the corpus holds too.
+
+    ``entries`` are ``trigger, doc, variant, start, bytes``, all with the same trigger.
+    """
+    suffixes = sorted(
+        (entry[k : k + LENGTH], doc, variant, start + k)
+        for _, doc, variant, start, entry in entries
+        for k in range(len(entry) - LENGTH + 1)
+    )
+    for before, suffix in zip(suffixes, suffixes[1:]):
+        if before[0] == suffix[0]:
+            yield suffix[1:]
+
+
+def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated spans among dictionary entries, which come sorted by trigger."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    found = []
+
+    def spans() -> pa.RecordBatch:
+        doc, variant, start = np.array(sorted(found), np.int64).reshape(-1, 3).T
+        follows = (doc[1:] == doc[:-1]) & (variant[1:] == variant[:-1]) & (start[1:] == start[:-1] + 1)
+        first = np.flatnonzero(np.concatenate([[True], ~follows]))
+        windows = np.diff(np.append(first, len(start)))
+        columns = [doc[first], variant[first], start[first], windows]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=SPAN.names[:4])
+
+    for _, entries in groupby(rows, key=lambda row: row[0]):
+        found += earlier_suffixes(list(entries))
+        if len(found) > 100_000:
+            yield spans()
+            found.clear()
+    if found:
+        yield spans()
+
+
+def sorted_spans(rows: DataFrame, name: str, together: int) -> DataFrame:
     """Sort phrases by trigger, content and place in the corpus, and settle them."""
     order = ["trigger", "phrase", "doc", "variant", "start"]
     placed = rows.repartition("trigger").sortWithinPartitions(*order)
-    return stage(placed.mapInArrow(settle, "doc long, variant long, start long, windows long"), name)
+    kinds = "doc long, variant long, start long, windows long, trigger long, state byte"
+    return stage(placed.mapInArrow(partial(settle, together=together), kinds), name)
 
 
-def by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc", "variant").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+def by_document(spans: DataFrame, *more: str) -> DataFrame:
+    return spans.groupBy("doc", "variant").agg(F.collect_list(F.struct("start", "windows", *more)).alias("spans"))
 
 
 def cut(text: str | None, spans: list[dict]) -> tuple[int, int, int, str, str]:
@@ -212,18 +270,33 @@ def cut(text: str | None, spans: list[dict]) -> tuple[int, int, int, str, str]:
     return len(data), int(gone.sum()), runs, hashlib.sha256(rest).hexdigest(), rest.decode(errors="ignore")
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
+def find_repeats(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
     """``doc, variant, spans``: the repeated windows of each document that has any.
 
     ``docs`` has ``doc`` (the order of the corpus), ``variant`` (tells texts with
-    the same ``doc`` apart) and ``text``.
+    the same ``doc`` apart) and ``text``. Suffixes of up
+    to ``together`` phrases with the same trigger are sorted in one task; the windows
+    of more are spread.
     """
+    texts = docs.select("doc", "variant", "text")
+    place = ["doc", "variant", "start", "windows"]
     kinds = "trigger long, phrase long, doc long, variant long, start long, windows long"
-    found = sorted_spans(docs.select("doc", "variant", "text").mapInArrow(parse_texts, kinds), "phrases")
-    mixed_up = by_document(found.where("windows < 0").withColumn("windows", -F.col("windows")))
-    texts = docs.join(mixed_up, ["doc", "variant"]).select("doc", "variant", "text", "spans")
-    single = sorted_spans(texts.mapInArrow(single_windows, kinds), "windows")
-    return by_document(found.unionByName(single).where("windows > 0"))
+    parsed = sorted_spans(texts.mapInArrow(parse_texts, kinds), "phrases", together)
+    repeated = parsed.where(F.col("state") == REPEATED).select(place)
+
+    shared = by_document(parsed.where(F.col("state") == SHARED), "trigger")
+    entries = texts.join(shared, ["doc", "variant"]).mapInArrow(
+        entry_bytes, "trigger long, doc long, variant long, start long, entry binary"
+    )
+    suffixes = entries.repartition("trigger").sortWithinPartitions("trigger")
+    found = repeated.unionByName(
+        stage(suffixes.mapInArrow(sort_suffixes, "doc long, variant long, start long, windows long"), "suffixes")
+    )
+    crowded = parsed.where(F.col("state") == CROWDED)
+    if not crowded.isEmpty():
+        windows = texts.join(by_document(crowded), ["doc", "variant"]).mapInArrow(single_windows, kinds)
+        found = found.unionByName(sorted_spans(windows, "windows", together).where(F.col("state") == REPEATED).select(place))
+    return by_document(found)
 
 
 def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:

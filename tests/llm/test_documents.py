@@ -141,6 +141,23 @@ def test_repeated_text(docs):
     assert {i: tuple(r) for i, r in found.items()} == expected
 
 
+def test_crowded_triggers_find_the_same_repeats(docs):
+    texts = docs.select(F.col("doc_id").alias("doc"), F.lit(0).cast("long").alias("variant"), "text")
+
+    def windows(spans):
+        return {(r.doc, s.start + k) for r in spans.collect() for s in r.spans for k in range(s.windows)}
+
+    together = windows(repeated_text.find_repeats(texts))
+    assert together and together == windows(repeated_text.find_repeats(texts, together=2))
+
+
+def test_neighbouring_suffixes_give_the_later_places():
+    # Invented phrases around one passage of 100 bytes, the first in corpus order listed last.
+    passage = b"p" * 60 + b"q" * 40
+    entries = [(0, 5, 0, 10, b"a" + passage), (0, 7, 0, 0, passage + b"b"), (0, 2, 0, 30, b"cc" + passage)]
+    assert sorted(repeated_text.earlier_suffixes(entries)) == [(5, 0, 11), (7, 0, 0)]
+
+
 def test_long_texts_are_parsed_in_segments(docs, monkeypatch):
     whole = list(repeated_text.segments("x" * 5000))
     assert len(whole) == 1
