@@ -3,7 +3,7 @@
 Digests of the texts stream through a stateful aggregation whose state lives on
 disk (RocksDB) and never expires. For each digest it retains the document that
 stays, by an identifier under which the table also holds the content, and how
-many rows had it. Equal digests are a hit; hits are then compared byte for byte,
+many rows had it. A digest that occurs again is a hit; hits are then compared byte for byte,
 and texts that share a digest without being equal are grouped by the text
 itself. Built-in expressions only.
 """
@@ -28,6 +28,10 @@ STATE_SETTINGS = {
 }
 
 
+# Digests that occur again are sent to all tasks, eight bytes each, if there are no more than this.
+MOST_SENT = 2_000_000
+
+
 def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
@@ -75,6 +79,18 @@ def read_digest_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     return state.select("key.digest", F.col("value")[keep].alias("keep"), F.col("value")[n].alias("n"))
 
 
+def _hits(texts: DataFrame, state: DataFrame, most_sent: int) -> DataFrame:
+    """The rows of ``texts`` whose digest occurs again.
+
+    Where these digests are too many to send, all rows are returned; the rest then
+    only costs a comparison with itself.
+    """
+    again = stage(state.where("n > 1").select(F.xxhash64("digest").alias("_code")).distinct(), "digests-again")
+    if again.count() > most_sent:
+        return texts
+    return texts.join(F.broadcast(again), F.xxhash64("digest") == F.col("_code"), "left_semi")
+
+
 def _groups_by_text(rows: DataFrame) -> DataFrame:
     """Decisions of rows whose digest is shared by different texts."""
     groups = rows.groupBy("text").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("n"))
@@ -82,7 +98,10 @@ def _groups_by_text(rows: DataFrame) -> DataFrame:
 
 
 def find_duplicates(
-    docs: DataFrame, row: Column | None = None, digest: Callable[[Column], Column] = sha256
+    docs: DataFrame,
+    row: Column | None = None,
+    digest: Callable[[Column], Column] = sha256,
+    most_sent: int = MOST_SENT,
 ) -> DataFrame:
     """One row per document: ``row, doc_id, keep_id, group_size, kept, digest``.
 
@@ -102,7 +121,7 @@ def find_duplicates(
     update_digest_state(spark.readStream.schema(rows.schema).parquet(source), checkpoint)
     state = read_digest_state(spark, checkpoint)
 
-    hits = docs.select(digest(text).alias("digest"), text.alias("text"))
+    hits = _hits(docs.select(digest(text).alias("digest"), text.alias("text")), state, most_sent)
     unequal = stage(
         hits.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
         .where("low <> high").select("digest"),

@@ -70,10 +70,12 @@ def test_exact_duplicates(docs):
         assert tuple(row) == (i, max(same), len(same), i == max(same), digest)
 
 
-def test_equal_digests_of_different_texts_are_told_apart(docs):
+@pytest.mark.parametrize("most_sent", [0, 1000])
+def test_equal_digests_of_different_texts_are_told_apart(docs, most_sent):
+    def short(text):
+        return (F.length(text) % 3).cast("string")
 
-
-    found = exact_dedup.find_duplicates(docs.select("doc_id", "text"), digest=lambda t: (F.length(t) % 3).cast("string"))
+    found = exact_dedup.find_duplicates(docs.select("doc_id", "text"), digest=short, most_sent=most_sent)
     best = {text: max(i for i in TEXT if TEXT[i] == text) for text in TEXT.values()}
     assert {(r.doc_id, r.keep_id, r.kept) for r in found.collect()} == {
         (i, best[t], i == best[t]) for i, t in TEXT.items()
