@@ -24,16 +24,20 @@ def dedupe_passages(p: DataFrame) -> DataFrame:
     return p.select(*PASSAGE_COLUMNS).distinct()
 
 
-def clean_passages(p: DataFrame) -> DataFrame:
-    """Passages with repaired plates and ids, filed under the UTC day of the sighting, each once.
+def repair_passages(p: DataFrame) -> DataFrame:
+    """Every passage with repaired plate and ids, filed under the UTC day of the sighting.
 
     Plates lose blanks at both ends and a-z become capitals; ids are padded as
-    in ``normalize_ids``. Rows without a time keep their filed day. Cleaning
-    twice equals cleaning once.
+    in ``normalize_ids``. Rows without a time keep their filed day.
     """
     plate = F.translate(F.trim("car"), ascii_lowercase, ascii_uppercase)
     filed = F.coalesce(F.to_date("action_time"), "date")
-    return dedupe_passages(normalize_ids(p.withColumn("car", plate).withColumn("date", filed)))
+    return normalize_ids(p.withColumn("car", plate).withColumn("date", filed)).select(*PASSAGE_COLUMNS)
+
+
+def clean_passages(p: DataFrame) -> DataFrame:
+    """The repaired passages, each once. Cleaning twice equals cleaning once."""
+    return dedupe_passages(repair_passages(p))
 
 
 def passage_quality_by_day(p: DataFrame) -> DataFrame:

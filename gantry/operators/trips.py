@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gantry.operators.ordering import adjacent_pairs, time_bucket
+from gantry.schema import UNREADABLE_PLATE
 
 
 def vehicle_trips(p: DataFrame, max_gap: int = 1800) -> DataFrame:
@@ -45,6 +46,34 @@ def vehicle_trips(p: DataFrame, max_gap: int = 1800) -> DataFrame:
     )
 
 
+def vehicles_on_road(p: DataFrame, max_gap: int = 1800) -> DataFrame:
+    """``minute, vehicles``: how many trips are under way at each full UTC minute.
+
+    A trip of ``vehicle_trips`` counts from its start to its end, both included.
+    Unreadable plates name no vehicle and are left out. Minutes at which nobody is
+    under way are listed too, from the first start to the last end.
+
+    Trips are summed up as changes of the count before any order is needed: the
+    running total sees one row for each minute at which something changes, however
+    heavy the traffic.
+    """
+    trips = vehicle_trips(p.where(F.col("car") != UNREADABLE_PLATE), max_gap)
+    begin, end = (F.unix_micros(c) for c in ("start_time", "end_time"))
+    last = F.floor(end / 60_000_000)
+    enter, leave = -F.floor(-begin / 60_000_000), last + 1
+    # The minute that holds the start opens the range, even if the trip is first counted at the next one.
+    changes = F.array(
+        F.struct(F.floor(begin / 60_000_000).alias("at"), F.lit(0).alias("by")),
+        F.struct(enter.alias("at"), F.lit(1).alias("by")),
+        F.struct(leave.alias("at"), F.lit(-1).alias("by")),
+    )
+    changed = trips.select(F.inline(changes)).groupBy("at").agg(F.sum("by").alias("by"))
+    in_time = Window.orderBy("at")
+    runs = changed.select("at", F.lead("at").over(in_time).alias("next"), F.sum("by").over(in_time).alias("vehicles"))
+    minutes = runs.where(F.col("next").isNotNull()).select(F.explode(F.sequence("at", F.col("next") - 1)).alias("at"), "vehicles")
+    return minutes.select(F.timestamp_seconds(F.col("at") * 60).alias("minute"), "vehicles")
+
+
 def impossible_travel_alerts(p: DataFrame, checkpoints: DataFrame, max_speed: int = 260) -> DataFrame:
     """``car, from_time, from_monitor, to_time, to_monitor, distance_m, speed_kmh``: consecutive
     sightings of a plate that a vehicle at ``max_speed`` km/h could not both have caused.

@@ -350,6 +350,11 @@ def vehicle_trips(spark: SparkSession, root: str) -> DataFrame:
     return trips.vehicle_trips(_p(spark, root))
 
 
+def vehicles_on_road(spark: SparkSession, root: str) -> DataFrame:
+    """How many vehicles are under way at every minute."""
+    return trips.vehicles_on_road(_p(spark, root))
+
+
 def impossible_travel_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Sightings of one plate too far apart for the time between them."""
     return trips.impossible_travel_alerts(_p(spark, root), read_checkpoints(spark, root))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from gantry.operators import misreadings, quality
 from gantry.plans.common import use_utc
 from gantry.schema import PASSAGE_COLUMNS
 from gantry.session import fresh_path, remove_path
-from gantry.sources import catalog
+from gantry.sources import catalog, curated
 from gantry.sources.feed import feed_passages
 from gantry.sources.lines import (
     number_lines,
@@ -139,6 +140,47 @@ def archive_feed(spark: SparkSession, feed: DataFrame, database: str, quarantine
     _append_additions(spark, catalog.new_rows(read.where("reject_reason IS NULL"), existing), database)
 
 
+def update_curated(
+    spark: SparkSession, passages: DataFrame, lines: DataFrame, feed: DataFrame, database: str, quarantine: str
+) -> DataFrame:
+    """Bring stored passages, landed lines and the closed live day into the curated tables of ``database``.
+
+    Rows are repaired as in ``clean_passages`` and each distinct one is stored once. Invalid
+    lines and feed records go to ``quarantine/lines/rejected`` and ``quarantine/feed`` with the reason.
+    Days that gain rows get a new flow summary (see ``gantry.sources.curated``); a
+    second run over the same input adds nothing.
+
+    Returns ``source, date, received, added``: per source (``table``, ``files``, ``feed``) and
+    day its rows, and the distinct ones that neither the curated table nor an
+    earlier source held.
+    """
+    curated.create_curated(spark, database)
+    accounts = fresh_path(spark, "nightly-accounts")
+    records = feed_passages(feed)
+    rejected = records.where("reject_reason IS NOT NULL").select("partition", "offset", "value", "reject_reason")
+    _quarantine(spark, rejected, f"{quarantine}/feed")
+    with _parsed_lines(spark, lines, f"{quarantine}/lines") as parsed:
+        sources = {"table": passages, "files": valid_passages(parsed), "feed": records.where("reject_reason IS NULL")}
+        every = [
+            quality.repair_passages(rows).withColumn("source", F.lit(place)) for place, rows in enumerate(sources.values())
+        ]
+        copies = [F.count_if(F.col("source") == place).alias(name) for place, name in enumerate(sources)]
+        distinct = reduce(DataFrame.unionByName, every).groupBy(*PASSAGE_COLUMNS).agg(F.min("source").alias("first"), *copies)
+        with _staged(spark, distinct, "nightly-rows") as rows:
+            held = catalog.within_days(spark.table(f"{database}.curated_passages"), rows)
+            unseen = rows.join(held, [rows[c].eqNullSafe(held[c]) for c in PASSAGE_COLUMNS], "left_anti")
+            with _staged(spark, unseen, "nightly-additions") as added:
+                by_source = F.array(*[F.struct(F.lit(n).alias("source"), F.col(n).alias("n")) for n in sources])
+                received = rows.select("date", F.inline(by_source)).where("n > 0")
+                received = received.groupBy("source", "date").agg(F.sum("n").alias("received"))
+                source = F.element_at(F.array(*map(F.lit, sources)), F.col("first") + 1).alias("source")
+                gained = added.groupBy(source, "date").agg(F.count(F.lit(1)).alias("added"))
+                counted = received.join(gained, ["source", "date"], "left").fillna(0, "added")
+                counted.write.parquet(accounts)
+                curated.add_passages(spark, database, added)
+    return spark.read.parquet(accounts)
+
+
 def _fresh_database(spark: SparkSession, name: str) -> tuple[str, str]:
     location = fresh_path(spark, name)
     database = f"{name}_{uuid.uuid4().hex[:10]}"
@@ -209,6 +251,14 @@ def clean_passages(spark: SparkSession, root: str) -> DataFrame:
     return catalog.read_table_passages(spark, database)
 
 
+def nightly_update(spark: SparkSession, root: str) -> DataFrame:
+    """All passages, landed lines and feed records of the folder brought into new curated tables."""
+    use_utc(spark)
+    database, location = _fresh_database(spark, "nightly")
+    tables = (read(spark, root) for read in (read_passages, read_passage_lines, read_passage_feed))
+    return update_curated(spark, *tables, database, f"{location}/quarantine")
+
+
 def repair_misread_plates(spark: SparkSession, root: str) -> DataFrame:
     """The misread sightings found; all passages go to a new table with these plates put right."""
     use_utc(spark)

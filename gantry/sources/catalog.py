@@ -52,16 +52,21 @@ def read_table_passages(spark: SparkSession, database: str) -> DataFrame:
     return spark.table(f"{database}.passages").select(*PASSAGE_COLUMNS)
 
 
+def within_days(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The existing rows between the first and last day of the incoming ones; no other partitions are read."""
+    first = incoming.agg(F.min("date")).scalar()
+    last = incoming.agg(F.max("date")).scalar()
+    return existing.where((F.col("date") >= first) & (F.col("date") <= last))
+
+
 def new_rows(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """Distinct incoming passages not equal to any existing row (nulls equal).
 
     Only partitions between the first and last day of the input are read. The
     anti join compares all eight columns null-safely.
     """
-    first = incoming.agg(F.min("date")).scalar()
-    last = incoming.agg(F.max("date")).scalar()
+    touched = within_days(existing, incoming)
     incoming = incoming.select(*PASSAGE_COLUMNS).distinct()
-    touched = existing.where((F.col("date") >= first) & (F.col("date") <= last))
     cond = [incoming[c].eqNullSafe(touched[c]) for c in PASSAGE_COLUMNS]
     return incoming.join(touched, cond, "left_anti")
 
