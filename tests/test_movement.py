@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from gantry.operators import clocks, common_routes, incidents, misreadings
+from gantry.operators import clocks, common_routes, incidents, misreadings, trips
 from gantry.plans.common import store
 from gantry.schema import CHECKPOINT_SCHEMA, UNREADABLE_PLATE
 from tests import fixtures
@@ -144,3 +144,15 @@ def test_misread_plates_go_back_to_the_only_vehicle_that_fits(spark):
     assert repaired.columns == p.columns
     want = [("京A00001" if (r[3], r[4], r[1]) in fitting else r[3], *r[:3], *r[4:]) for r in rows]
     assert sorted(map(repr, want)) == sorted(repr((r.car, *r[:3], *r[4:])) for r in repaired.collect())
+
+
+def test_vehicles_on_road_counts_trips_at_full_minutes(spark):
+    def seen(car, *times):
+        return [(D, "0001", "00011", car, t(time), 50, "11", "03") for time in times]
+
+    rows = seen("A1", "08:00:30", "08:02:00") + seen("B2", "08:01:00", "08:01:00") + seen("C3", "08:04:10", "08:04:50")
+    rows += seen(UNREADABLE_PLATE, "07:00:00", "07:20:00") + rows[:1]
+    found = trips.vehicles_on_road(fixtures.passages(spark, rows)).collect()
+    expected = {"08:00:00": 0, "08:01:00": 2, "08:02:00": 1, "08:03:00": 0, "08:04:00": 0}
+    assert sorted((r.minute, r.vehicles) for r in found) == [(t(time), n) for time, n in expected.items()]
+    assert trips.vehicles_on_road(fixtures.passages(spark, [])).count() == 0
