@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gantry.operators.ordering import adjacent_pairs, time_bucket
+from gantry.operators.ordering import adjacent_pairs, dense_positions, time_bucket
 from gantry.schema import UNREADABLE_PLATE
 
 
@@ -103,33 +108,86 @@ def impossible_travel_alerts(p: DataFrame, checkpoints: DataFrame, max_speed: in
     return too_far.withColumn("speed_kmh", speed).drop("_seconds")
 
 
+def meetings(key: tuple, rows: pa.Table, max_gap: int, most: int = 1 << 22) -> pa.Table:
+    """Who met whom at one checkpoint on one day: ``day, monitor_id, one, at, other, later``.
+
+    ``rows`` has the number of a vehicle, ``one``, and a time ``at`` in microseconds. Each pair of
+    different vehicles at most ``max_gap`` apart is listed once, with the lower number:
+    ``other`` holds the vehicles that a sighting met and ``later`` how much later they came.
+    About ``most`` pairs are looked at together.
+    """
+    at, one = rows["at"].to_numpy(), rows["one"].to_numpy()
+    order = np.lexsort((one, at))
+    at, one = at[order], one[order]
+    once = np.append(True, (np.diff(at) != 0) | (np.diff(one) != 0))
+    at, one = at[once], one[once]
+    near = np.searchsorted(at, at + max_gap, "right") - np.arange(len(at)) - 1  # sightings after each that are near
+    total, found = near.cumsum(), []
+    cuts = np.unique(np.searchsorted(total, np.arange(most, total[-1] + most, most), "right"))
+    for begin, end in pairwise([0, *cuts[(cuts > 0) & (cuts < len(at))], len(at)]):
+        n = near[begin:end]
+        first = np.repeat(np.arange(begin, end), n)
+        second = first + 1 + np.arange(len(first)) - np.repeat(n.cumsum() - n, n)
+        a, b = np.where(one[first] < one[second], (first, second), (second, first))[:, one[first] != one[second]]
+        order = np.argsort(a, kind="stable")
+        a, b = a[order], b[order]
+        own, starts = np.unique(a, return_index=True)
+        starts = pa.array(np.append(starts, len(a)), pa.int32())
+        lists = [pa.ListArray.from_arrays(starts, pa.array(x, kind)) for x, kind in ((one[b], pa.int32()), (at[b] - at[a], pa.int64()))]
+        columns = [pa.repeat(k, len(own)) for k in key] + [pa.array(one[own], pa.int32()), pa.array(at[own])] + lists
+        found.append(pa.table(columns, names=["day", "monitor_id", "one", "at", "other", "later"]))
+    return pa.concat_tables(found)
+
+
+def companions(key: tuple, met: pa.Table, min_checkpoints: int) -> pa.Table:
+    """Pairs that met at ``min_checkpoints`` different checkpoints, from all ``meetings`` of some vehicles on one day."""
+    other, later = (met[c].combine_chunks() for c in ("other", "later"))
+    row = pc.list_parent_indices(other).to_numpy()
+    other, later = other.flatten().to_numpy(), later.flatten().to_numpy()
+    place = met["monitor_id"].combine_chunks().dictionary_encode().indices.to_numpy()[row]
+    one, at = met["one"].to_numpy()[row], met["at"].to_numpy()[row]
+    order = np.lexsort((place, other, one))
+    one, other, place, at, later = (c[order] for c in (one, other, place, at, later))
+    new_pair = np.append(True, (np.diff(one) != 0) | (np.diff(other) != 0))
+    starts = np.flatnonzero(new_pair)
+    places = np.add.reduceat(new_pair | np.append(True, np.diff(place) != 0), starts, dtype=np.int64)
+    first, last = np.minimum.reduceat(at + np.minimum(later, 0), starts), np.maximum.reduceat(at + np.maximum(later, 0), starts)
+    kept = places >= min_checkpoints
+    columns = [pa.repeat(key[0], int(kept.sum())), *(pa.array(c[kept]) for c in (one[starts], other[starts], places))]
+    columns += [pa.array(c[kept], pa.timestamp("us", "UTC")) for c in (first, last)]
+    return pa.table(columns, names=["day", "one", "other", "checkpoints", "first_met", "last_met"])
+
+
 def companion_vehicles(p: DataFrame, max_gap: int = 60, min_checkpoints: int = 3) -> DataFrame:
     """``day, car_a, car_b, checkpoints, first_met, last_met``: pairs of vehicles that passed at least
     ``min_checkpoints`` checkpoints within ``max_gap`` seconds of each other on one UTC day.
 
-    Only vehicles seen at that many checkpoints that day are compared, and only
-    with those in the same or a neighbouring slot of ``max_gap`` seconds at the same
-    checkpoint, so a task never sees more than a few slots of traffic at once.
+    Vehicles are numbered, and each sighting keeps all vehicles it met in one array, so that
+    the many chance meetings take a few bytes each on their way to the task that counts
+    them. The unreadable plate meets nearly every vehicle; its pairs are counted with the
+    other vehicle.
     """
-    day = F.to_date("action_time").alias("day")
-    seen = p.where(F.col("action_time").isNotNull()).select(day, "monitor_id", "car", "action_time").distinct()
-    mobile = seen.groupBy("day", "car").agg(F.count_distinct("monitor_id").alias("n")).where(F.col("n") >= min_checkpoints)
-    seen = seen.join(mobile, ["day", "car"], "left_semi")
-
-    slot = time_bucket(F.col("action_time"), max_gap)
-    one = seen.select("day", "monitor_id", slot.alias("_slot"), F.col("car").alias("car_a"), F.col("action_time").alias("_a"))
-    other = seen.select(
-        "day",
-        "monitor_id",
-        F.explode(F.array(slot - 1, slot, slot + 1)).alias("_slot"),
-        F.col("car").alias("car_b"),
-        F.col("action_time").alias("_b"),
+    seen = p.where("action_time IS NOT NULL AND monitor_id IS NOT NULL")
+    unreadable = F.col("car") == UNREADABLE_PLATE
+    plates = dense_positions(
+        seen.where("car IS NOT NULL").select("car").distinct(),
+        [unreadable, F.col("car")],
+        [(unreadable, True), (F.substring("car", 1, 3), True)],
+        name="number",
+    )
+    numbered = seen.join(plates, "car").select(
+        F.to_date("action_time").alias("day"), "monitor_id", F.col("number").cast("int").alias("one"), F.unix_micros("action_time").alias("at")
+    )
+    met = numbered.groupBy("day", "monitor_id").applyInArrow(
+        lambda key, rows: meetings(key, rows, max_gap * 1_000_000),
+        "day date, monitor_id string, one int, at long, other array<int>, later array<long>",
     )
-    apart = F.abs(F.unix_micros("_a") - F.unix_micros("_b"))
-    met = one.join(other, ["day", "monitor_id", "_slot"]).where((F.col("car_a") < F.col("car_b")) & (apart <= max_gap * 1_000_000))
-    pairs = met.groupBy("day", "car_a", "car_b").agg(
-        F.count_distinct("monitor_id").alias("checkpoints"),
-        F.min(F.least("_a", "_b")).alias("first_met"),
-        F.max(F.greatest("_a", "_b")).alias("last_met"),
+    # All meetings of a vehicle's day are in one group, with those of a few other vehicles.
+    pairs = met.groupBy("day", (F.col("one") % 256).alias("some")).applyInArrow(
+        lambda key, met: companions(key, met, min_checkpoints),
+        "day date, one int, other int, checkpoints long, first_met timestamp, last_met timestamp",
     )
-    return pairs.where(F.col("checkpoints") >= min_checkpoints)
+    for end in ("one", "other"):
+        pairs = pairs.join(plates.select(F.col("number").alias(end), F.col("car").alias(f"_{end}")), end)
+    cars = F.least("_one", "_other").alias("car_a"), F.greatest("_one", "_other").alias("car_b")
+    return pairs.select("day", *cars, "checkpoints", "first_met", "last_met")

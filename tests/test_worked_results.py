@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow as pa
+
 from gantry.operators import flow, health, logs, quality, routes, speed, trips
 from gantry.plans import ingest
 from gantry.schema import CHECKPOINT_SCHEMA, FEED_SCHEMA, UNREADABLE_PLATE
@@ -144,6 +146,15 @@ def test_companions_meet_at_three_checkpoints(spark):
     same(got, (D, "a", "b", 3, t("08:00:00"), t("08:20:00")), (D, "b", "c", 3, t("08:01:00"), t("08:20:00")))
 
 
+def test_meetings_are_kept_as_arrays(spark):
+    at, one = [0, 0, 0, 5, 5, 12, 30], [4, 4, 2, 3, 4, 1, 2]  # made-up times and vehicles, one sighting twice
+    for most in (1, 2, 100):
+        met = trips.meetings((D, "0001"), pa.table({"one": pa.array(one, pa.int32()), "at": at}), 7, most).to_pylist()
+        pairs = {(r["one"], r["at"], other, later) for r in met for other, later in zip(r["other"], r["later"], strict=True)}
+        assert sum(len(r["other"]) for r in met) == len(pairs)
+        assert pairs == {(2, 0, 4, 0), (2, 0, 3, 5), (2, 0, 4, 5), (3, 5, 4, -5), (3, 5, 4, 0), (1, 12, 3, -7), (1, 12, 4, -7)}
+
+
 def test_forecast_is_the_mean_of_earlier_days(spark):
     p = [seen("a", "0001", "08:00:00")] * 3 + [seen("a", "0002", "09:00:00", 16), seen("a", "0001", "08:00:00", 17)]
     got = flow.flow_forecast(fixtures.passages(spark, p), "2019-01-17")
