@@ -58,9 +58,13 @@ def congestion_alerts(
     ``usual`` holds ``monitor_id, hour, usual_speed`` (``speed.usual_speeds``) and is
     read again for every batch, so pass a stored table. A window takes the UTC
     hour in which it starts; without a usual speed there is no alert.
+
+    ``usual`` has at most 24 small rows per checkpoint and is the side sent to all tasks. Left
+    to choose, Spark would send the windows whenever a batch brings no new records, as
+    then it takes them for empty, though such a batch may close all open windows.
     """
     recent = window_avg_speed(stream, width, slide, watermark).withColumn("hour", F.hour("window_start"))
-    slow = recent.join(usual, ["monitor_id", "hour"]).where(F.col("avg_speed") < ratio * F.col("usual_speed"))
+    slow = recent.join(F.broadcast(usual), ["monitor_id", "hour"]).where(F.col("avg_speed") < ratio * F.col("usual_speed"))
     return slow.select("monitor_id", "window_start", "window_end", "avg_speed", "usual_speed")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gantry.plans.live import land_feed
 from gantry.schema import FEED_SCHEMA
 from gantry.streaming import signals
-from gantry.streaming.sinks import run_to_table
+from gantry.streaming.sinks import run_to_table, write_stream
 from gantry.streaming.source import read_passage_stream
 
 S = "\x01"
@@ -52,6 +52,19 @@ def test_sliding_window_emits_closed_windows_once_and_drops_late(spark, tmp_dir)
     assert len(middle) == 59 and all(abs(v - 221 / 3) < 1e-9 for v in middle)
 
 
+def test_windows_closed_by_a_batch_without_records_are_not_sent_to_all_tasks(spark, tmp_dir):
+    spark.createDataFrame(STEPS[0] + STEPS[1], FEED_SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/src")
+    spark.createDataFrame([("0001", h, 300.0) for h in range(24)], "monitor_id string, hour int, usual_speed double").write.parquet(f"{tmp_dir}/usual")
+    stream = read_passage_stream(spark, f"{tmp_dir}/src")
+    alerts = signals.congestion_alerts(stream, spark.read.parquet(f"{tmp_dir}/usual"))
+    query = write_stream(alerts, f"{tmp_dir}/ck", format="parquet", path=f"{tmp_dir}/out", available_now=True)
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_dir}/out").count() == 61
+    assert query.lastProgress["numInputRows"] == 0
+    joins = [line for line in query._jsq.explainInternal(False).splitlines() if "BroadcastHashJoin" in line]
+    assert joins and all("BuildRight" in line for line in joins)
+
+
 def test_trailing_window_truncates_mean(spark, tmp_dir):
     counts, out = run_steps(spark, tmp_dir, lambda s: signals.trailing_avg_speed(s, 300, 5, 1))
     assert counts == [0, 61, 61]
