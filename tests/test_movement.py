@@ -81,10 +81,12 @@ def test_clock_errors_match_a_direct_solution(spark):
         right[[i, j]] += -late, late
         n[a] += 1
         n[b] += 1
-    found = clocks.clock_errors(store(clocks.camera_moves(fixtures.passages(spark, rows))), store).collect()
-    assert {(r.monitor_id, r.camera_id): r.moves for r in found} == n
-    errors = {(r.monitor_id, r.camera_id): r.clock_error for r in found}
-    assert [errors[c] for c in cameras] == pytest.approx(np.linalg.solve(system, right), abs=1e-6)
+    ways = store(clocks.camera_moves(fixtures.passages(spark, rows)))
+    for block in (2_000_000, 20):  # all ways in one square, and in many
+        found = clocks.clock_errors(ways, store, block=block).collect()
+        assert {(r.monitor_id, r.camera_id): r.moves for r in found} == n
+        errors = {(r.monitor_id, r.camera_id): r.clock_error for r in found}
+        assert [errors[c] for c in cameras] == pytest.approx(np.linalg.solve(system, right), abs=1e-6)
     assert clocks.clock_errors(store(clocks.camera_moves(fixtures.passages(spark, []))), store).count() == 0
 
 
