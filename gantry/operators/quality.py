@@ -19,9 +19,18 @@ def normalize_ids(df: DataFrame, widths: dict[str, int] | None = None) -> DataFr
     return df.select(*[pad_id(c, widths[c]).alias(c) if c in widths else F.col(c) for c in df.columns])
 
 
+def equal_together(p: DataFrame) -> DataFrame:
+    """The passages dealt out so that equal ones are in one task, ready to be grouped.
+
+    Few passages repeat. Grouping them first where they are read would only hold nearly
+    all rows of a large file in the memory of one task.
+    """
+    return p.repartition(*PASSAGE_COLUMNS)
+
+
 def dedupe_passages(p: DataFrame) -> DataFrame:
     """One row per distinct passage over all eight columns, nulls equal to nulls."""
-    return p.select(*PASSAGE_COLUMNS).distinct()
+    return equal_together(p.select(*PASSAGE_COLUMNS)).distinct()
 
 
 def repair_passages(p: DataFrame) -> DataFrame:

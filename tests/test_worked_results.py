@@ -155,6 +155,13 @@ def test_meetings_are_kept_as_arrays(spark):
         assert pairs == {(2, 0, 4, 0), (2, 0, 3, 5), (2, 0, 4, 5), (3, 5, 4, -5), (3, 5, 4, 0), (1, 12, 3, -7), (1, 12, 4, -7)}
 
 
+def test_passages_are_grouped_only_where_equal_ones_meet(spark):
+    for job in (quality.dedupe_passages, quality.clean_passages):
+        plan = job(fixtures.passages(spark, ROWS + ROWS[3:4]))._jdf.queryExecution().sparkPlan().toString()
+        assert "RepartitionByExpression" in plan or "REPARTITION_BY_COL" in plan
+        assert "Aggregate" not in plan.split("REPARTITION_BY_COL")[-1]
+
+
 def test_forecast_is_the_mean_of_earlier_days(spark):
     p = [seen("a", "0001", "08:00:00")] * 3 + [seen("a", "0002", "09:00:00", 16), seen("a", "0001", "08:00:00", 17)]
     got = flow.flow_forecast(fixtures.passages(spark, p), "2019-01-17")
