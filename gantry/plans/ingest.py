@@ -165,7 +165,8 @@ def update_curated(
             quality.repair_passages(rows).withColumn("source", F.lit(place)) for place, rows in enumerate(sources.values())
         ]
         copies = [F.count_if(F.col("source") == place).alias(name) for place, name in enumerate(sources)]
-        distinct = reduce(DataFrame.unionByName, every).groupBy(*PASSAGE_COLUMNS).agg(F.min("source").alias("first"), *copies)
+        together = quality.equal_together(reduce(DataFrame.unionByName, every))
+        distinct = together.groupBy(*PASSAGE_COLUMNS).agg(F.min("source").alias("first"), *copies)
         with _staged(spark, distinct, "nightly-rows") as rows:
             held = catalog.within_days(spark.table(f"{database}.curated_passages"), rows)
             unseen = rows.join(held, [rows[c].eqNullSafe(held[c]) for c in PASSAGE_COLUMNS], "left_anti")

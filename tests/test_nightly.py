@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from gantry.operators import quality
 from gantry.plans import ingest
 from gantry.schema import FEED_SCHEMA, LINE_SCHEMA
 from gantry.sources import curated
@@ -66,3 +67,11 @@ def test_each_run_adds_what_is_new_or_nothing(spark, monkeypatch):
     passages, flow = state(spark, database)
     assert passages.total() == 4 and max(passages.values()) == 1
     assert flow == [(DAY, "0001", 1), (DAY, "0002", 2), (NEXT, "0003", 1)]
+
+
+def test_sources_are_grouped_only_where_equal_rows_meet(spark, monkeypatch):
+    dealt, deal = [], quality.equal_together
+    monkeypatch.setattr(quality, "equal_together", lambda rows: dealt.append(rows.count()) or deal(rows))
+    database, location = ingest.new_database(spark, "nightly_memory")
+    found = ingest.update_curated(spark, *tables(spark, [text(DAY, "0002", "B2", AT)]), database, location).collect()
+    assert dealt == [sum(r.received for r in found)] == [4]
