@@ -13,6 +13,17 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def use_small_tasks(spark: SparkSession, partitions: int = 512) -> None:
+    """Shuffles start with many partitions, which adaptive execution joins to tasks of a fair size.
+
+    With few partitions the memory of one task would grow with the tables. A number that
+    the session already has stays.
+    """
+    first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if spark.conf.get(first, None) is None:
+        spark.conf.set(first, str(max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+
+
 def store(df: DataFrame) -> DataFrame:
     """``df`` written to the work folder and read back, so that what follows does not compute it again."""
     path = fresh_path(df.sparkSession, "stored")

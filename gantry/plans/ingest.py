@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantry.operators import misreadings, quality
-from gantry.plans.common import use_utc
+from gantry.plans.common import store, use_small_tasks, use_utc
 from gantry.schema import PASSAGE_COLUMNS
 from gantry.session import fresh_path, remove_path
 from gantry.sources import catalog, curated
@@ -247,6 +247,7 @@ def archive_passage_feed(spark: SparkSession, root: str) -> DataFrame:
 def clean_passages(spark: SparkSession, root: str) -> DataFrame:
     """The curated passages, written to a new table partitioned by day."""
     use_utc(spark)
+    use_small_tasks(spark)
     database, _ = new_database(spark, "clean_passages")
     catalog.append_passages(spark, database, quality.clean_passages(read_passages(spark, root)))
     return catalog.read_table_passages(spark, database)
@@ -255,6 +256,7 @@ def clean_passages(spark: SparkSession, root: str) -> DataFrame:
 def nightly_update(spark: SparkSession, root: str) -> DataFrame:
     """All passages, landed lines and feed records of the folder brought into new curated tables."""
     use_utc(spark)
+    use_small_tasks(spark)
     database, location = _fresh_database(spark, "nightly")
     tables = (read(spark, root) for read in (read_passages, read_passage_lines, read_passage_feed))
     return update_curated(spark, *tables, database, f"{location}/quarantine")
@@ -263,9 +265,11 @@ def nightly_update(spark: SparkSession, root: str) -> DataFrame:
 def repair_misread_plates(spark: SparkSession, root: str) -> DataFrame:
     """The misread sightings found; all passages go to a new table with these plates put right."""
     use_utc(spark)
+    use_small_tasks(spark)
     database, location = new_database(spark, "repaired_plates")
     passages = read_passages(spark, root)
-    misreadings.misread_plates(passages, read_checkpoints(spark, root)).write.parquet(f"{location}/misread")
+    found = misreadings.misread_plates(passages, read_checkpoints(spark, root), store=store)
+    found.write.parquet(f"{location}/misread")
     misread = spark.read.parquet(f"{location}/misread")
     catalog.append_passages(spark, database, misreadings.repair_plates(passages, misread))
     return misread

@@ -2,7 +2,7 @@
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -148,6 +148,45 @@ def test_misread_plates_go_back_to_the_only_vehicle_that_fits(spark):
     assert sorted(map(repr, want)) == sorted(repr((r.car, *r[:3], *r[4:])) for r in repaired.collect())
 
 
+@pytest.mark.parametrize("most", [7, 10**6])
+def test_misread_plates_match_a_comparison_of_all_sightings(spark, most, monkeypatch):
+    """Many near plates, made up, seen around the ends of the time slices, with few comparisons at a time."""
+    rng, gap, speed = random.Random(4), 1800, 60
+    positions = {"0001": (0, 0), "0002": (9_000, 0), "0003": (0, 30_000)}
+    plates = ["京A111", "京A112", "京A12", "京A121", "沪A111", "京B111", "京A1111", "A111", "京A", "京", "A", ""]
+    midnight = dt.datetime(2019, 1, 16)
+    seen = {(rng.choice(plates), midnight + dt.timedelta(seconds=rng.randrange(-40, 40) * 300), rng.choice("1234")) for _ in range(260)}
+    seen = {(car, time, f"000{monitor}") for car, time, monitor in seen}
+
+    def near(a, b):
+        short, long = sorted((a, b), key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+    def reached(one, other, seconds):
+        (x, y), (u, v) = (positions.get(m, positions.get(n)) or (0, 0) for m, n in ((one, other), (other, one)))
+        return 0 < seconds <= gap and 18 * ((x - u) ** 2 + (y - v) ** 2) ** 0.5 <= 5 * speed * seconds
+
+    count, expected = Counter(car for car, _, _ in seen), set()
+    for car, time, monitor in seen:
+        fits = []
+        for other in plates:
+            if near(car, other) and count[other] > count[car]:
+                waits = [((time - t).total_seconds(), m) for c, t, m in seen if c == other]
+                if all(any(reached(monitor, m, side * wait) for wait, m in waits) for side in (1, -1)):
+                    fits.append(other)
+        if len(fits) == 1:
+            expected.add((car, time, monitor, fits[0]))
+    assert len(expected) > 20
+    compare = misreadings.fitting_vehicles
+    monkeypatch.setattr(misreadings, "fitting_vehicles", lambda *given: compare(*given, most=most))
+    places = spark.createDataFrame([(m, *at) for m, at in positions.items()], CHECKPOINT_SCHEMA)
+    p = fixtures.passages(spark, [(D, monitor, "00011", car, time, 50, "11", "03") for car, time, monitor in seen])
+    found = misreadings.misread_plates(p, places, gap, speed).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
 def test_vehicles_on_road_counts_trips_at_full_minutes(spark):
     def seen(car, *times):
         return [(D, "0001", "00011", car, t(time), 50, "11", "03") for time in times]
