@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gantry.operators import clocks, common_routes, incidents, misreadings, trips
@@ -57,6 +58,26 @@ def test_frequent_routes_match_all_parts_of_all_trips(spark):
     found = common_routes.frequent_routes(fixtures.passages(spark, rows), store, min_vehicles=3).collect()
     assert len(found) == len(expected) and {(tuple(r.route), r.length, r.vehicles) for r in found} == expected
     assert common_routes.frequent_routes(fixtures.passages(spark, []), store).count() == 0
+    found = common_routes.frequent_routes(fixtures.passages(spark, rows), store, min_vehicles=3, reach=2).collect()
+    assert len(found) == len(expected) and {(tuple(r.route), r.length, r.vehicles) for r in found} == expected
+
+
+def test_trips_do_not_depend_on_the_batches():
+    rows = sorted((car, time, monitor) for car, seen in by_car(drives(5), 1).items() for time, monitor in seen)
+    seen = pa.RecordBatch.from_pylist([dict(zip(("car", "action_time", "monitor_id"), r)) for r in rows])
+    whole = [r for b in common_routes.split_trips([seen], 1800) for r in b.to_pylist()]
+    assert max(len(r["stops"]) for r in whole) > 3
+    for size in (1, 7):
+        batches = (seen.slice(at, size) for at in range(0, len(rows), size))
+        assert [r for b in common_routes.split_trips(batches, 1800) for r in b.to_pylist()] == whole
+
+
+def test_frequent_routes_are_found_in_few_stores(spark):
+    """Twenty stops in a row, taken by three made-up vehicles."""
+    rows = [(D, f"{i:04}", "00011", car, START + dt.timedelta(minutes=i), 50, "11", "03") for car in "abc" for i in range(20)]
+    stores = []
+    found = common_routes.frequent_routes(fixtures.passages(spark, rows), lambda df: stores.append(df) or store(df), min_vehicles=3)
+    assert found.count() == 190 and len(stores) == 3
 
 
 def test_clock_errors_match_a_direct_solution(spark):
