@@ -13,15 +13,17 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def use_small_tasks(spark: SparkSession, partitions: int = 512) -> None:
-    """Shuffles start with many partitions, which adaptive execution joins to tasks of a fair size.
+def use_small_tasks(spark: SparkSession) -> None:
+    """Shuffles start with many partitions, which adaptive execution joins to tasks of up to 32 MB.
 
-    With few partitions the memory of one task would grow with the tables. A number that
-    the session already has stays.
+    With few partitions, or larger ones, the memory of one task would grow with the
+    tables. What the session has set itself stays.
     """
-    first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    if spark.conf.get(first, None) is None:
-        spark.conf.set(first, str(max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    partitions = max(512, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sizes = {"coalescePartitions.initialPartitionNum": str(partitions), "advisoryPartitionSizeInBytes": "32m"}
+    for name, value in sizes.items():
+        if spark.conf.get(f"spark.sql.adaptive.{name}", None) is None:
+            spark.conf.set(f"spark.sql.adaptive.{name}", value)
 
 
 def store(df: DataFrame) -> DataFrame:

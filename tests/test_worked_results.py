@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from gantry.operators import flow, health, logs, quality, routes, speed, trips
-from gantry.plans import ingest
+from gantry.plans import batch, ingest
 from gantry.schema import CHECKPOINT_SCHEMA, FEED_SCHEMA, UNREADABLE_PLATE
 from tests import fixtures
 from tests.fixtures import D, t
@@ -162,6 +163,17 @@ def test_passages_are_grouped_only_where_equal_ones_meet(spark):
         assert "Aggregate" not in plan.split("REPARTITION_BY_COL")[-1]
 
 
+def test_large_tables_are_cleaned_in_small_tasks(spark, tmp_dir):
+    session = spark.newSession()
+    for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "1k")  # as if these rows were many
+    rows = [seen(f"car {i}", "0001", "08:00:00") for i in range(2000)]
+    fixtures.passages(session, rows).write.parquet(f"{tmp_dir}/passages.parquet")
+    tasks = batch.dedupe_passages(session, tmp_dir).select(F.spark_partition_id()).distinct().count()
+    assert tasks > int(session.conf.get("spark.sql.shuffle.partitions"))
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1k"
+
+
 def test_forecast_is_the_mean_of_earlier_days(spark):
     p = [seen("a", "0001", "08:00:00")] * 3 + [seen("a", "0002", "09:00:00", 16), seen("a", "0001", "08:00:00", 17)]
     got = flow.flow_forecast(fixtures.passages(spark, p), "2019-01-17")
