@@ -96,7 +96,7 @@ def frequent_routes(
     still frequent at that length, the search goes on with ways twice as long. ``store``
     writes a DataFrame to the work folder and reads it back.
     """
-    trips, found, known = store(trip_stops(p, max_gap)), None, 1
+    trips, found, known = trip_stops(p, max_gap), None, 1
     while True:
         ahead = F.transform(F.sequence(F.lit(1), F.size("stops") - known), lambda i: F.slice("stops", i, reach))
         ways = trips.where(F.size("stops") > known).select("car", F.explode(ahead).alias("way"))

@@ -77,7 +77,7 @@ def test_frequent_routes_are_found_in_few_stores(spark):
     rows = [(D, f"{i:04}", "00011", car, START + dt.timedelta(minutes=i), 50, "11", "03") for car in "abc" for i in range(20)]
     stores = []
     found = common_routes.frequent_routes(fixtures.passages(spark, rows), lambda df: stores.append(df) or store(df), min_vehicles=3)
-    assert found.count() == 190 and len(stores) == 3
+    assert found.count() == 190 and len(stores) == 2
 
 
 def test_clock_errors_match_a_direct_solution(spark):
