@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gantry.session import fresh_path
@@ -26,6 +29,25 @@ def use_small_tasks(spark: SparkSession) -> None:
             spark.conf.set(f"spark.sql.adaptive.{name}", value)
 
 
+@contextmanager
+def task_input(spark: SparkSession, files: str, shuffled: str | None = None) -> Iterator[None]:
+    """Within the ``with`` block, a task takes up to ``files`` bytes of files and about ``shuffled`` bytes of a shuffle.
+
+    A task that sorts rows, or sends all of them on, holds what it takes, and packed passages
+    need some ten times as much memory as in a file. Afterwards the session is as before.
+    """
+    sizes = {"spark.sql.files.maxPartitionBytes": files, "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffled}
+    sizes = {name: size for name, size in sizes.items() if size}
+    before = {name: spark.conf.get(name, None) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        yield
+    finally:
+        for name, size in before.items():
+            spark.conf.unset(name) if size is None else spark.conf.set(name, size)
+
+
 def store(df: DataFrame) -> DataFrame:
     """``df`` written to the work folder and read back, so that what follows does not compute it again."""
     path = fresh_path(df.sparkSession, "stored")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantry.operators import misreadings, quality
-from gantry.plans.common import store, use_small_tasks, use_utc
+from gantry.plans.common import store, task_input, use_small_tasks, use_utc
 from gantry.schema import PASSAGE_COLUMNS
 from gantry.session import fresh_path, remove_path
 from gantry.sources import catalog, curated
@@ -268,8 +268,10 @@ def repair_misread_plates(spark: SparkSession, root: str) -> DataFrame:
     use_small_tasks(spark)
     database, location = new_database(spark, "repaired_plates")
     passages = read_passages(spark, root)
-    found = misreadings.misread_plates(passages, read_checkpoints(spark, root), store=store)
-    found.write.parquet(f"{location}/misread")
+    with task_input(spark, files="16m", shuffled="8m"):
+        found = misreadings.misread_plates(passages, read_checkpoints(spark, root), store=store)
+        found.write.parquet(f"{location}/misread")
     misread = spark.read.parquet(f"{location}/misread")
-    catalog.append_passages(spark, database, misreadings.repair_plates(passages, misread))
+    with task_input(spark, files="16m"):  # files of the table follow the size of shuffled parts
+        catalog.append_passages(spark, database, misreadings.repair_plates(passages, misread))
     return misread

@@ -73,3 +73,36 @@ def test_ordered_windows_are_split_by_time_bucket(spark, data_dir, name):
     windows = [line for line in text.splitlines() if "Window [" in line and ("row_number" in line or "lead(" in line)]
     assert windows
     assert all("_b" in line.split("windowspecdefinition(")[1].split(" ASC")[0] for line in windows), windows
+
+
+def test_plate_repair_reads_files_in_small_pieces(spark, data_dir, monkeypatch):
+    """Each task sends on all that it reads, which would not fit into its memory with the usual pieces."""
+    from gantry.operators import misreadings
+    from gantry.plans import ingest
+
+    size, used = "spark.sql.files.maxPartitionBytes", []
+    for name in ("misread_plates", "repair_plates"):
+        step = getattr(misreadings, name)
+        monkeypatch.setattr(misreadings, name, lambda *given, step=step, **more: used.append(spark.conf.get(size)) or step(*given, **more))
+    before = spark.conf.get(size)
+    ingest.repair_misread_plates(spark, os.path.join(data_dir, "sf0.001"))
+    assert used == ["16m", "16m"] and spark.conf.get(size) == before
+
+
+def test_task_input_holds_within_its_block(spark, data_dir):
+    from gantry.plans.common import task_input
+
+    def tasks():
+        return spark.read.parquet(os.path.join(data_dir, "sf0.01", "passages.parquet")).rdd.getNumPartitions()
+
+    others = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}
+    for name, value in others.items():
+        spark.conf.set(name, value)
+    try:
+        with pytest.raises(ValueError), task_input(spark, files="100k"):
+            assert tasks() > 5
+            raise ValueError
+        assert tasks() == 1
+    finally:
+        for name in others:
+            spark.conf.unset(name)
