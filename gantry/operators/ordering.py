window_avg_speed_batch: shuffle each passage once

Symptom: the sliding mean speeds shuffled ten times as much as they read, and read the passages several times.
Evidence: the plan had ten exchanges, as running sums of a day, totals of the day and what is carried over from earlier days were computed apart and joined.
Fix: a passage goes to each six-hour bucket that has a window with it, mostly one, so that all sums of a bucket are found where its passages are; the join and the carried totals are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1624 -> 683 s, shuffle 9.48 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 0.52 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 940 -> 403 MB; at 6 GB of input CPU 7943 -> 2619 s, shuffle 48.68 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 12.51 -> 3.13 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 1561 -> 652 s, shuffle 7.83 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 0.52 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 940 -> 403 MB.

@@ -78,6 +78,15 @@ def time_bucket(ts: Column, seconds: int = 60) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(seconds)).cast("long")
 
 
+def in_small_parts(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with the rows of equal ``keys`` together, in twice the session's number of shuffle partitions.
+
+    This is for steps that sort all their rows and hold them more than once: sorted rows
+    need much more memory than packed ones, so these parts are not joined to larger tasks.
+    """
+    return df.repartition(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def adjacent_pairs(
     df: DataFrame,
     keys: list[str],

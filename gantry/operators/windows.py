@@ -3,16 +3,16 @@
 Windows are ``[s, s + width)`` with ``s`` a multiple of ``slide`` since the
 epoch (UTC); in units of the slide, a window is named by its end ``g``.
 
-Rows are first summed per key and ``slide``-wide pane (one partial aggregate).
-A pane ``p`` lies in the windows ending at ``g = p+1 .. p+W`` (``W = width /
-slide``), so instead of copying it into ``W`` windows it adds its sums at
-``g = p+1`` and removes them at ``g = p+W+1``. A running sum of these changes
-along ``g`` gives every window's totals, constant between change points; the
-stretches with rows are then expanded into their window ends. The shuffled
-volume is proportional to the panes and the output, never ``W`` times the
-panes. The running sum is split into day-long buckets of ``g`` (local running
-sums plus carried bucket totals), so a busy checkpoint is spread over many
-tasks.
+The time of a key is cut into buckets of window ends, and a row goes to each bucket
+that has a window with it: one, or two near the end of a bucket. So every bucket
+has all rows of its windows, rows cross the network once, and a busy checkpoint is
+spread over many tasks.
+
+Time is counted in panes of one ``slide``. A row in pane ``p`` lies in the windows
+ending at ``g = p+1 .. p+W`` (``W = width / slide``), so instead of copying it into
+``W`` windows it is added at ``g = p+1`` and removed at ``g = p+W+1``. A running sum
+of these changes along ``g`` gives every window's totals, constant between change
+points; the stretches with rows are then expanded into their window ends.
 """
 
 from __future__ import annotations
@@ -21,20 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Window ends per running-sum bucket: one day of 5-second ends.
-BUCKET_ENDS = 17280
+from gantry.operators.ordering import in_small_parts
+
+# Window ends per bucket: six hours of 5-second ends.
+BUCKET_ENDS = 4320
 
 _MEASURES = ["_rows", "_sum", "_cnt"]
 
 
 def _panes(df: DataFrame, time_col: str, key: str, slide: int) -> DataFrame:
-    timed = df.where(F.col(time_col).isNotNull())
+    """``key, _pane, speed`` for every row with a time."""
     pane = F.floor(F.unix_seconds(time_col) / F.lit(slide)).cast("long")
-    return timed.groupBy(key, pane.alias("_pane")).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.col("speed").cast("long")).alias("_sum"),
-        F.count("speed").alias("_cnt"),
-    )
+    return df.where(F.col(time_col).isNotNull()).select(key, pane.alias("_pane"), "speed")
 
 
 def _window_totals(panes: DataFrame, key: str, width: int, slide: int) -> DataFrame:
@@ -43,55 +41,24 @@ def _window_totals(panes: DataFrame, key: str, width: int, slide: int) -> DataFr
     if width % slide:
         raise ValueError("window width must be a multiple of the slide")
     per = width // slide
-    zero = F.lit(0).cast("long")
-    sums = [F.coalesce(F.col("_sum"), zero).alias("_sum")]
-    starts = panes.select(key, (F.col("_pane") + 1).alias("_g"), "_rows", *sums, "_cnt")
-    stops = panes.select(
-        key,
-        (F.col("_pane") + per + 1).alias("_g"),
-        (-F.col("_rows")).alias("_rows"),
-        (-F.coalesce(F.col("_sum"), zero)).alias("_sum"),
-        (-F.col("_cnt")).alias("_cnt"),
-    )
-    changes = starts.unionByName(stops).groupBy(key, "_g").agg(*[F.sum(m).alias(m) for m in _MEASURES])
-    changes = changes.withColumn("_b", F.floor(F.col("_g") / F.lit(BUCKET_ENDS)).cast("long"))
-
-    # Running sums inside each (key, bucket), and the next change point there.
-    inside = Window.partitionBy(key, "_b").orderBy("_g")
-    running = Window.partitionBy(key, "_b").orderBy("_g").rowsBetween(Window.unboundedPreceding, 0)
-    local = changes.select(
-        key,
-        "_b",
-        "_g",
-        F.lead("_g").over(inside).alias("_next"),
-        *[F.sum(m).over(running).alias(m) for m in _MEASURES],
-    )
-
-    # Per bucket: its totals, carried into later buckets, and its first change
-    # point, which ends a stretch still open at the end of the previous bucket.
-    buckets = changes.groupBy(key, "_b").agg(
-        F.min("_g").alias("_first"), *[F.sum(m).alias(f"{m}_b") for m in _MEASURES]
-    )
-    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    following = Window.partitionBy(key).orderBy("_b")
-    carried = buckets.select(
-        key,
-        "_b",
-        F.lead("_first").over(following).alias("_next_first"),
-        *[F.coalesce(F.sum(f"{m}_b").over(earlier), zero).alias(f"{m}_c") for m in _MEASURES],
-    )
-
-    # The key may be null (a feed record without a checkpoint id): join null-safely.
-    carried = carried.withColumnRenamed(key, "_key")
-    totals = local.join(carried, local[key].eqNullSafe(carried["_key"]) & (local["_b"] == carried["_b"]))
-    totals = totals.select(
-        local[key].alias(key),
-        local["_g"],
-        F.coalesce(local["_next"], carried["_next_first"]).alias("_until"),
-        *[(local[m] + carried[f"{m}_c"]).alias(m) for m in _MEASURES],
-    ).where(F.col("_rows") > 0)
-    ends = F.explode(F.sequence(F.col("_g"), F.col("_until") - 1))
-    return totals.select(key, ends.alias("_g"), *_MEASURES)
+    ends = max(BUCKET_ENDS, per)
+    start, stop = F.col("_pane") + 1, F.col("_pane") + per + 1
+    buckets = F.sequence(*[F.floor(g / F.lit(ends)).cast("long") for g in (start, stop - 1)])
+    rows = in_small_parts(panes.select("*", F.explode(buckets).alias("_b")), key, "_b")
+
+    # Changes outside the bucket move to its ends, so that its sums begin and end with 0.
+    first = F.col("_b") * ends
+    measures = [F.lit(1), F.coalesce("speed", F.lit(0)).cast("long"), F.col("speed").isNotNull().cast("int")]
+    added = F.struct(F.greatest(start, first).alias("_g"), *[m.alias(n) for m, n in zip(measures, _MEASURES)])
+    removed = F.struct(F.least(stop, first + ends).alias("_g"), *[(-m).alias(n) for m, n in zip(measures, _MEASURES)])
+    changes = rows.select(key, "_b", F.inline(F.array(added, removed)))
+    along = Window.partitionBy(key, "_b").orderBy("_g")
+    running = along.rowsBetween(Window.unboundedPreceding, 0)
+    sums = [F.sum(m).over(running).alias(m) for m in _MEASURES]
+    totals = changes.select(key, "_g", F.lead("_g").over(along).alias("_until"), *sums)
+    # Of several changes at one end, the last has the sum of all.
+    totals = totals.where((F.col("_rows") > 0) & (F.col("_until") > F.col("_g")))
+    return totals.select(key, F.explode(F.sequence(F.col("_g"), F.col("_until") - 1)).alias("_g"), *_MEASURES)
 
 
 def sliding_avg_speed(

@@ -275,3 +275,30 @@ def test_routes_of_any_length_match_alike(spark, size):
     steps = [("A", i + 1, m) for i, m in enumerate(route)] + [("B", i + 1, m) for i, m in enumerate(route[:-1])]
     lengths = routes._match_lengths(spark.createDataFrame(steps, "car string, position long, monitor_id string"), route)
     assert {(r.car, r.length) for r in lengths.where("start = 1").collect()} == {("A", size), ("B", size - 1)}
+
+
+def test_window_rows_are_shuffled_once(spark, data_dir):
+    from tests.test_plans import plan
+
+    text = plan(batch.window_avg_speed_batch(spark, os.path.join(data_dir, "sf0.001")))
+    assert text.count("Exchange ") == text.count("Scan parquet") == 1, text
+
+
+def test_windows_across_buckets_count_every_row_once(spark, monkeypatch):
+    """Made-up passages: repeats, null speeds, no time, times before 1970, and windows of one and of several buckets."""
+    from gantry.operators import windows
+
+    monkeypatch.setattr(windows, "BUCKET_ENDS", 7)
+    rng = random.Random(8)
+    rows = [(rng.choice(["1", "2", None]), rng.randrange(-900, 900), rng.choice([None, 30, 50, 91])) for _ in range(60)]
+    rows += rows[:9]
+    times = [(m, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s), v) for m, s, v in rows] + [("1", None, 70)]
+    p = spark.createDataFrame(times, "monitor_id string, action_time timestamp, speed int")
+    for width in (5, 30, 35, 200):
+        sums = {}
+        for m, s, v in rows:
+            for end in range(s // 5 * 5 + 5, s // 5 * 5 + 5 + width, 5):
+                sums.setdefault((m, end), []).append(v)
+        want = {k: sum(x) / len(x) if (x := [v for v in vs if v is not None]) else None for k, vs in sums.items()}
+        got = windows.sliding_avg_speed(p, width, 5).select("monitor_id", F.unix_seconds("window_end"), "avg_speed").collect()
+        assert len(got) == len(want) and {(m, end): v for m, end, v in got} == want
