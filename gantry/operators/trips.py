vehicle_trips: find trips within slices of time, then join them up

Symptom: splitting sightings into trips shuffled eleven times as much as it read.
Evidence: the plan had eight exchanges, as sightings were summed by half-hour slot twice, joined with the start of their trip and grouped again.
Fix: plate, checkpoint and time of each passage are shuffled once, by plate and six hours, where trips are found; then one row per trip and checkpoint goes to the plate, where trips that go on into the next six hours are put together. A plate that is seen very often is still spread over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1126 -> 729 s, shuffle 10.98 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.61 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 5537 -> 3274 s, shuffle 68.77 -> 13.48 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 3.68 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 621 MB; with hot keys, at 1 GB of input CPU 1118 -> 716 s, shuffle 9.53 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -11,35 +11,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gantry.operators.ordering import adjacent_pairs, dense_positions, time_bucket
+from gantry.operators.ordering import adjacent_pairs, dense_positions, in_small_parts, time_bucket
 from gantry.schema import UNREADABLE_PLATE
 
 
+# Seconds of the slices in which trips are looked for first.
+SLICE = 6 * 3600
+
+
+def _with_start(rows: DataFrame, keys: list[str], begin: str, end: str, max_gap: int, name: str) -> DataFrame:
+    """Adds ``name``: when the trip of a row began. A trip of ``keys`` ends if nothing begins within ``max_gap`` seconds."""
+    along = Window.partitionBy(*keys).orderBy(begin)
+    before = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.unix_micros(begin) - F.unix_micros(before) > max_gap * 1_000_000, F.lit(True))
+    marked = rows.withColumn(name, F.when(new, F.col(begin)))
+    return marked.withColumn(name, F.last(name, ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def vehicle_trips(p: DataFrame, max_gap: int = 1800) -> DataFrame:
     """``car, start_time, end_time, origin, destination, passages, checkpoints``: one row per trip.
 
     A sighting more than ``max_gap`` seconds after the one before starts a new
-    trip. Two sightings in one slot of ``max_gap`` seconds always share a trip, so
-    breaks are looked for between slots only: the window sees one small row per
-    vehicle and slot, however often a plate was seen. Rows without a time are
-    left out.
+    trip. Trips are found in slices of time first, so that a plate that is seen very
+    often is spread over many tasks. Those that go on in the next slice are then put together, from
+    one row per checkpoint. Rows without a time or a plate are left out.
     """
-    seen = (
-        p.where(F.col("action_time").isNotNull())
-        .groupBy("car", time_bucket(F.col("action_time"), max_gap).alias("_slot"), "monitor_id")
+    timed = p.where("action_time IS NOT NULL AND car IS NOT NULL").select("car", "monitor_id", "action_time")
+    sliced = in_small_parts(timed.withColumn("_slice", time_bucket(F.col("action_time"), SLICE)), "car", "_slice")
+    parts = (
+        _with_start(sliced, ["car", "_slice"], "action_time", "action_time", max_gap, "_begin")
+        .groupBy("car", "_slice", "_begin", "monitor_id")
         .agg(
             F.min("action_time").alias("_first"),
             F.max("action_time").alias("_last"),
             F.count(F.lit(1)).alias("_rows"),
         )
     )
-    slots = seen.groupBy("car", "_slot").agg(F.min("_first").alias("_begin"), F.max("_last").alias("_end"))
-    along = Window.partitionBy("car").orderBy("_slot")
-    gap = F.unix_micros("_begin") - F.unix_micros(F.lag("_end").over(along))
-    starts = slots.withColumn("_start", F.when(F.coalesce(gap > max_gap * 1_000_000, F.lit(True)), F.col("_begin")))
-    trips = starts.select("car", "_slot", F.last("_start", ignorenulls=True).over(along).alias("start_time"))
     return (
-        seen.join(trips, ["car", "_slot"])
+        _with_start(in_small_parts(parts.drop("_slice"), "car"), ["car"], "_begin", "_last", max_gap, "start_time")
         .groupBy("car", "start_time")
         .agg(
             F.max("_last").alias("end_time"),

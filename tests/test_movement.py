@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gantry.operators import clocks, common_routes, incidents, misreadings, trips
 from gantry.plans.common import store
@@ -218,3 +219,24 @@ def test_vehicles_on_road_counts_trips_at_full_minutes(spark):
     expected = {"08:00:00": 0, "08:01:00": 2, "08:02:00": 1, "08:03:00": 0, "08:04:00": 0}
     assert sorted((r.minute, r.vehicles) for r in found) == [(t(time), n) for time, n in expected.items()]
     assert trips.vehicles_on_road(fixtures.passages(spark, [])).count() == 0
+
+
+def test_trips_match_a_walk_along_all_sightings(spark, monkeypatch):
+    """Made-up passages with repeats, ties, gaps of just the limit, and trips over several slices of time."""
+    rng = random.Random(3)
+    monkeypatch.setattr(trips, "SLICE", 1700)
+    start = dt.datetime(2019, 1, 15, 22)
+    seen = [(rng.choice("abc"), start + dt.timedelta(seconds=600 * rng.randrange(90)), rng.choice("123")) for _ in range(110)]
+    seen += seen[:9] + [("a", None, "1")]
+    want = []
+    for car in "abc":
+        along, trip = sorted((time, monitor) for c, time, monitor in seen if c == car and time), []
+        for now in [*along, None]:
+            if trip and (now is None or (now[0] - trip[-1][0]).total_seconds() > 1800):
+                want.append((car, trip[0][0], trip[-1][0], trip[0][1], trip[-1][1], len(trip), len({m for _, m in trip})))
+                trip = []
+            trip.append(now)
+    p = fixtures.passages(spark, [(D, monitor, "00011", car, time, 50, "11", "03") for car, time, monitor in seen])
+    assert len(want) > 15 and sorted(tuple(r) for r in trips.vehicle_trips(p).collect()) == sorted(want)
+    nameless = p.limit(3).withColumn("car", F.lit(None).cast("string"))
+    assert trips.vehicle_trips(nameless).count() == 0

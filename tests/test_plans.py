@@ -106,3 +106,8 @@ def test_task_input_holds_within_its_block(spark, data_dir):
     finally:
         for name in others:
             spark.conf.unset(name)
+
+
+def test_trips_shuffle_passages_once_and_checkpoints_of_trips_once(spark, data_dir):
+    text = plan(batch.vehicle_trips(spark, os.path.join(data_dir, "sf0.001")))
+    assert text.count("Exchange ") == 2 and text.count("Scan parquet") == 1, text
